@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskfold.functions import sqltext as _q
 from riskfold.functions.expressions import (
     ieee_div,
     not_equal_keep_null,
@@ -426,3 +427,125 @@ def two_level_status_shares_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 __all__ = [name for name in dir() if name.endswith("_job") or name.endswith("_features")]
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the jobs above, used by the tests.
+# ---------------------------------------------------------------------------------------
+
+PAYMENT_LINES_SQL = f"""
+SELECT SK_ID_PREV, SK_ID_CURR, NUM_INSTALMENT_NUMBER,
+       {_q.div('AMT_PAYMENT', 'AMT_INSTALMENT')} AS PAYMENT_PERC,
+       {_q.nn('AMT_INSTALMENT')} - {_q.nn('AMT_PAYMENT')} AS PAYMENT_DIFF,
+       CASE WHEN {_q.nn('DAYS_ENTRY_PAYMENT')} - {_q.nn('DAYS_INSTALMENT')} > 0
+            THEN {_q.nn('DAYS_ENTRY_PAYMENT')} - {_q.nn('DAYS_INSTALMENT')} ELSE 0.0 END AS DPD,
+       CASE WHEN {_q.nn('DAYS_INSTALMENT')} - {_q.nn('DAYS_ENTRY_PAYMENT')} > 0
+            THEN {_q.nn('DAYS_INSTALMENT')} - {_q.nn('DAYS_ENTRY_PAYMENT')} ELSE 0.0 END AS DBD,
+       NUM_INSTALMENT_VERSION, AMT_INSTALMENT, AMT_PAYMENT, DAYS_ENTRY_PAYMENT
+FROM installments_payments
+"""
+
+INSTALLMENT_FEATURES_SQL = (
+    "SELECT SK_ID_CURR, "
+    + ", ".join(_q.spec_sql(INSTALMENT_SPEC, "INSTAL_"))
+    + ", count(*) AS INSTAL_COUNT FROM ("
+    + PAYMENT_LINES_SQL
+    + ") WHERE SK_ID_CURR IS NOT NULL GROUP BY SK_ID_CURR"
+)
+
+POS_CASH_FEATURES_SQL = (
+    "SELECT SK_ID_CURR, "
+    + ", ".join(_q.spec_sql(POS_SPEC, "POS_"))
+    + ", count(*) AS POS_COUNT FROM pos_cash_balance WHERE SK_ID_CURR IS NOT NULL GROUP BY SK_ID_CURR"
+)
+
+BUREAU_BALANCE_ROLLUP_SQL = """
+SELECT b.SK_ID_BUREAU, b.SK_ID_CURR, m.mn AS MONTHS_BALANCE_MIN, m.mx AS MONTHS_BALANCE_MAX, m.n AS MONTHS_BALANCE_SIZE
+FROM bureau b LEFT JOIN (
+  SELECT SK_ID_BUREAU, min(MONTHS_BALANCE)::BIGINT AS mn, max(MONTHS_BALANCE)::BIGINT AS mx, count(*)::BIGINT AS n
+  FROM bureau_balance WHERE SK_ID_BUREAU IS NOT NULL GROUP BY SK_ID_BUREAU
+) m ON b.SK_ID_BUREAU = m.SK_ID_BUREAU
+"""
+
+PREVIOUS_DAY_CLEANUP_SQL = (
+    "SELECT SK_ID_PREV, SK_ID_CURR, "
+    + ", ".join(f"CASE WHEN {c} = 365243 THEN NULL ELSE {c}::DOUBLE END AS {c}" for c in PREVIOUS_DAY_COLUMNS)
+    + f", {_q.div('AMT_APPLICATION', 'AMT_CREDIT')} AS APP_CREDIT_PERC FROM previous_application"
+)
+
+APPLICANT_AGE_YEARS_SQL = """
+SELECT SK_ID_CURR, abs(DAYS_BIRTH::DOUBLE / 360.0) AS age_years FROM application_train
+UNION ALL
+SELECT SK_ID_CURR, abs(DAYS_BIRTH::DOUBLE / 360.0) AS age_years FROM application_test
+"""
+
+HISTORY_COUNTS_SQL = """
+WITH apps AS (
+  SELECT SK_ID_CURR FROM application_train WHERE CODE_GENDER IS DISTINCT FROM 'XNA'
+  UNION ALL SELECT SK_ID_CURR FROM application_test WHERE CODE_GENDER IS DISTINCT FROM 'XNA'
+)
+SELECT a.SK_ID_CURR,
+  (SELECT nullif(count(*), 0) FROM bureau t WHERE t.SK_ID_CURR = a.SK_ID_CURR)::BIGINT AS bureau_rows,
+  (SELECT nullif(count(*), 0) FROM previous_application t WHERE t.SK_ID_CURR = a.SK_ID_CURR)::BIGINT AS previous_rows,
+  (SELECT nullif(count(*), 0) FROM pos_cash_balance t WHERE t.SK_ID_CURR = a.SK_ID_CURR)::BIGINT AS pos_rows,
+  (SELECT nullif(count(*), 0) FROM installments_payments t WHERE t.SK_ID_CURR = a.SK_ID_CURR)::BIGINT AS instalment_rows,
+  (SELECT nullif(count(*), 0) FROM credit_card_balance t WHERE t.SK_ID_CURR = a.SK_ID_CURR)::BIGINT AS card_rows
+FROM apps a
+"""
+
+TWO_LEVEL_STATUS_SHARES_SQL = """
+WITH levels AS (SELECT DISTINCT STATUS AS level FROM bureau_balance WHERE STATUS IS NOT NULL UNION ALL SELECT NULL),
+credit_share AS (
+  SELECT bb.SK_ID_BUREAU, l.level,
+         avg(CASE WHEN bb.STATUS IS NOT DISTINCT FROM l.level THEN 1.0 ELSE 0.0 END) AS share
+  FROM bureau_balance bb CROSS JOIN levels l
+  WHERE bb.SK_ID_BUREAU IS NOT NULL
+  GROUP BY bb.SK_ID_BUREAU, l.level
+)
+SELECT b.SK_ID_CURR, l.level, avg(cs.share) AS share
+FROM bureau b CROSS JOIN levels l
+LEFT JOIN credit_share cs ON cs.SK_ID_BUREAU = b.SK_ID_BUREAU AND cs.level IS NOT DISTINCT FROM l.level
+WHERE b.SK_ID_CURR IS NOT NULL
+GROUP BY b.SK_ID_CURR, l.level
+"""
+
+
+def _levels_sql(table: str, columns_sql: str, include_null: bool, source: str) -> str:
+    return columns_sql.format(table=table, source=source, nulls="true" if include_null else "false")
+
+
+# Levels of every string column, unpivoted with DuckDB's COLUMNS(*) over the string columns.
+_LEVELS_OF = """
+SELECT DISTINCT '{source}' AS source, u."column", u.level FROM
+  (UNPIVOT (SELECT COLUMNS(*)::VARCHAR FROM {table_rows}) ON COLUMNS(*) INTO NAME "column" VALUE level) u
+  JOIN (SELECT column_name FROM (DESCRIBE {table}) WHERE column_type = 'VARCHAR'{exclude}) d ON d.column_name = u."column"
+"""
+
+_NULL_LEVELS_OF = """
+SELECT '{source}' AS source, column_name AS "column", NULL::VARCHAR AS level
+FROM (DESCRIBE {table}) WHERE column_type = 'VARCHAR'
+"""
+
+_APP_EXCLUDE = " AND column_name NOT IN ('CODE_GENDER', 'FLAG_OWN_CAR', 'FLAG_OWN_REALTY')"
+
+_LEVEL_ROWS = " UNION ALL ".join(
+    [
+        _LEVELS_OF.format(source="application", table="application_train", exclude=_APP_EXCLUDE,
+                          table_rows="application_train WHERE CODE_GENDER IS DISTINCT FROM 'XNA'"),
+        _LEVELS_OF.format(source="application", table="application_test", exclude=_APP_EXCLUDE,
+                          table_rows="application_test WHERE CODE_GENDER IS DISTINCT FROM 'XNA'"),
+    ]
+    + [_LEVELS_OF.format(source=t, table=t, exclude="", table_rows=t) + " UNION ALL " + _NULL_LEVELS_OF.format(source=t, table=t)
+       for t in LEVEL_SOURCES]
+)
+
+ONE_HOT_LEVELS_SQL = f"""
+WITH lv AS (SELECT DISTINCT source, "column", level FROM ({_LEVEL_ROWS})),
+named AS (
+  SELECT *, regexp_replace("column" || '_' || coalesce(level, 'nan'), '[^A-Za-z0-9_]', '_', 'g') AS base FROM lv
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY source, lower(base) ORDER BY level ASC NULLS FIRST, "column") AS n FROM named
+)
+SELECT source, "column", level, CASE WHEN n = 1 THEN base ELSE base || '_' || n::VARCHAR END AS indicator FROM ranked
+"""
