@@ -549,3 +549,22 @@ ranked AS (
 )
 SELECT source, "column", level, CASE WHEN n = 1 THEN base ELSE base || '_' || n::VARCHAR END AS indicator FROM ranked
 """
+
+
+def build_feature_table_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Build the wide table, write it once, narrow every numeric column to the smallest type
+    that holds it, and write the labelled and unlabelled applicants as two Parquet tables.
+
+    The first write cuts the lineage of the many aggregates and joins, so the type
+    statistics and the split each read the stored table instead of recomputing it.
+    """
+    from riskfold.operators.prepare import narrow
+    from riskfold.session import work_dir
+
+    base = out_dir or work_dir(spark, "tables", "feature_table", unique=True)
+    wide = wide_feature_table(spark, root)
+    wide.write.mode("errorifexists").parquet(f"{base}/wide")
+    narrowed = narrow(spark.read.parquet(f"{base}/wide"))
+    narrowed.filter(F.col("TARGET").isNotNull()).write.mode("errorifexists").parquet(f"{base}/labelled")
+    narrowed.filter(F.col("TARGET").isNull()).write.mode("errorifexists").parquet(f"{base}/unlabelled")
+    return spark.read.parquet(f"{base}/labelled").unionByName(spark.read.parquet(f"{base}/unlabelled"))
