@@ -107,8 +107,9 @@ def smote(
     m = c.n_minor
     k_eff = min(k, m - 1)
     max_id = df.agg(F.max(ROW_ID)).collect()[0][0]
-    minority = df.filter(F.col(label) == F.lit(c.minority)).select(ROW_ID, *features)
-    nn = knn(minority, ROW_ID, features, k_eff)
+    # Read three times below (search, seeds, partners): cut its lineage once.
+    minority = df.filter(F.col(label) == F.lit(c.minority)).select(ROW_ID, *features).checkpoint(eager=True)
+    nn = knn(minority, ROW_ID, features, k_eff).checkpoint(eager=True)
     ranked = hash_rank(minority, ROW_ID, seed + 2, size_col=None)
     copies = F.lit(s // m) + F.when(F.col("_rank") < F.lit(s % m), 1).otherwise(0)
     seeds = ranked.withColumn("_c", copies).filter(F.col("_c") > 0)
@@ -149,7 +150,7 @@ def smote_then_undersample(df: DataFrame, label: str, features: Sequence[str], r
 
 def tomek_flags(df: DataFrame, label: str, features: Sequence[str], id_col: str = ROW_ID) -> DataFrame:
     """Add ``kept``: false for both rows of every mutual-nearest pair with different labels."""
-    nn = knn(df.select(id_col, *features), id_col, features, 1).select(id_col, "neighbour_id")
+    nn = knn(df.select(id_col, *features), id_col, features, 1).select(id_col, "neighbour_id").checkpoint(eager=True)
     labels = df.select(id_col, label)
     a = nn.join(labels, id_col)
     b = nn.select(F.col(id_col).alias("_b"), F.col("neighbour_id").alias("_b_nb")).join(
@@ -164,7 +165,7 @@ def tomek_flags(df: DataFrame, label: str, features: Sequence[str], id_col: str
 
 def edited_flags(df: DataFrame, label: str, features: Sequence[str], k: int = 3, id_col: str = ROW_ID) -> DataFrame:
     """Add ``kept``: true when every one of the row's ``k`` nearest other rows has its label."""
-    nn = knn(df.select(id_col, *features), id_col, features, k).select(id_col, "neighbour_id")
+    nn = knn(df.select(id_col, *features), id_col, features, k).select(id_col, "neighbour_id").checkpoint(eager=True)
     labels = df.select(id_col, label)
     nb_labels = labels.select(F.col(id_col).alias("neighbour_id"), F.col(label).alias("_nb_label"))
     votes = nn.join(nb_labels, "neighbour_id").join(labels, id_col).groupBy(id_col).agg(
@@ -175,12 +176,12 @@ def edited_flags(df: DataFrame, label: str, features: Sequence[str], k: int = 3,
 
 def smote_tomek(df: DataFrame, label: str, features: Sequence[str], k: int = 5, seed: int = 42) -> DataFrame:
     """SMOTE up to one-to-one, then flag the Tomek links of the combined rows."""
-    return tomek_flags(smote(df, label, features, 1.0, k, seed), label, features)
+    return tomek_flags(smote(df, label, features, 1.0, k, seed).checkpoint(eager=True), label, features)
 
 
 def smote_enn(df: DataFrame, label: str, features: Sequence[str], k: int = 5, seed: int = 42) -> DataFrame:
     """SMOTE up to one-to-one, then flag rows whose three nearest neighbours disagree."""
-    return edited_flags(smote(df, label, features, 1.0, k, seed), label, features)
+    return edited_flags(smote(df, label, features, 1.0, k, seed).checkpoint(eager=True), label, features)
 
 
 # Sampler names used by the model runs.
