@@ -568,3 +568,18 @@ def build_feature_table_job(spark: SparkSession, root: str, out_dir: str | None
     narrowed.filter(F.col("TARGET").isNotNull()).write.mode("errorifexists").parquet(f"{base}/labelled")
     narrowed.filter(F.col("TARGET").isNull()).write.mode("errorifexists").parquet(f"{base}/unlabelled")
     return spark.read.parquet(f"{base}/labelled").unionByName(spark.read.parquet(f"{base}/unlabelled"))
+
+
+def bureau_features_job(spark: SparkSession, root: str) -> DataFrame:
+    """The BURO_, ACTIVE_ and CLOSED_ block, one row per applicant with bureau credits."""
+    return bureau_features(read_table(spark, root, "bureau"), read_table(spark, root, "bureau_balance"))
+
+
+def previous_features_job(spark: SparkSession, root: str) -> DataFrame:
+    """The PREV_, APPROVED_ and REFUSED_ block, one row per applicant with earlier applications."""
+    return previous_features(read_table(spark, root, "previous_application"))
+
+
+def card_features_job(spark: SparkSession, root: str) -> DataFrame:
+    """The CC_ block, one row per applicant with card balances."""
+    return card_features(read_table(spark, root, "credit_card_balance"))
