@@ -45,7 +45,8 @@ def ieee_div(num: str | Column, den: str | Column) -> Column:
     """
     n = null_nan(num)
     d = null_nan(den)
-    negative_zero = F.atan2(F.lit(0.0), d) > F.lit(0.0)
+    # Arithmetic on -0.0 is normalised by Spark; its text keeps the sign.
+    negative_zero = d.cast("string").startswith("-")
     pos = F.when(negative_zero, F.lit(-INF)).otherwise(F.lit(INF))
     neg = F.when(negative_zero, F.lit(INF)).otherwise(F.lit(-INF))
     by_zero = F.when(n > 0, pos).when(n < 0, neg)
