@@ -20,6 +20,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -123,12 +124,12 @@ def approximate_knn(
             probs = [min(1.0, (i + shift) / slabs) for i in range(1, slabs)]
             cuts = projected.agg(F.percentile_approx("_proj", probs, 10000).alias("c")).collect()[0]["c"] if probs else []
             cuts = sorted(set(float(c) for c in (cuts or [])))
+            # Binary search of the cut points in the JVM; one slab number per row.
             if cuts:
-                arr = F.array(*[F.lit(c) for c in cuts])
-                slab = F.size(F.filter(arr, lambda c: c < F.col("_proj")))
+                slabbed = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="_proj", outputCol="_slab").transform(projected)
             else:
-                slab = F.lit(0)
-            tagged = projected.withColumn("_part", F.concat_ws(":", F.lit(t), F.lit(shift), slab.cast("string")))
+                slabbed = projected.withColumn("_slab", F.lit(0.0))
+            tagged = slabbed.withColumn("_part", F.concat_ws(":", F.lit(t), F.lit(shift), F.col("_slab").cast("int").cast("string")))
             parts.append(knn(tagged, id_col, features, k, partition_col="_part", block_rows=block_rows, seed=seed + t))
     cands = parts[0]
     for p in parts[1:]:

@@ -11,7 +11,6 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from riskfold.functions.expressions import finite_or_null, ieee_div, not_equal_keep_null, null_sentinel
 from riskfold.operators.prepare import (
@@ -23,6 +22,7 @@ from riskfold.operators.prepare import (
 )
 from riskfold.plans.profiling import MODEL_FEATURES
 from riskfold.session import work_dir
+from riskfold.sources.csv import read_csv, write_csv
 from riskfold.sources.tables import FEATURE_TABLES, KEY, LABEL, read_table
 
 # ---------------------------------------------------------------------------------------
@@ -158,42 +158,6 @@ def applicant_lookup_job(spark: SparkSession, root: str) -> DataFrame:
     return applicant_lookup(model_feature_matrix_job(spark, root), ids)
 
 
-CSV_OPTIONS = {
-    "header": "true",
-    "quote": '"',
-    "escape": '"',
-    "nullValue": "",
-    "positiveInf": "Infinity",
-    "negativeInf": "-Infinity",
-    "nanValue": "NaN",
-    "multiLine": "true",
-    "encoding": "UTF-8",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
-# An empty string is written quoted (``""``) and an unquoted empty field is NULL. On reading,
-# a quoted empty field first becomes a private marker, so it is not taken for NULL, and the
-# marker is turned back into the empty string.
-_EMPTY_MARK = "\u0001"
-CSV_WRITE_OPTIONS = {**CSV_OPTIONS, "emptyValue": '""'}
-CSV_READ_OPTIONS = {**CSV_OPTIONS, "emptyValue": _EMPTY_MARK}
-
-
-def write_csv(df: DataFrame, path: str) -> None:
-    """A headed CSV folder with no index column; NULL is an empty field, an empty string is
-    ``""``, infinities are spelled out."""
-    df.write.options(**CSV_WRITE_OPTIONS).mode("errorifexists").csv(path)
-
-
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a folder written by :func:`write_csv` with an explicit schema."""
-    df = spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)
-    return df.select(*[
-        F.when(F.col(f.name) == F.lit(_EMPTY_MARK), F.lit("")).otherwise(F.col(f.name)).alias(f.name) if f.dataType.typeName() == "string" else F.col(f.name)
-        for f in schema.fields
-    ])
-
-
 def feature_csv_roundtrip_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     from riskfold.plans.credit_features import APPLICATION_FEATURE_COLUMNS, application_features, known_gender_applicants
 

@@ -33,8 +33,10 @@ def test_csv_roundtrip_awkward_text(spark):
     rows = [(1, 'a, "quoted"\nline', float("inf")), (2, "NA", float("-inf")), (3, "", None), (4, None, 1.5), (5, "Société ñ", 0.0)]
     df = spark.createDataFrame(rows, "id long, t string, x double")
     path = os.path.join(tempfile.mkdtemp(), "out")
-    mm.write_csv(df, path)
-    back = mm.read_csv(spark, path, df.schema)
+    from riskfold.sources.csv import read_csv, write_csv
+
+    write_csv(df, path)
+    back = read_csv(spark, path, df.schema)
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
 
 
@@ -104,3 +106,21 @@ def test_importance_ranking(spark, sf001):
     assert abs(sum(r.importance for r in ranking) - 1) < 1e-9
     assert sorted(r["rank"] for r in ranking) == list(range(1, len(ranking) + 1))
     assert sum(r.selected for r in ranking) == 10
+
+
+def test_inferred_csv_read(spark):
+    import tempfile as _t
+
+    from riskfold.sources.csv import read_csv_head, read_csv_inferred
+
+    # Made-up file for the test: markers for missing values, infinities, a cp1252 curly quote.
+    d = _t.mkdtemp()
+    text = "id,amount,label,note\n3,1.5,NA,“quoted”\n1,inf,x,n/a\n2,NULL,y,café\n"
+    with open(os.path.join(d, "f.csv"), "wb") as fh:
+        fh.write(text.encode("cp1252"))
+    df = read_csv_inferred(spark, d, encoding="cp1252")
+    assert [f.dataType.typeName() for f in df.schema] == ["long", "double", "string", "string"]
+    rows = {r.id: r for r in df.collect()}
+    assert rows[1].amount == float("inf") and rows[2].amount is None and rows[3].label is None
+    assert rows[3].note == "“quoted”" and rows[2].note == "café" and rows[1].note is None
+    assert [r.id for r in read_csv_head(spark, d, 2, ["id"], encoding="cp1252").collect()] == [1, 2]
