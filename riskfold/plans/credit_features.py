@@ -583,3 +583,27 @@ def previous_features_job(spark: SparkSession, root: str) -> DataFrame:
 def card_features_job(spark: SparkSession, root: str) -> DataFrame:
     """The CC_ block, one row per applicant with card balances."""
     return card_features(read_table(spark, root, "credit_card_balance"))
+
+
+_SHARES_OF = """
+SELECT '{t}' AS source, a.SK_ID_CURR, lv."column", lv.level,
+       coalesce(m.n, 0) / a.n::DOUBLE AS share
+FROM (SELECT SK_ID_CURR, count(*) AS n FROM {t} WHERE SK_ID_CURR IS NOT NULL GROUP BY SK_ID_CURR) a
+CROSS JOIN (SELECT "column", level FROM lv WHERE source = '{t}') lv
+LEFT JOIN (
+  SELECT SK_ID_CURR, "column", value, count(*) AS n FROM (
+    UNPIVOT text_{t} ON COLUMNS(* EXCLUDE (SK_ID_CURR)) INTO NAME "column" VALUE value)
+  GROUP BY ALL
+) m ON m.SK_ID_CURR = a.SK_ID_CURR AND m."column" = lv."column" AND m.value = coalesce(lv.level, chr(0) || 'null')
+"""
+
+# Per applicant and level of each share source, the share of the applicant's rows at that level.
+CATEGORY_SHARES_SQL = (
+    f"WITH lv AS ({ONE_HOT_LEVELS_SQL}), "
+    + ", ".join(
+        f"text_{t} AS (SELECT SK_ID_CURR, coalesce(COLUMNS(* EXCLUDE (SK_ID_CURR))::VARCHAR, chr(0) || 'null') FROM {t} WHERE SK_ID_CURR IS NOT NULL)"
+        for t in SHARE_SOURCES
+    )
+    + " "
+    + " UNION ALL ".join(_SHARES_OF.format(t=t) for t in SHARE_SOURCES)
+)

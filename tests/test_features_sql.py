@@ -16,6 +16,7 @@ CASES = [
     (cf.history_counts_job, cf.HISTORY_COUNTS_SQL, None),
     (cf.two_level_status_shares_job, cf.TWO_LEVEL_STATUS_SHARES_SQL, None),
     (cf.one_hot_levels_job, cf.ONE_HOT_LEVELS_SQL, None),
+    (cf.category_shares_job, cf.CATEGORY_SHARES_SQL, None),
     (pf.column_dictionary_duplicates_job, pf.COLUMN_DICTIONARY_DUPLICATES_SQL, None),
     (pf.describe_top_features_job, pf.DESCRIBE_TOP_FEATURES_SQL, None),
     (pf.class_balance_job, pf.CLASS_BALANCE_SQL, None),
