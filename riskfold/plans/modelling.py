@@ -187,18 +187,34 @@ class Workspace:
     folds: DataFrame
     resamples: dict = field(default_factory=dict)
     lock: threading.Lock = field(default_factory=threading.Lock)
+    key_locks: dict = field(default_factory=dict)
 
     def resampled(self, sampler: str, fold: int | None) -> DataFrame:
-        """Training rows (all train rows, or all but one fold) after the sampler; computed once."""
+        """Training rows (all train rows, or all but one fold) after the sampler; computed once.
+        Different (sampler, fold) pairs are computed concurrently."""
         key = (sampler, fold)
         with self.lock:
+            key_lock = self.key_locks.setdefault(key, threading.Lock())
+        with key_lock:
             if key not in self.resamples:
                 base = self.train if fold is None else self.folds.filter(F.col("fold") != fold).drop("fold")
                 rows = smp.resample(smp.with_row_ids(base.select(KEY, LABEL, *MODEL_FEATURES), KEY), sampler, LABEL, MODEL_FEATURES, seed=SEED)
-                self.resamples[key] = rows.select(LABEL, *MODEL_FEATURES).checkpoint(eager=True)
+                self.resamples[key] = sized(rows.select(LABEL, *MODEL_FEATURES).checkpoint(eager=True))
             return self.resamples[key]
 
 
+# Rows per partition of a fitting input. Every optimiser iteration is one pass with one task
+# per partition, so small inputs get few partitions and large ones as many as they need.
+ROWS_PER_PARTITION = 100_000
+
+
+def sized(df: DataFrame) -> DataFrame:
+    """``df`` with one partition per ``ROWS_PER_PARTITION`` rows (never more than it has)."""
+    n = df.count()
+    parts = max(1, -(-n // ROWS_PER_PARTITION))
+    return df.coalesce(parts) if parts < df.rdd.getNumPartitions() else df
+
+
 _WORKSPACES: dict = {}
 _RESULTS: dict = {}
 _GUARD = threading.Lock()
@@ -209,10 +225,10 @@ def workspace(spark: SparkSession, root: str) -> Workspace:
     with _GUARD:
         if key not in _WORKSPACES:
             m, prep = model_matrix(spark, root)
-            split = smp.train_valid_split(m, KEY, 0.3, SEED).checkpoint(eager=True)
+            split = sized(smp.train_valid_split(m, KEY, 0.3, SEED).checkpoint(eager=True))
             train = split.filter(F.col("split") == "train").drop("split")
             valid = split.filter(F.col("split") == "valid").drop("split")
-            folds = smp.stratified_folds(train, KEY, LABEL, FOLDS, SEED).checkpoint(eager=True)
+            folds = sized(smp.stratified_folds(train, KEY, LABEL, FOLDS, SEED).checkpoint(eager=True))
             _WORKSPACES[key] = Workspace(spark, root, prep, train, valid, folds)
         return _WORKSPACES[key]
 
@@ -247,8 +263,8 @@ def execute_run(ws: Workspace, run: Run, threads: int = 8) -> RunResult:
     training rows, score training and validation rows, save the model with its preparation."""
     fold_scores: dict[str, list[float]] = {c.name: [0.0] * FOLDS for c in run.candidates}
     if run.tuned and len(run.candidates) > 1:
-        for f in range(FOLDS):
-            ws.resampled(run.sampler, f)
+        with ThreadPoolExecutor(max_workers=FOLDS + 1) as pool:
+            list(pool.map(lambda f: ws.resampled(run.sampler, f), [*range(FOLDS), None]))
 
         def one(task):
             c, f = task
@@ -307,7 +323,7 @@ def logistic_baseline_job(spark: SparkSession, root: str) -> DataFrame:
 
 def logistic_resampled_job(spark: SparkSession, root: str) -> DataFrame:
     names = ["Logistic Regression SMOTE", "Logistic Regression SMOTETOMEK", "Logistic Regression SMOTEENN"]
-    return _summary(spark, [run_result(spark, root, _run_named(n)) for n in names])
+    return _summary(spark, run_results(spark, root, [_run_named(n) for n in names]))
 
 
 def boosted_trees_depth_grid_job(spark: SparkSession, root: str) -> DataFrame:
@@ -324,18 +340,23 @@ def random_forest_resampled_job(spark: SparkSession, root: str) -> DataFrame:
 
 def cross_validated_grid_search_job(spark: SparkSession, root: str) -> DataFrame:
     rows = []
-    for run in leaderboard_runs():
-        if not run.tuned:
-            continue
-        r = run_result(spark, root, run)
+    tuned = [run for run in leaderboard_runs() if run.tuned]
+    for run, r in zip(tuned, run_results(spark, root, tuned)):
         for c in run.candidates:
             for f, score in enumerate(r.fold_scores[c.name]):
                 rows.append((run.model, c.name, f, score, c.name == r.chosen.name))
     return spark.createDataFrame(rows, "model string, candidate string, fold int, fold_f2 double, chosen boolean")
 
 
+def run_results(spark: SparkSession, root: str, runs: Sequence[Run], threads: int = 4) -> list[RunResult]:
+    """Results of several runs, executed as concurrent Spark jobs, in the given order."""
+    workspace(spark, root)
+    with ThreadPoolExecutor(max_workers=threads) as pool:
+        return list(pool.map(lambda r: run_result(spark, root, r), runs))
+
+
 def model_leaderboard(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    results = [run_result(spark, root, run) for run in leaderboard_runs()]
+    results = run_results(spark, root, leaderboard_runs())
     board = spark.createDataFrame([(r.run.model, "F-Beta", r.train_score, r.test_score) for r in results], LEADERBOARD_SCHEMA)
     path = out_dir or work_dir(spark, "tables", "leaderboard", unique=True)
     board.coalesce(1).write.mode("errorifexists").parquet(path)
