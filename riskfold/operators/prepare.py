@@ -197,27 +197,21 @@ def narrow_types(df: DataFrame) -> dict[str, str]:
 
     Integers: the first of tinyint, smallint, int, bigint whose range holds min and max (an
     all-NULL column gives tinyint). Floats: 'float' when every value is within 5e-4 of its
-    nearest float32 (infinities and NaN count as equal), else 'double'. One aggregate.
+    nearest float32 (infinities and NaN count as equal), else 'double'.
+
+    The columns are unpivoted to ``(column, value)`` and aggregated by column, so a table of
+    hundreds of columns needs three aggregate expressions (kept in generated code and combined
+    map-side) instead of three per column.
     """
-    aggs = []
-    kinds = {}
-    for f in df.schema.fields:
-        c = F.col(f"`{f.name}`")
-        if isinstance(f.dataType, INTEGRAL):
-            kinds[f.name] = "int"
-            aggs += [F.min(c).alias(f"{f.name}__lo"), F.max(c).alias(f"{f.name}__hi")]
-        elif isinstance(f.dataType, FLOATING):
-            kinds[f.name] = "float"
-            x = c.cast("double")
-            err = F.when(F.isnan(x) | (F.abs(x) == F.lit(float("inf"))), F.lit(0.0)).otherwise(F.abs(x - x.cast("float").cast("double")))
-            aggs.append(F.max(F.nanvl(err, F.lit(float("inf")))).alias(f"{f.name}__err"))
-    if not aggs:
-        return {}
-    row = df.agg(*aggs).collect()[0]
-    out = {}
-    for name, kind in kinds.items():
-        if kind == "int":
-            lo, hi = row[f"{name}__lo"], row[f"{name}__hi"]
+    ints = [f.name for f in df.schema.fields if isinstance(f.dataType, INTEGRAL)]
+    floats = [f.name for f in df.schema.fields if isinstance(f.dataType, FLOATING)]
+    out: dict[str, str] = {}
+    if ints:
+        pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("c"), F.col(f"`{c}`").cast("bigint").alias("v")) for c in ints]))
+        stats = df.select(pairs.alias("e")).groupBy("e.c").agg(F.min("e.v").alias("lo"), F.max("e.v").alias("hi"))
+        found = {r["c"]: (r["lo"], r["hi"]) for r in stats.collect()}
+        for name in ints:
+            lo, hi = found.get(name, (None, None))
             t = "bigint"
             if lo is None:
                 t = "tinyint"
@@ -227,10 +221,16 @@ def narrow_types(df: DataFrame) -> dict[str, str]:
                         t = tname
                         break
             out[name] = t
-        else:
-            err = row[f"{name}__err"]
-            out[name] = "float" if err is None or err <= FLOAT32_TOLERANCE else "double"
-    return out
+    if floats:
+        pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("c"), F.col(f"`{c}`").cast("double").alias("v")) for c in floats]))
+        x = F.col("e.v")
+        err = F.when(F.isnan(x) | (F.abs(x) == F.lit(float("inf"))), F.lit(0.0)).otherwise(F.abs(x - x.cast("float").cast("double")))
+        stats = df.select(pairs.alias("e")).groupBy("e.c").agg(F.max(F.nanvl(err, F.lit(float("inf")))).alias("err"))
+        found = {r["c"]: r["err"] for r in stats.collect()}
+        for name in floats:
+            e = found.get(name)
+            out[name] = "float" if e is None or e <= FLOAT32_TOLERANCE else "double"
+    return {f.name: out[f.name] for f in df.schema.fields if f.name in out}
 
 
 def narrow(df: DataFrame) -> DataFrame:

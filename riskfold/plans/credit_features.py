@@ -32,6 +32,7 @@ from riskfold.operators.encode import (
     indicators,
     string_columns,
 )
+from riskfold.session import run_concurrently
 from riskfold.sources.tables import KEY, applicants, read_table
 
 # ---------------------------------------------------------------------------------------
@@ -154,8 +155,10 @@ def application_features(df: DataFrame, levels: Sequence[Level] | None = None) -
 
     ``df`` is the stacked applicants with an ``_order`` column (see ``read_ordered``).
     """
-    codes = fit_first_appearance_codes(df, FACTORIZED, "_order")
-    levels = application_levels(df) if levels is None else levels
+    if levels is None:
+        codes, levels = run_concurrently([lambda: fit_first_appearance_codes(df, FACTORIZED, "_order"), lambda: application_levels(df)])
+    else:
+        codes = fit_first_appearance_codes(df, FACTORIZED, "_order")
     encoded = {lv.column for lv in levels}
     base = []
     for c in df.columns:
@@ -222,8 +225,10 @@ def bureau_balance_rollup_job(spark: SparkSession, root: str) -> DataFrame:
 def bureau_features(bureau: DataFrame, bureau_balance: DataFrame) -> DataFrame:
     """BURO_, ACTIVE_ and CLOSED_ blocks: credit statistics, category shares and the mean over
     credits of each credit's monthly status shares (credits without months are skipped)."""
-    bb_levels = fit_levels(bureau_balance, string_columns(bureau_balance), include_null=True)
-    b_levels = fit_levels(bureau, string_columns(bureau), include_null=True)
+    bb_levels, b_levels = run_concurrently([
+        lambda: fit_levels(bureau_balance, string_columns(bureau_balance), include_null=True),
+        lambda: fit_levels(bureau, string_columns(bureau), include_null=True),
+    ])
     credits = bureau_balance_rollup(bureau, bureau_balance, bb_levels)
     cat = indicator_means(indicators(b_levels), prefix="BURO_")
     cat += [F.avg(f"{lv.indicator}_MEAN").alias(f"BURO_{lv.indicator}_MEAN_MEAN") for lv in bb_levels]
@@ -317,21 +322,26 @@ def card_features(cc: DataFrame) -> DataFrame:
 
 
 def feature_blocks(spark: SparkSession, root: str) -> list[DataFrame]:
-    """The five per-applicant history blocks, in join order."""
-    return [
-        bureau_features(read_table(spark, root, "bureau"), read_table(spark, root, "bureau_balance")),
-        previous_features(read_table(spark, root, "previous_application")),
-        pos_cash_features(read_table(spark, root, "pos_cash_balance").drop("SK_ID_PREV")),
-        installment_features(read_table(spark, root, "installments_payments").drop("SK_ID_PREV")),
-        card_features(read_table(spark, root, "credit_card_balance")),
-    ]
+    """The five per-applicant history blocks, in join order. Their category fits are
+    independent small jobs and run concurrently."""
+    return run_concurrently([
+        lambda: bureau_features(read_table(spark, root, "bureau"), read_table(spark, root, "bureau_balance")),
+        lambda: previous_features(read_table(spark, root, "previous_application")),
+        lambda: pos_cash_features(read_table(spark, root, "pos_cash_balance").drop("SK_ID_PREV")),
+        lambda: installment_features(read_table(spark, root, "installments_payments").drop("SK_ID_PREV")),
+        lambda: card_features(read_table(spark, root, "credit_card_balance")),
+    ])
 
 
 def wide_feature_table(spark: SparkSession, root: str) -> DataFrame:
     """One row per applicant (unknown gender dropped): application features, then each history
     block left-joined on SK_ID_CURR. Applicants with no history keep NULLs, counts included."""
-    df = application_features(known_gender_applicants(spark, root, ordered=True))
-    for block in feature_blocks(spark, root):
+    app, blocks = run_concurrently([
+        lambda: application_features(known_gender_applicants(spark, root, ordered=True)),
+        lambda: feature_blocks(spark, root),
+    ])
+    df = app
+    for block in blocks:
         df = df.join(block, KEY, "left")
     return df
 
@@ -402,13 +412,15 @@ def _shares_long(df: DataFrame, levels: Sequence[Level], source: str) -> DataFra
 
 
 def category_shares_job(spark: SparkSession, root: str) -> DataFrame:
-    out = None
-    for name in SHARE_SOURCES:
+    def part(name: str):
         df = read_table(spark, root, name)
         cols = string_columns(df)
-        levels = fit_levels(df, cols, include_null=True)
-        part = _shares_long(df.select(KEY, *cols), levels, name)
-        out = part if out is None else out.unionByName(part)
+        return _shares_long(df.select(KEY, *cols), fit_levels(df, cols, include_null=True), name)
+
+    parts = run_concurrently([lambda n=n: part(n) for n in SHARE_SOURCES])
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
     return out
 
 

@@ -51,3 +51,15 @@ def local_session(cores: int | None = None, shuffle_partitions: int | None = Non
         .config("spark.driver.memory", "8g")
     )
     return builder.getOrCreate()
+
+
+def run_concurrently(tasks, threads: int = 8) -> list:
+    """Run independent driver-side steps (each submitting its own Spark jobs) at the same time
+    and return their results in order. Spark schedules the jobs side by side."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    tasks = list(tasks)
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=min(threads, len(tasks))) as pool:
+        return list(pool.map(lambda t: t(), tasks))
