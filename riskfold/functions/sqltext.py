@@ -1,6 +1,6 @@
 """Helpers that spell the feature rules in portable SQL text (DuckDB dialect).
 
-They write the reference SQL kept beside each job, which states what the job returns in
+They write the equivalent SQL kept beside each job, which states what the job returns in
 plain SQL so tests can compare the two.
 """
 

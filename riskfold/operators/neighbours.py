@@ -1,7 +1,7 @@
 """k-nearest-neighbour search over rows of numeric features (Euclidean distance).
 
 Exact search is a blocked nested loop that Spark schedules: rows are hashed into blocks of at
-most ``block_rows``; every (query block, reference block) pair becomes one group of an
+most ``block_rows``; every (query block, candidate block) pair becomes one group of an
 ``applyInPandas`` call that computes the pair's distances with NumPy and emits only each
 query row's ``k`` best candidates; a window per query row merges the candidates of all its
 block pairs. No task holds more than two blocks and no pair is ever materialised as a row.
@@ -70,9 +70,13 @@ def knn(
     partition_col: str | None = None,
     block_rows: int = 2048,
     seed: int = 7,
+    repeated_rows: bool = False,
 ) -> DataFrame:
     """For each row, its ``k`` nearest other rows (within the same ``partition_col`` value if
-    given): ``(id, rank, neighbour_id, distance)``, rank 1..k by ``(distance, neighbour_id)``."""
+    given): ``(id, rank, neighbour_id, distance)``, rank 1..k by ``(distance, neighbour_id)``.
+
+    With ``repeated_rows`` a row may sit in several partitions; a neighbour found in more than
+    one of them is then counted once."""
     dim = len(features)
     part = F.col(partition_col) if partition_col else F.lit(0)
     base = df.select(part.alias("_p"), F.col(id_col).cast("bigint").alias("_id"), F.array(*[F.col(c).cast("double") for c in features]).alias("_v"))
@@ -86,6 +90,8 @@ def knn(
     queries = keyed.select("_p", F.col("_blk").alias("_qb"), every.alias("_rb"), "_id", "_v", F.lit(0).alias("_role"))
     refs = keyed.select("_p", every.alias("_qb"), F.col("_blk").alias("_rb"), "_id", "_v", F.lit(1).alias("_role"))
     cands = queries.unionByName(refs).groupBy("_p", "_qb", "_rb").applyInPandas(_local_top_k(k, dim), KNN_SCHEMA)
+    if repeated_rows:
+        cands = cands.groupBy("qid", "nid").agg(F.min("distance").alias("distance"))
     w = Window.partitionBy("qid").orderBy("distance", "nid")
     ranked = cands.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
     return ranked.select(F.col("qid").alias(id_col), F.col("rank").cast("int"), F.col("nid").alias("neighbour_id"), "distance")
@@ -112,28 +118,29 @@ def approximate_knn(
     dim = len(features)
     n = df.count()
     slabs = max(1, math.ceil(n / block_rows))
+    shifts = (0.0, 0.5) if slabs > 1 else (0.0,)
+    probs = {sh: [(i + sh) / slabs for i in range(1, slabs)] for sh in shifts}
+    all_probs = sorted({p for ps in probs.values() for p in ps})
+    directions = []
+    for _ in range(tables):
+        d = rng.normal(size=dim)
+        directions.append(d / np.linalg.norm(d))
+    projections = [sum(F.col(c).cast("double") * F.lit(float(w)) for c, w in zip(features, d)) for d in directions]
+    base = df.select(id_col, *features, *[p.alias(f"_proj{t}") for t, p in enumerate(projections)])
+    # One pass of mergeable quantile sketches gives the cut points of every projection and shift.
+    cut_row = base.agg(*[F.percentile_approx(f"_proj{t}", all_probs, 10000).alias(f"c{t}") for t in range(tables)]).collect()[0] if all_probs else None
     parts = []
     for t in range(tables):
-        direction = rng.normal(size=dim)
-        direction /= np.linalg.norm(direction)
-        proj = sum(F.col(c).cast("double") * F.lit(float(w)) for c, w in zip(features, direction))
-        projected = df.withColumn("_proj", proj)
-        for shift in (0.0, 0.5):
-            if slabs == 1 and shift:
-                continue
-            probs = [min(1.0, (i + shift) / slabs) for i in range(1, slabs)]
-            cuts = projected.agg(F.percentile_approx("_proj", probs, 10000).alias("c")).collect()[0]["c"] if probs else []
-            cuts = sorted(set(float(c) for c in (cuts or [])))
+        found = dict(zip(all_probs, cut_row[f"c{t}"])) if cut_row is not None else {}
+        for sh in shifts:
+            cuts = sorted({float(found[p]) for p in probs[sh]})
             # Binary search of the cut points in the JVM; one slab number per row.
             if cuts:
-                slabbed = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="_proj", outputCol="_slab").transform(projected)
+                slabbed = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=f"_proj{t}", outputCol="_slab").transform(base)
             else:
-                slabbed = projected.withColumn("_slab", F.lit(0.0))
-            tagged = slabbed.withColumn("_part", F.concat_ws(":", F.lit(t), F.lit(shift), F.col("_slab").cast("int").cast("string")))
-            parts.append(knn(tagged, id_col, features, k, partition_col="_part", block_rows=block_rows, seed=seed + t))
-    cands = parts[0]
+                slabbed = base.withColumn("_slab", F.lit(0.0))
+            parts.append(slabbed.select(id_col, *features, F.concat_ws(":", F.lit(t), F.lit(sh), F.col("_slab").cast("int").cast("string")).alias("_part")))
+    stacked = parts[0]
     for p in parts[1:]:
-        cands = cands.unionByName(p)
-    best = cands.groupBy(id_col, "neighbour_id").agg(F.min("distance").alias("distance"))
-    w = Window.partitionBy(id_col).orderBy("distance", "neighbour_id")
-    return best.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k).select(id_col, "rank", "neighbour_id", "distance")
+        stacked = stacked.unionByName(p)
+    return knn(stacked, id_col, features, k, partition_col="_part", block_rows=block_rows, seed=seed, repeated_rows=True)

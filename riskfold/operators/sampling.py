@@ -23,13 +23,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskfold.functions.expressions import unit_hash
-from riskfold.operators.neighbours import knn
+from riskfold.operators.neighbours import approximate_knn, knn
 from riskfold.operators.ranking import hash_rank
 
 ROW_ID = "row_id"
 SYNTHETIC = "synthetic"
 
 
+def neighbours(df: DataFrame, id_col: str, features: Sequence[str], k: int, search: str = "exact") -> DataFrame:
+    """k nearest other rows: exact blocked search, or ``search="approximate"`` for inputs too
+    large for quadratic work (random-projection slabs, exact distances within them)."""
+    if search == "approximate":
+        return approximate_knn(df, id_col, features, k)
+    if search != "exact":
+        raise ValueError(f"unknown neighbour search {search!r}")
+    return knn(df, id_col, features, k)
+
+
 @dataclass(frozen=True)
 class Classes:
     majority: int | None
@@ -95,6 +105,7 @@ def smote(
     k: int = 5,
     seed: int = 42,
     classes: Classes | None = None,
+    search: str = "exact",
 ) -> DataFrame:
     """``df`` plus ``floor(ratio * majority - minority)`` synthetic minority rows (none when
     that is not positive or the minority has fewer than two rows)."""
@@ -109,7 +120,7 @@ def smote(
     max_id = df.agg(F.max(ROW_ID)).collect()[0][0]
     # Read three times below (search, seeds, partners): cut its lineage once.
     minority = df.filter(F.col(label) == F.lit(c.minority)).select(ROW_ID, *features).checkpoint(eager=True)
-    nn = knn(minority, ROW_ID, features, k_eff).checkpoint(eager=True)
+    nn = neighbours(minority, ROW_ID, features, k_eff, search).checkpoint(eager=True)
     ranked = hash_rank(minority, ROW_ID, seed + 2, size_col=None)
     copies = F.lit(s // m) + F.when(F.col("_rank") < F.lit(s % m), 1).otherwise(0)
     seeds = ranked.withColumn("_c", copies).filter(F.col("_c") > 0)
@@ -137,20 +148,20 @@ def smote(
     return df.unionByName(joined.select(*out_cols))
 
 
-def smote_then_undersample(df: DataFrame, label: str, features: Sequence[str], ratio: float = 0.5, k: int = 5, seed: int = 42) -> DataFrame:
+def smote_then_undersample(df: DataFrame, label: str, features: Sequence[str], ratio: float = 0.5, k: int = 5, seed: int = 42, search: str = "exact") -> DataFrame:
     """Oversample the minority to ``ratio`` of the majority, then keep as many original majority
     rows as there are minority rows (original and synthetic)."""
     c = class_sizes(df, label)
-    over = smote(df, label, features, ratio, k, seed, classes=c)
+    over = smote(df, label, features, ratio, k, seed, classes=c, search=search)
     if c.minority is None:
         return over
     s = max(0, math.floor(ratio * c.n_major - c.n_minor + 1e-9)) if c.n_minor >= 2 else 0
     return keep_per_class(over, label, {c.majority: min(c.n_major, c.n_minor + s)}, seed + 3)
 
 
-def tomek_flags(df: DataFrame, label: str, features: Sequence[str], id_col: str = ROW_ID) -> DataFrame:
+def tomek_flags(df: DataFrame, label: str, features: Sequence[str], id_col: str = ROW_ID, search: str = "exact") -> DataFrame:
     """Add ``kept``: false for both rows of every mutual-nearest pair with different labels."""
-    nn = knn(df.select(id_col, *features), id_col, features, 1).select(id_col, "neighbour_id").checkpoint(eager=True)
+    nn = neighbours(df.select(id_col, *features), id_col, features, 1, search).select(id_col, "neighbour_id").checkpoint(eager=True)
     labels = df.select(id_col, label)
     a = nn.join(labels, id_col)
     b = nn.select(F.col(id_col).alias("_b"), F.col("neighbour_id").alias("_b_nb")).join(
@@ -163,9 +174,9 @@ def tomek_flags(df: DataFrame, label: str, features: Sequence[str], id_col: str
     return df.join(gone, id_col, "left").withColumn("kept", F.col("_gone").isNull()).drop("_gone")
 
 
-def edited_flags(df: DataFrame, label: str, features: Sequence[str], k: int = 3, id_col: str = ROW_ID) -> DataFrame:
+def edited_flags(df: DataFrame, label: str, features: Sequence[str], k: int = 3, id_col: str = ROW_ID, search: str = "exact") -> DataFrame:
     """Add ``kept``: true when every one of the row's ``k`` nearest other rows has its label."""
-    nn = knn(df.select(id_col, *features), id_col, features, k).select(id_col, "neighbour_id").checkpoint(eager=True)
+    nn = neighbours(df.select(id_col, *features), id_col, features, k, search).select(id_col, "neighbour_id").checkpoint(eager=True)
     labels = df.select(id_col, label)
     nb_labels = labels.select(F.col(id_col).alias("neighbour_id"), F.col(label).alias("_nb_label"))
     votes = nn.join(nb_labels, "neighbour_id").join(labels, id_col).groupBy(id_col).agg(
@@ -174,27 +185,29 @@ def edited_flags(df: DataFrame, label: str, features: Sequence[str], k: int = 3,
     return df.join(votes, id_col, "left").withColumn("kept", F.coalesce(F.col("_agree"), F.lit(True))).drop("_agree")
 
 
-def smote_tomek(df: DataFrame, label: str, features: Sequence[str], k: int = 5, seed: int = 42) -> DataFrame:
+def smote_tomek(df: DataFrame, label: str, features: Sequence[str], k: int = 5, seed: int = 42, search: str = "exact") -> DataFrame:
     """SMOTE up to one-to-one, then flag the Tomek links of the combined rows."""
-    return tomek_flags(smote(df, label, features, 1.0, k, seed).checkpoint(eager=True), label, features)
+    combined = smote(df, label, features, 1.0, k, seed, search=search).checkpoint(eager=True)
+    return tomek_flags(combined, label, features, search=search)
 
 
-def smote_enn(df: DataFrame, label: str, features: Sequence[str], k: int = 5, seed: int = 42) -> DataFrame:
+def smote_enn(df: DataFrame, label: str, features: Sequence[str], k: int = 5, seed: int = 42, search: str = "exact") -> DataFrame:
     """SMOTE up to one-to-one, then flag rows whose three nearest neighbours disagree."""
-    return edited_flags(smote(df, label, features, 1.0, k, seed).checkpoint(eager=True), label, features)
+    combined = smote(df, label, features, 1.0, k, seed, search=search).checkpoint(eager=True)
+    return edited_flags(combined, label, features, search=search)
 
 
 # Sampler names used by the model runs.
 SAMPLERS = ("smote_undersample", "smote_tomek", "smote_enn", "none")
 
 
-def resample(df: DataFrame, how: str, label: str, features: Sequence[str], seed: int = 42) -> DataFrame:
+def resample(df: DataFrame, how: str, label: str, features: Sequence[str], seed: int = 42, search: str = "exact") -> DataFrame:
     """The rows a model is fitted on after the named rebalancing (unknown names use the
     default, oversampling then undersampling)."""
     if how == "none":
         return df
     if how == "smote_tomek":
-        return smote_tomek(df, label, features, seed=seed).filter("kept").drop("kept")
+        return smote_tomek(df, label, features, seed=seed, search=search).filter("kept").drop("kept")
     if how == "smote_enn":
-        return smote_enn(df, label, features, seed=seed).filter("kept").drop("kept")
-    return smote_then_undersample(df, label, features, seed=seed)
+        return smote_enn(df, label, features, seed=seed, search=search).filter("kept").drop("kept")
+    return smote_then_undersample(df, label, features, seed=seed, search=search)

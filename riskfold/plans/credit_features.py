@@ -442,7 +442,7 @@ __all__ = [name for name in dir() if name.endswith("_job") or name.endswith("_fe
 
 
 # ---------------------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the jobs above, used by the tests.
+# Equivalent SQL (DuckDB) for the jobs above, used by the tests.
 # ---------------------------------------------------------------------------------------
 
 PAYMENT_LINES_SQL = f"""

@@ -1,4 +1,4 @@
-"""Feature jobs against their reference SQL, on the regular and the odd tables."""
+"""Feature jobs against their equivalent SQL, on the regular and the odd tables."""
 
 import pytest
 

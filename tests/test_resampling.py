@@ -80,3 +80,12 @@ def test_approx_recall(spark, sf001):
     hits = approx.join(kth, "SK_ID_CURR").filter(F.col("distance") <= F.col("kth") + 1e-12)
     recall = hits.count() / exact.count()
     assert recall >= 0.9, recall
+
+
+def test_approximate_search_in_resamplers(spark, sf001):
+    m = smp.with_row_ids(mm.model_feature_matrix_job(spark, sf001), "SK_ID_CURR")
+    exact = {r.row_id: r.kept for r in smp.tomek_flags(m, "TARGET", rs.MODEL_FEATURES).collect()}
+    approx = {r.row_id: r.kept for r in smp.tomek_flags(m, "TARGET", rs.MODEL_FEATURES, search="approximate").collect()}
+    assert exact.keys() == approx.keys()
+    agree = sum(exact[i] == approx[i] for i in exact) / len(exact)
+    assert agree >= 0.95, agree
