@@ -81,9 +81,10 @@ def knn(
     part = F.col(partition_col) if partition_col else F.lit(0)
     base = df.select(part.alias("_p"), F.col(id_col).cast("bigint").alias("_id"), F.array(*[F.col(c).cast("double") for c in features]).alias("_v"))
     sizes = base.groupBy("_p").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per partition value, so a bounded broadcast.
+    # One row per partition value. Without partitions it is a single row; with many (one per
+    # slab) it grows with the data, so Spark picks the join by its measured size.
     blocks = sizes.select("_p", F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(block_rows))).cast("int").alias("_s"))
-    keyed = base.join(F.broadcast(blocks), "_p").withColumn(
+    keyed = base.join(blocks, "_p").withColumn(
         "_blk", F.pmod(hash32(F.concat_ws(":", F.lit(str(seed)), F.col("_id").cast("string"))), F.col("_s")).cast("int")
     )
     every = F.explode(F.sequence(F.lit(0), F.col("_s") - 1))
