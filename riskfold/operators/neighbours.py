@@ -1,10 +1,11 @@
 """k-nearest-neighbour search over rows of numeric features (Euclidean distance).
 
-Exact search is a blocked nested loop that Spark schedules: rows are hashed into blocks of at
-most ``block_rows``; every (query block, candidate block) pair becomes one group of an
-``applyInPandas`` call that computes the pair's distances with NumPy and emits only each
-query row's ``k`` best candidates; a window per query row merges the candidates of all its
-block pairs. No task holds more than two blocks and no pair is ever materialised as a row.
+Exact search is a blocked nested loop that Spark schedules: rows are hashed into blocks of
+about ``block_rows``; every unordered pair of blocks becomes one group of an ``applyInPandas``
+call that computes the pair's distances once with NumPy and emits, in both directions, only
+each row's ``k`` best candidates; a window per row merges the candidates of all its block
+pairs. Each row is shuffled once per block, no task holds more than two blocks and no pair
+of rows is ever materialised as a row.
 The work is still quadratic, so :func:`approximate_knn` restricts the search to rows that
 fall together on random projections.
 
@@ -29,34 +30,58 @@ from riskfold.functions.expressions import hash32
 KNN_SCHEMA = "qid long, nid long, distance double"
 
 
-def _local_top_k(k: int, dim: int):
+def _top_k_rows(dist: np.ndarray, qid: np.ndarray, rid: np.ndarray, k: int):
+    """Each query row's ``k`` best columns by (distance, id); ``rid`` is sorted ascending."""
+    take = min(k, len(rid))
+    order = np.argsort(dist, axis=1, kind="stable")[:, :take]
+    best = np.take_along_axis(dist, order, axis=1)
+    keep = np.isfinite(best)
+    rows = np.repeat(qid, take).reshape(-1, take)
+    return rows[keep], rid[order][keep], best[keep]
+
+
+def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Euclidean distances, squared differences added in column order."""
+    acc = np.zeros((len(a), len(b)))
+    for j in range(a.shape[1]):
+        diff = a[:, j : j + 1] - b[:, j][None, :]
+        acc += diff * diff
+    return np.sqrt(acc)
+
+
+def _pair_top_k(k: int, dim: int):
+    """Top-k candidates inside one unordered block pair, in both directions."""
+
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        q = pdf[pdf["_role"] == 0]
-        r = pdf[pdf["_role"] == 1].sort_values("_id", kind="stable")
-        if q.empty or r.empty:
-            return pd.DataFrame({"qid": [], "nid": [], "distance": []})
-        qv = np.vstack(q["_v"].to_numpy()).astype(np.float64).reshape(len(q), dim)
-        rv = np.vstack(r["_v"].to_numpy()).astype(np.float64).reshape(len(r), dim)
-        qid = q["_id"].to_numpy(dtype=np.int64)
-        rid = r["_id"].to_numpy(dtype=np.int64)
-        take = min(k, len(rid))
+        pdf = pdf.sort_values("_id", kind="stable")
+        lo = pdf[pdf["_blk"] == pdf["_b1"]]
+        hi = pdf[pdf["_blk"] == pdf["_b2"]]
+        same = bool((pdf["_b1"] == pdf["_b2"]).iloc[0]) if len(pdf) else True
         out_q, out_n, out_d = [], [], []
-        step = max(1, 4_000_000 // max(1, len(rid)))
-        for s in range(0, len(qid), step):
-            qs = qv[s : s + step]
-            acc = np.zeros((len(qs), len(rid)))
-            for j in range(dim):
-                diff = qs[:, j : j + 1] - rv[None, :, j][0]
-                acc += diff * diff
-            dist = np.sqrt(acc)
-            dist[qid[s : s + step, None] == rid[None, :]] = np.inf
-            order = np.argsort(dist, axis=1, kind="stable")[:, :take]
-            best = np.take_along_axis(dist, order, axis=1)
-            keep = np.isfinite(best)
-            rows = np.repeat(qid[s : s + step], take).reshape(-1, take)
-            out_q.append(rows[keep])
-            out_n.append(rid[order][keep])
-            out_d.append(best[keep])
+
+        def vec(part):
+            return np.vstack(part["_v"].to_numpy()).astype(np.float64).reshape(len(part), dim)
+
+        if len(lo) == 0 or (not same and len(hi) == 0):
+            return pd.DataFrame({"qid": [], "nid": [], "distance": []})
+        lv, lid = vec(lo), lo["_id"].to_numpy(dtype=np.int64)
+        if same:
+            hv, hid = lv, lid
+        else:
+            hv, hid = vec(hi), hi["_id"].to_numpy(dtype=np.int64)
+        step = max(1, 4_000_000 // max(1, len(hid)))
+        for s in range(0, len(lid), step):
+            d = _distances(lv[s : s + step], hv)
+            d[lid[s : s + step, None] == hid[None, :]] = np.inf
+            for part, acc in zip(_top_k_rows(d, lid[s : s + step], hid, k), (out_q, out_n, out_d)):
+                acc.append(part)
+        if not same:
+            step = max(1, 4_000_000 // max(1, len(lid)))
+            for s in range(0, len(hid), step):
+                d = _distances(hv[s : s + step], lv)
+                d[hid[s : s + step, None] == lid[None, :]] = np.inf
+                for part, acc in zip(_top_k_rows(d, hid[s : s + step], lid, k), (out_q, out_n, out_d)):
+                    acc.append(part)
         return pd.DataFrame({"qid": np.concatenate(out_q), "nid": np.concatenate(out_n), "distance": np.concatenate(out_d)})
 
     return run
@@ -87,10 +112,15 @@ def knn(
     keyed = base.join(blocks, "_p").withColumn(
         "_blk", F.pmod(hash32(F.concat_ws(":", F.lit(str(seed)), F.col("_id").cast("string"))), F.col("_s")).cast("int")
     )
-    every = F.explode(F.sequence(F.lit(0), F.col("_s") - 1))
-    queries = keyed.select("_p", F.col("_blk").alias("_qb"), every.alias("_rb"), "_id", "_v", F.lit(0).alias("_role"))
-    refs = keyed.select("_p", every.alias("_qb"), F.col("_blk").alias("_rb"), "_id", "_v", F.lit(1).alias("_role"))
-    cands = queries.unionByName(refs).groupBy("_p", "_qb", "_rb").applyInPandas(_local_top_k(k, dim), KNN_SCHEMA)
+    # Each row joins the s unordered pairs (min(b, j), max(b, j)) of its block b; every pair
+    # of blocks meets in exactly one group and every distance is computed once.
+    other = F.explode(F.sequence(F.lit(0), F.col("_s") - 1)).alias("_j")
+    paired = keyed.select("_p", "_blk", "_id", "_v", other)
+    paired = paired.select(
+        "_p", "_blk", "_id", "_v",
+        F.least("_blk", "_j").alias("_b1"), F.greatest("_blk", "_j").alias("_b2"),
+    )
+    cands = paired.groupBy("_p", "_b1", "_b2").applyInPandas(_pair_top_k(k, dim), KNN_SCHEMA)
     if repeated_rows:
         cands = cands.groupBy("qid", "nid").agg(F.min("distance").alias("distance"))
     w = Window.partitionBy("qid").orderBy("distance", "nid")
