@@ -17,10 +17,12 @@ the sum of squared differences added in column order.
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,15 +31,29 @@ from riskfold.functions.expressions import hash32
 
 KNN_SCHEMA = "qid long, nid long, distance double"
 
+# The per-group search functions travel with the job, so executors need not have this
+# package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _top_k_rows(dist: np.ndarray, qid: np.ndarray, rid: np.ndarray, k: int):
-    """Each query row's ``k`` best columns by (distance, id); ``rid`` is sorted ascending."""
-    take = min(k, len(rid))
-    order = np.argsort(dist, axis=1, kind="stable")[:, :take]
-    best = np.take_along_axis(dist, order, axis=1)
-    keep = np.isfinite(best)
-    rows = np.repeat(qid, take).reshape(-1, take)
-    return rows[keep], rid[order][keep], best[keep]
+    """Each query row's ``k`` best columns by (distance, id); ``rid`` is sorted ascending.
+
+    A partial selection finds each row's k-th smallest distance; only the columns at or below
+    it (k of them unless there are ties) are then sorted by (row, distance, id)."""
+    take = min(k, dist.shape[1])
+    if take == 0 or dist.shape[0] == 0:
+        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
+    kth = np.partition(dist, take - 1, axis=1)[:, take - 1]
+    r, c = np.nonzero(dist <= kth[:, None])
+    dv = dist[r, c]
+    order = np.lexsort((c, dv, r))
+    r, c, dv = r[order], c[order], dv[order]
+    starts = np.r_[0, np.flatnonzero(np.diff(r)) + 1]
+    counts = np.diff(np.r_[starts, len(r)])
+    rank = np.arange(len(r)) - np.repeat(starts, counts)
+    keep = (rank < take) & np.isfinite(dv)
+    return qid[r[keep]], rid[c[keep]], dv[keep]
 
 
 def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -59,8 +75,10 @@ def _pair_top_k(k: int, dim: int):
         same = bool((pdf["_b1"] == pdf["_b2"]).iloc[0]) if len(pdf) else True
         out_q, out_n, out_d = [], [], []
 
+        cols = [f"_f{j}" for j in range(dim)]
+
         def vec(part):
-            return np.vstack(part["_v"].to_numpy()).astype(np.float64).reshape(len(part), dim)
+            return part[cols].to_numpy(dtype=np.float64)
 
         if len(lo) == 0 or (not same and len(hi) == 0):
             return pd.DataFrame({"qid": [], "nid": [], "distance": []})
@@ -104,20 +122,29 @@ def knn(
     one of them is then counted once."""
     dim = len(features)
     part = F.col(partition_col) if partition_col else F.lit(0)
-    base = df.select(part.alias("_p"), F.col(id_col).cast("bigint").alias("_id"), F.array(*[F.col(c).cast("double") for c in features]).alias("_v"))
+    feats = [F.col(c).cast("double").alias(f"_f{j}") for j, c in enumerate(features)]
+    fcols = [f"_f{j}" for j in range(dim)]
+    base = df.select(part.alias("_p"), F.col(id_col).cast("bigint").alias("_id"), *feats)
     sizes = base.groupBy("_p").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per partition value. Without partitions it is a single row; with many (one per
-    # slab) it grows with the data, so Spark picks the join by its measured size.
-    blocks = sizes.select("_p", F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(block_rows))).cast("int").alias("_s"))
+    # Blocks per partition: enough to keep a block under ``block_rows`` rows, and, for a single
+    # search, enough block pairs (s(s+1)/2) to give every core of the cluster a few groups,
+    # without going below 64 rows a block. One row per partition value: a single row without
+    # partitions; with many (one per slab) it grows with the data, so Spark picks the join by
+    # its measured size.
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    wide = math.ceil(math.sqrt(6 * cores)) if partition_col is None else 1
+    by_size = F.ceil(F.col("_n") / F.lit(block_rows))
+    by_cores = F.least(F.lit(wide), F.ceil(F.col("_n") / F.lit(64)))
+    blocks = sizes.select("_p", F.greatest(F.lit(1), by_size, by_cores).cast("int").alias("_s"))
     keyed = base.join(blocks, "_p").withColumn(
         "_blk", F.pmod(hash32(F.concat_ws(":", F.lit(str(seed)), F.col("_id").cast("string"))), F.col("_s")).cast("int")
     )
     # Each row joins the s unordered pairs (min(b, j), max(b, j)) of its block b; every pair
     # of blocks meets in exactly one group and every distance is computed once.
     other = F.explode(F.sequence(F.lit(0), F.col("_s") - 1)).alias("_j")
-    paired = keyed.select("_p", "_blk", "_id", "_v", other)
+    paired = keyed.select("_p", "_blk", "_id", *fcols, other)
     paired = paired.select(
-        "_p", "_blk", "_id", "_v",
+        "_p", "_blk", "_id", *fcols,
         F.least("_blk", "_j").alias("_b1"), F.greatest("_blk", "_j").alias("_b2"),
     )
     cands = paired.groupBy("_p", "_b1", "_b2").applyInPandas(_pair_top_k(k, dim), KNN_SCHEMA)
