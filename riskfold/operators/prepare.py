@@ -99,11 +99,21 @@ def exact_medians(df: DataFrame, columns: Sequence[str], accuracy: int = 10000)
     b = bracket_frame(brackets)
     j = long.join(F.broadcast(b), "feature")
     below = j.groupBy("feature").agg(F.count_if(F.col("value") < F.col("lo")).alias("below"))
-    mid = j.filter((F.col("value") >= F.col("lo")) & (F.col("value") <= F.col("hi"))).join(F.broadcast(below), "feature")
-    rank = F.row_number().over(Window.partitionBy("feature").orderBy("value")) - 1 + F.col("below")
+    # Repeated values are counted, not ranked one by one: a value held by many rows is one
+    # row here, so the window sees at most the distinct values inside the bracket.
+    counted = (
+        j.filter((F.col("value") >= F.col("lo")) & (F.col("value") <= F.col("hi")))
+        .groupBy("feature", "value", "r1", "r2")
+        .agg(F.count(F.lit(1)).alias("c"))
+        .join(F.broadcast(below), "feature")
+    )
+    upto = F.sum("c").over(Window.partitionBy("feature").orderBy("value").rowsBetween(Window.unboundedPreceding, 0))
+    ranged = counted.select("feature", "value", "r1", "r2", (upto + F.col("below")).alias("end"), "c")
+    first = F.col("end") - F.col("c")
+    holds_r1 = (first <= F.col("r1")) & (F.col("r1") < F.col("end"))
+    holds_r2 = (first <= F.col("r2")) & (F.col("r2") < F.col("end"))
     picked = (
-        mid.select("feature", "value", "r1", "r2", rank.alias("rank"))
-        .filter((F.col("rank") == F.col("r1")) | (F.col("rank") == F.col("r2")))
+        ranged.filter(holds_r1 | holds_r2)
         .groupBy("feature")
         .agg(F.min("value").alias("a"), F.max("value").alias("z"))
     )

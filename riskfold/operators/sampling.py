@@ -10,7 +10,8 @@ Synthetic rows: with ``s`` rows to add and ``m`` minority rows ranked by hash, m
 ``r`` seeds rows ``i = r, r + m, r + 2m, ... < s``; synthetic row ``i`` interpolates between
 its seed ``x`` and the seed's ``q``-th nearest other minority row ``y`` as ``x + u * (y - x)``,
 with ``q`` and ``u`` drawn from hashes of ``i``. Every minority row seeds ``floor(s / m)`` or
-one more rows, so no group grows beyond that.
+one more rows; the indices ``i`` are a distributed range, so the work spreads over tasks
+however few minority rows there are.
 """
 
 from __future__ import annotations
@@ -29,6 +30,9 @@ from riskfold.operators.ranking import hash_rank
 ROW_ID = "row_id"
 SYNTHETIC = "synthetic"
 
+# A minority class up to this many rows is broadcast to the tasks generating synthetic rows.
+BROADCAST_ROWS = 200_000
+
 
 def neighbours(df: DataFrame, id_col: str, features: Sequence[str], k: int, search: str = "exact") -> DataFrame:
     """k nearest other rows: exact blocked search, or ``search="approximate"`` for inputs too
@@ -121,16 +125,23 @@ def smote(
     # Read three times below (search, seeds, partners): cut its lineage once.
     minority = df.filter(F.col(label) == F.lit(c.minority)).select(ROW_ID, *features).checkpoint(eager=True)
     nn = neighbours(minority, ROW_ID, features, k_eff, search).checkpoint(eager=True)
-    ranked = hash_rank(minority, ROW_ID, seed + 2, size_col=None)
-    copies = F.lit(s // m) + F.when(F.col("_rank") < F.lit(s % m), 1).otherwise(0)
-    seeds = ranked.withColumn("_c", copies).filter(F.col("_c") > 0)
-    seeds = seeds.withColumn("_j", F.explode(F.sequence(F.lit(0), F.col("_c") - 1)))
-    seeds = seeds.withColumn("_i", F.col("_j") * F.lit(m) + F.col("_rank"))
+    ranked = hash_rank(minority, ROW_ID, seed + 2, size_col=None).select(ROW_ID, "_rank")
+    # Synthetic row i is seeded by the minority row ranked i mod m. The indices come from a
+    # distributed range, so a small minority with many rows to add never loads one task; the
+    # minority side (one row per minority row, or k for the neighbour lists) is broadcast only
+    # when the class is below a fixed size.
+    small = m <= BROADCAST_ROWS
+    side = F.broadcast if small else (lambda x: x)
+    spark = df.sparkSession
+    parts = max(1, min(spark.sparkContext.defaultParallelism * 4, -(-s // 50_000)))
+    idx = spark.range(0, s, numPartitions=parts).select(F.col("id").alias("_i"), (F.col("id") % F.lit(m)).alias("_rank"))
+    seeds = idx.join(side(ranked), "_rank")
     seeds = seeds.withColumn("rank", (F.floor(unit_hash(F.col("_i"), F.lit("neighbour"), seed=seed) * F.lit(k_eff)) + 1).cast("int"))
     seeds = seeds.withColumn("_u", unit_hash(F.col("_i"), F.lit("gap"), seed=seed))
-    with_nb = seeds.join(nn, [ROW_ID, "rank"])
+    with_nb = seeds.join(side(nn.select(ROW_ID, "rank", "neighbour_id")), [ROW_ID, "rank"])
+    x = minority.select(F.col(ROW_ID), *[F.col(f).alias(f"_x_{f}") for f in features])
     y = minority.select(F.col(ROW_ID).alias("neighbour_id"), *[F.col(f).alias(f"_y_{f}") for f in features])
-    joined = with_nb.join(y, "neighbour_id")
+    joined = with_nb.join(side(x), ROW_ID).join(side(y), "neighbour_id")
     synth_cols = {
         ROW_ID: (F.lit(max_id + 1) + F.col("_i")).cast("bigint"),
         label: F.lit(c.minority).cast(df.schema[label].dataType),
@@ -141,8 +152,8 @@ def smote(
         if name in synth_cols:
             out_cols.append(synth_cols[name].alias(name))
         elif name in features:
-            x = F.col(name)
-            out_cols.append((x + F.col("_u") * (F.col(f"_y_{name}") - x)).alias(name))
+            xv = F.col(f"_x_{name}")
+            out_cols.append((xv + F.col("_u") * (F.col(f"_y_{name}") - xv)).alias(name))
         else:
             out_cols.append(F.lit(None).cast(df.schema[name].dataType).alias(name))
     return df.unionByName(joined.select(*out_cols))

@@ -89,3 +89,14 @@ def test_approximate_search_in_resamplers(spark, sf001):
     assert exact.keys() == approx.keys()
     agree = sum(exact[i] == approx[i] for i in exact) / len(exact)
     assert agree >= 0.95, agree
+
+
+def test_smote_tiny_minority(spark):
+    rows = [(i + 1, float(i % 50), 0) for i in range(1000)] + [(5001, 0.0, 1), (5002, 10.0, 1), (5003, 20.0, 1)]
+    df = spark.createDataFrame(rows, "row_id long, x double, TARGET int").withColumn("synthetic", F.lit(False))
+    out = smp.smote(df, "TARGET", ["x"], ratio=0.5, seed=1)
+    synth = out.filter("synthetic").collect()
+    assert len(synth) == 497 and len({r.row_id for r in synth}) == 497
+    assert all(0.0 <= r.x <= 20.0 and r.TARGET == 1 for r in synth)
+    one = df.filter("TARGET = 0 OR row_id = 5001")
+    assert smp.smote(one, "TARGET", ["x"], ratio=0.5).count() == one.count()

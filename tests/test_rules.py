@@ -83,3 +83,13 @@ def test_f2_and_outcomes(spark):
     assert math.isclose(f_beta_of_counts(2, 3, 1), 10 / 23)
     df = spark.createDataFrame([(0, 1), (0, 0), (1, 1), (1, 0)], "TARGET int, predicted int")
     assert [r.result for r in with_outcomes(df).collect()] == ["False Positive", "True Negative", "True Positive", "False Negative"]
+
+
+def test_exact_median_with_a_hot_value(spark):
+    # A third of the rows share one value: the median must still be exact.
+    n = 30000
+    df = spark.range(0, n).select(F.when(F.col("id") % 3 == 0, F.lit(12345.0)).otherwise((F.col("id") * 7 % 1000).cast("double")).alias("x"))
+    import numpy as np
+
+    vals = np.array([12345.0 if i % 3 == 0 else float(i * 7 % 1000) for i in range(n)])
+    assert exact_medians(df, ["x"], accuracy=100)["x"] == float(np.median(vals))
