@@ -565,7 +565,8 @@ SELECT source, "column", level, CASE WHEN n = 1 THEN base ELSE base || '_' || n:
 
 def build_feature_table_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Build the wide table, write it once, narrow every numeric column to the smallest type
-    that holds it, and write the labelled and unlabelled applicants as two Parquet tables.
+    that holds it, and write the labelled and unlabelled applicants as two Parquet tables
+    (``features/part=labelled`` and ``features/part=unlabelled``, written in one pass).
 
     The first write cuts the lineage of the many aggregates and joins, so the type
     statistics and the split each read the stored table instead of recomputing it.
@@ -577,9 +578,10 @@ def build_feature_table_job(spark: SparkSession, root: str, out_dir: str | None
     wide = wide_feature_table(spark, root)
     wide.write.mode("errorifexists").parquet(f"{base}/wide")
     narrowed = narrow(spark.read.parquet(f"{base}/wide"))
-    narrowed.filter(F.col("TARGET").isNotNull()).write.mode("errorifexists").parquet(f"{base}/labelled")
-    narrowed.filter(F.col("TARGET").isNull()).write.mode("errorifexists").parquet(f"{base}/unlabelled")
-    return spark.read.parquet(f"{base}/labelled").unionByName(spark.read.parquet(f"{base}/unlabelled"))
+    # One pass writes both tables: <base>/features/part=labelled and .../part=unlabelled.
+    part = F.when(F.col("TARGET").isNull(), F.lit("unlabelled")).otherwise(F.lit("labelled"))
+    narrowed.withColumn("part", part).write.partitionBy("part").mode("errorifexists").parquet(f"{base}/features")
+    return spark.read.parquet(f"{base}/features").drop("part")
 
 
 def bureau_features_job(spark: SparkSession, root: str) -> DataFrame:
