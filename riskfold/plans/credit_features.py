@@ -23,7 +23,7 @@ from riskfold.functions.expressions import (
     null_sentinel,
     positive_part,
 )
-from riskfold.operators.aggregate import aggregate_by_spec, indicator_means, spec_columns
+from riskfold.operators.aggregate import aggregate_by_spec, indicator_means
 from riskfold.operators.encode import (
     Level,
     apply_codes,
@@ -130,10 +130,6 @@ def _segments(defs: dict[str, tuple[str, str]]) -> dict[str, Column]:
     return {p: F.col(c).eqNullSafe(F.lit(v)) for p, (c, v) in defs.items()}
 
 
-def _cast_all(df: DataFrame, types: dict[str, str]) -> DataFrame:
-    return df.select(*[F.col(c).cast(types[c]).alias(c) if c in types else F.col(c) for c in df.columns])
-
-
 # ---------------------------------------------------------------------------------------
 # Applications
 # ---------------------------------------------------------------------------------------
@@ -438,8 +434,6 @@ def two_level_status_shares_job(spark: SparkSession, root: str) -> DataFrame:
     return per_applicant.select(KEY, F.explode(entries).alias("e")).select(KEY, "e.level", "e.share")
 
 
-__all__ = [name for name in dir() if name.endswith("_job") or name.endswith("_features")]
-
 
 # ---------------------------------------------------------------------------------------
 # Equivalent SQL (DuckDB) for the jobs above, used by the tests.

@@ -24,9 +24,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskfold.operators import sampling as smp
-from riskfold.operators.metrics import f_beta_of_counts, roc_auc
+from riskfold.operators.metrics import f_beta_of_counts
 from riskfold.operators.prepare import PrepareFeatures
-from riskfold.plans.model_matrix import labelled_model_inputs, model_matrix, scaled_training_table_job
+from riskfold.plans.model_matrix import model_matrix, scaled_training_table_job
 from riskfold.plans.profiling import MODEL_FEATURES
 from riskfold.session import work_dir
 from riskfold.sources.tables import KEY, LABEL
@@ -440,6 +440,3 @@ def select_and_compare_models_job(spark: SparkSession, root: str) -> DataFrame:
     select_features_by_importance(spark, root)
     return model_leaderboard(spark, root)
 
-
-def roc_auc_of(df: DataFrame, score: str) -> DataFrame:
-    return roc_auc(df, LABEL, score)

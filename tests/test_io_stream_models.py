@@ -1,10 +1,8 @@
 """CSV round trip, request parsing, batch/stream agreement with restarts, and model laws."""
 
 import os
-import shutil
 import tempfile
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -16,7 +14,6 @@ from tests.conftest import assert_frames_match
 
 
 def test_csv_roundtrip_keeps_values(spark, odd):
-    original_cols = None
     back = mm.feature_csv_roundtrip_job(spark, odd)
     from riskfold.plans.credit_features import APPLICATION_FEATURE_COLUMNS, application_features, known_gender_applicants
 
