@@ -34,6 +34,11 @@ def _is_object(v: Column) -> Column:
     return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
 
 
+def as_map(v: Column) -> Column:
+    """A JSON object as a map from key to value; NULL for anything else."""
+    return F.try_variant_get(v, "$", "map<string,variant>")
+
+
 def _number(v: Column) -> Column:
     """The value as a double when it is a JSON number, else NULL."""
     return F.when(F.coalesce(F.schema_of_variant(v).rlike(_NUMERIC_TYPE), F.lit(False)), F.try_variant_get(v, "$", "double"))
@@ -46,6 +51,7 @@ def parse_requests(df: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> D
     ``{"data": {feature: {id: value}}}``; 'data_string' ``{"data": "<flat JSON>"}``. A feature
     is the JSON number under its exact name; strings, NULLs and other types count as missing.
     """
+    names = F.array(*[F.lit(f) for f in features])
     staged = df.select("request_id", "received_at", F.try_parse_json(F.col("body")).alias("_v"))
     staged = staged.select(
         "*",
@@ -53,29 +59,34 @@ def parse_requests(df: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> D
         F.try_parse_json(F.try_variant_get(F.col("_v"), "$.data", "string")).alias("_inner"),
     )
     v, data, inner = F.col("_v"), F.col("_data"), F.col("_inner")
+    # Objects as maps from key to value, so every feature is looked up by one shared lambda.
+    staged = staged.select("*", as_map(data).alias("_dmap"))
+    dmap = F.col("_dmap")
+    by_id_any = F.exists(names, lambda n: _is_object(F.try_element_at(dmap, n)))
     data_type = F.schema_of_variant(data)
-    by_id_any = F.lit(False)
-    for f in features:
-        by_id_any = by_id_any | _is_object(_get(data, f"$.{f}"))
     shape = (
         F.when(~_is_object(v), F.lit(None))
         .when(data_type.isNull(), F.lit("flat"))
-        .when(data_type.startswith("OBJECT") & by_id_any, F.lit("data_by_id"))
+        .when(data_type.startswith("OBJECT") & F.coalesce(by_id_any, F.lit(False)), F.lit("data_by_id"))
         .when(data_type.startswith("OBJECT"), F.lit("data"))
         .when((data_type == "STRING") & _is_object(inner), F.lit("data_string"))
     ).cast("string")
     staged = staged.select("*", shape.alias("shape"))
     source = F.when(F.col("shape") == "flat", v).when(F.col("shape") == "data", data).when(F.col("shape") == "data_string", inner)
     # By-id shape: the applicant id is the first inner key of the first feature present.
-    maps = {f: F.try_variant_get(data, f"$.{f}", "map<string,variant>") for f in features}
-    first_key = F.coalesce(*[F.element_at(F.map_keys(m), 1) for m in maps.values()])
-    staged = staged.select("*", source.alias("_src"), F.when(F.col("shape") == "data_by_id", first_key).alias("_key"))
-    values = {}
-    for f in features:
-        by_id = F.try_element_at(maps[f], F.col("_key"))
-        values[f] = F.when(F.col("shape") == "data_by_id", _number(by_id)).otherwise(_number(_get(F.col("_src"), f"$.{f}")))
-    applicant = F.when(F.col("shape") == "data_by_id", F.col("_key").try_cast("bigint"))
-    staged = staged.select("request_id", "received_at", "_v", "shape", applicant.alias("applicant_id"), *[values[f].alias(f) for f in features])
+    keys = F.transform(names, lambda n: F.try_element_at(F.map_keys(as_map(F.try_element_at(dmap, n))), F.lit(1)))
+    first_key = F.try_element_at(F.filter(keys, lambda k: k.isNotNull()), F.lit(1))
+    staged = staged.select("*", as_map(source).alias("_smap"), F.when(F.col("shape") == "data_by_id", first_key).alias("_key"))
+    by_id = F.col("shape") == "data_by_id"
+    values = F.transform(
+        names,
+        lambda n: F.when(by_id, _number(F.try_element_at(as_map(F.try_element_at(dmap, n)), F.col("_key")))).otherwise(
+            _number(F.try_element_at(F.col("_smap"), n))
+        ),
+    )
+    applicant = F.when(by_id, F.col("_key").try_cast("bigint"))
+    staged = staged.select("request_id", "received_at", "_v", "shape", applicant.alias("applicant_id"), values.alias("_vals"))
+    staged = staged.select("request_id", "received_at", "_v", "shape", "applicant_id", *[F.col("_vals")[i].alias(f) for i, f in enumerate(features)])
     missing = F.concat_ws(", ", *[F.when(F.col(f).isNull(), F.lit(f)) for f in features])
     valid = F.col("shape").isNotNull()
     for f in features:
