@@ -125,6 +125,30 @@ def narrow_column_types_job(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(rows, "table string, column string, narrow_type string")
 
 
+_X = "TRY_CAST(COLUMNS(*) AS DOUBLE)"
+_F32_ERR = (
+    f"max(CASE WHEN {_X} IS NULL THEN NULL WHEN isnan({_X}) OR isinf({_X}) THEN 0.0 "
+    f"WHEN TRY_CAST({_X} AS FLOAT) IS NULL THEN 'inf'::DOUBLE "
+    f"ELSE abs({_X} - TRY_CAST({_X} AS FLOAT)::DOUBLE) END)"
+)
+
+_NARROW_OF = """
+SELECT '{t}' AS "table", d."column",
+  CASE WHEN d.column_type IN ('DOUBLE', 'FLOAT') THEN (CASE WHEN coalesce(e.v, 0) <= 5e-4 THEN 'float' ELSE 'double' END)
+       WHEN lo.v IS NULL OR (lo.v >= -128 AND hi.v <= 127) THEN 'tinyint'
+       WHEN lo.v >= -32768 AND hi.v <= 32767 THEN 'smallint'
+       WHEN lo.v >= -2147483648 AND hi.v <= 2147483647 THEN 'int' ELSE 'bigint' END AS narrow_type
+FROM (SELECT column_name AS "column", column_type FROM (DESCRIBE {t})
+      WHERE column_type IN ('TINYINT', 'SMALLINT', 'INTEGER', 'BIGINT', 'FLOAT', 'DOUBLE')) d
+LEFT JOIN (UNPIVOT (SELECT min({x}) FROM {t}) ON COLUMNS(*) INTO NAME "column" VALUE v) lo ON lo."column" = d."column"
+LEFT JOIN (UNPIVOT (SELECT max({x}) FROM {t}) ON COLUMNS(*) INTO NAME "column" VALUE v) hi ON hi."column" = d."column"
+LEFT JOIN (UNPIVOT (SELECT {err} FROM {t}) ON COLUMNS(*) INTO NAME "column" VALUE v) e ON e."column" = d."column"
+"""
+
+# Per numeric column of the eight tables, the narrowest type holding its values.
+NARROW_COLUMN_TYPES_SQL = " UNION ALL ".join(_NARROW_OF.format(t=t, x=_X, err=_F32_ERR) for t in FEATURE_TABLES)
+
+
 # ---------------------------------------------------------------------------------------
 # Requests, lookups and CSV exchange
 # ---------------------------------------------------------------------------------------

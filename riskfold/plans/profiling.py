@@ -96,3 +96,15 @@ REPEATED_ROW_COUNTS_SQL = " UNION ALL ".join(
     f"((SELECT count(*) FROM {t}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})))::BIGINT AS repeated"
     for t in PROFILED_TABLES
 )
+
+_MISSING_CELL = (
+    "sum(CASE WHEN COLUMNS(*) IS NULL OR (typeof(COLUMNS(*)) IN ('DOUBLE', 'FLOAT') "
+    "AND isnan(TRY_CAST(COLUMNS(*) AS DOUBLE))) THEN 1 ELSE 0 END)"
+)
+
+# Per table and column: NULLs (and NaN in floating columns) and the table's row count.
+NULL_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS \"table\", \"column\", coalesce(nulls, 0)::BIGINT AS nulls, (SELECT count(*) FROM {t})::BIGINT AS rows "
+    f"FROM (UNPIVOT (SELECT {_MISSING_CELL} FROM {t}) ON COLUMNS(*) INTO NAME \"column\" VALUE nulls)"
+    for t in PROFILED_TABLES
+)

@@ -3,6 +3,7 @@
 import pytest
 
 from riskfold.plans import credit_features as cf
+from riskfold.plans import model_matrix as mm
 from riskfold.plans import profiling as pf
 from tests.conftest import compare_with_sql
 
@@ -22,6 +23,8 @@ CASES = [
     (pf.class_balance_job, pf.CLASS_BALANCE_SQL, None),
     (pf.preview_rows_job, pf.PREVIEW_ROWS_SQL, None),
     (pf.table_shapes_job, pf.TABLE_SHAPES_SQL, None),
+    (pf.null_counts_job, pf.NULL_COUNTS_SQL, None),
+    (mm.narrow_column_types_job, mm.NARROW_COLUMN_TYPES_SQL, None),
     (pf.repeated_row_counts_job, pf.REPEATED_ROW_COUNTS_SQL, None),
 ]
 
