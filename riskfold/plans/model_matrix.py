@@ -21,7 +21,7 @@ from riskfold.operators.prepare import (
     numeric_columns,
 )
 from riskfold.plans.profiling import MODEL_FEATURES
-from riskfold.session import work_dir
+from riskfold.session import run_concurrently, work_dir
 from riskfold.sources.csv import read_csv, write_csv
 from riskfold.sources.tables import FEATURE_TABLES, KEY, LABEL, read_table
 
@@ -118,10 +118,8 @@ def approx_median_impute_job(spark: SparkSession, root: str) -> DataFrame:
 
 def narrow_column_types_job(spark: SparkSession, root: str) -> DataFrame:
     """For every numeric column of the eight feature tables, the narrowest type holding it."""
-    rows = []
-    for name in FEATURE_TABLES:
-        for column, t in narrow_types(read_table(spark, root, name)).items():
-            rows.append((name, column, t))
+    found = run_concurrently([lambda n=n: narrow_types(read_table(spark, root, n)) for n in FEATURE_TABLES])
+    rows = [(name, column, t) for name, types in zip(FEATURE_TABLES, found) for column, t in types.items()]
     return spark.createDataFrame(rows, "table string, column string, narrow_type string")
 
 
@@ -219,3 +217,9 @@ def _matrix_sql() -> str:
 
 # M in SQL: exact medians, then min-max scaling over the filled values.
 MODEL_FEATURE_MATRIX_SQL = _matrix_sql()
+
+# Looking up every id of both application tables returns the rows of M (test ids are unknown).
+APPLICANT_LOOKUP_SQL = (
+    f"SELECT * FROM ({MODEL_FEATURE_MATRIX_SQL}) WHERE SK_ID_CURR IN "
+    "(SELECT SK_ID_CURR FROM application_train UNION SELECT SK_ID_CURR FROM application_test)"
+)

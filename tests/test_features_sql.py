@@ -25,6 +25,7 @@ CASES = [
     (pf.table_shapes_job, pf.TABLE_SHAPES_SQL, None),
     (pf.null_counts_job, pf.NULL_COUNTS_SQL, None),
     (mm.narrow_column_types_job, mm.NARROW_COLUMN_TYPES_SQL, None),
+    (mm.applicant_lookup_job, mm.APPLICANT_LOOKUP_SQL, None),
     (pf.repeated_row_counts_job, pf.REPEATED_ROW_COUNTS_SQL, None),
 ]
 
