@@ -106,3 +106,36 @@ EDITED_NEAREST_NEIGHBOURS_SQL = _PAIRS + """
 SELECT m.SK_ID_CURR, m.TARGET FROM m WHERE m.SK_ID_CURR IN (
   SELECT id FROM ranked WHERE rank <= 3 GROUP BY id HAVING bool_and(label = nb_label))
 """
+
+
+def _hash_sql(seed: int, key: str) -> str:
+    """The keyed hash used for every draw: first eight hex digits of md5('<seed>:<key>')."""
+    return f"('0x' || substr(md5('{seed}:' || CAST({key} AS VARCHAR)), 1, 8))::BIGINT"
+
+
+_RANKED_SPLIT = f"""
+m AS ({MODEL_FEATURE_MATRIX_SQL}),
+ranked AS (SELECT *, row_number() OVER (ORDER BY {_hash_sql(SEED, 'SK_ID_CURR')}, SK_ID_CURR) - 1 AS r, count(*) OVER () AS n FROM m),
+split AS (SELECT *, CASE WHEN r < ceil(0.3 * n - 1e-9) THEN 'valid' ELSE 'train' END AS split FROM ranked)
+"""
+
+# Exactly ceil(0.3 n) rows are 'valid': the first by (keyed hash, id).
+TRAIN_VALID_SPLIT_SQL = f"WITH {_RANKED_SPLIT} SELECT SK_ID_CURR, TARGET, split FROM split"
+
+# Within each label, training rows in (keyed hash, id) order are dealt to folds 0..3 in turn.
+STRATIFIED_FOLDS_SQL = f"""
+WITH {_RANKED_SPLIT}
+SELECT SK_ID_CURR, TARGET, ((row_number() OVER (PARTITION BY TARGET ORDER BY {_hash_sql(SEED + 1, 'SK_ID_CURR')}, SK_ID_CURR) - 1) % 4)::INT AS fold
+FROM split WHERE split = 'train'
+"""
+
+# Every minority row and the first m majority rows by (keyed hash, id).
+RANDOM_UNDERSAMPLE_SQL = f"""
+WITH m AS ({MODEL_FEATURE_MATRIX_SQL}),
+c AS (SELECT TARGET, count(*) AS n FROM m GROUP BY TARGET),
+major AS (SELECT TARGET FROM c ORDER BY n DESC, TARGET LIMIT 1),
+minor AS (SELECT min(n) AS n FROM c),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY TARGET ORDER BY {_hash_sql(SEED, 'SK_ID_CURR')}, SK_ID_CURR) - 1 AS r FROM m)
+SELECT SK_ID_CURR, TARGET FROM ranked
+WHERE TARGET <> (SELECT TARGET FROM major) OR r < (SELECT n FROM minor)
+"""

@@ -20,6 +20,9 @@ def test_matrix_matches_sql(spark, sf001):
     (rs.nearest_neighbours_job, rs.NEAREST_NEIGHBOURS_SQL),
     (rs.tomek_link_removal_job, rs.TOMEK_LINK_REMOVAL_SQL),
     (rs.edited_nearest_neighbours_job, rs.EDITED_NEAREST_NEIGHBOURS_SQL),
+    (rs.train_valid_split_job, rs.TRAIN_VALID_SPLIT_SQL),
+    (rs.stratified_folds_job, rs.STRATIFIED_FOLDS_SQL),
+    (rs.random_undersample_job, rs.RANDOM_UNDERSAMPLE_SQL),
 ])
 def test_neighbour_jobs_match_brute_force(spark, sf001, job, sql):
     compare_with_sql(job(spark, sf001), sf001, sql)
