@@ -139,3 +139,92 @@ ranked AS (SELECT *, row_number() OVER (PARTITION BY TARGET ORDER BY {_hash_sql(
 SELECT SK_ID_CURR, TARGET FROM ranked
 WHERE TARGET <> (SELECT TARGET FROM major) OR r < (SELECT n FROM minor)
 """
+
+
+def _unit_sql(seed: int, key: str) -> str:
+    return f"(('0x' || substr(md5('{seed}:' || {key}), 1, 8))::BIGINT / 4294967296.0)"
+
+
+def _smote_sql(ratio: float) -> str:
+    """CTEs ``m`` (M), ``cls`` (class sizes), ``s_rows`` (M plus the synthetic rows) computed
+    by brute force: minority neighbours over all pairs, seeds and draws from the keyed hash."""
+    feats = MODEL_FEATURES
+    dist = " + ".join(f"(a.{f} - b.{f}) * (a.{f} - b.{f})" for f in feats)
+    interp = ", ".join(f"x.{f} + sd.u * (y.{f} - x.{f}) AS {f}" for f in feats)
+    return f"""
+m AS ({MODEL_FEATURE_MATRIX_SQL}),
+c AS (SELECT TARGET, count(*) AS n FROM m GROUP BY TARGET),
+cls AS (
+  SELECT (SELECT TARGET FROM c ORDER BY n DESC, TARGET LIMIT 1) AS major,
+         (SELECT TARGET FROM c ORDER BY n ASC, TARGET DESC LIMIT 1) AS minor,
+         (SELECT max(n) FROM c) AS big, (SELECT min(n) FROM c) AS small, (SELECT count(*) FROM c) AS labels,
+         (SELECT max(SK_ID_CURR) FROM m) AS max_id
+),
+p AS (
+  SELECT *, CASE WHEN labels < 2 OR small < 2 THEN 0 ELSE greatest(0, floor({ratio} * big - small + 1e-9))::BIGINT END AS s,
+         least(5, small - 1) AS k
+  FROM cls
+),
+mino AS (SELECT m.* FROM m, p WHERE m.TARGET = p.minor AND p.labels >= 2),
+nn AS (
+  SELECT a.SK_ID_CURR AS id, b.SK_ID_CURR AS nb,
+         row_number() OVER (PARTITION BY a.SK_ID_CURR ORDER BY sqrt({dist}), b.SK_ID_CURR) AS rank
+  FROM mino a JOIN mino b ON a.SK_ID_CURR <> b.SK_ID_CURR
+),
+rk AS (SELECT SK_ID_CURR, row_number() OVER (ORDER BY {_hash_sql(SEED + 2, 'SK_ID_CURR')}, SK_ID_CURR) - 1 AS r FROM mino),
+idx AS (SELECT i FROM range(0, (SELECT s FROM p)) t(i)),
+sd AS (
+  SELECT idx.i, rk.SK_ID_CURR AS id,
+         (floor({_unit_sql(SEED, "CAST(idx.i AS VARCHAR) || ':neighbour'")} * (SELECT k FROM p)) + 1)::BIGINT AS q,
+         {_unit_sql(SEED, "CAST(idx.i AS VARCHAR) || ':gap'")} AS u
+  FROM idx JOIN rk ON rk.r = idx.i % (SELECT small FROM p)
+),
+synth AS (
+  SELECT ((SELECT max_id FROM p) + 1 + sd.i)::BIGINT AS row_id, NULL::BIGINT AS SK_ID_CURR, true AS synthetic,
+         (SELECT minor FROM p)::INT AS TARGET, {interp}
+  FROM sd JOIN nn ON nn.id = sd.id AND nn.rank = sd.q JOIN mino x ON x.SK_ID_CURR = sd.id JOIN mino y ON y.SK_ID_CURR = nn.nb
+),
+s_rows AS (
+  SELECT SK_ID_CURR AS row_id, SK_ID_CURR, false AS synthetic, TARGET, {', '.join(feats)} FROM m
+  UNION ALL SELECT * FROM synth
+)
+"""
+
+
+_S_COLUMNS = "row_id, SK_ID_CURR, synthetic, TARGET, " + ", ".join(MODEL_FEATURES)
+
+# M plus floor(0.5 J - m) synthetic minority rows, drawn as the job draws them.
+SMOTE_OVERSAMPLE_SQL = f"WITH {_smote_sql(0.5)} SELECT {_S_COLUMNS} FROM s_rows"
+
+# The oversampled rows with the majority cut, in keyed-hash order, to the minority's new size.
+SMOTE_THEN_UNDERSAMPLE_SQL = f"""
+WITH {_smote_sql(0.5)},
+ranked AS (SELECT *, row_number() OVER (PARTITION BY TARGET ORDER BY {_hash_sql(SEED + 3, 'row_id')}, row_id) - 1 AS r FROM s_rows)
+SELECT {_S_COLUMNS} FROM ranked, p
+WHERE TARGET <> p.major OR r < least(p.big, p.small + p.s)
+"""
+
+_S_DIST = " + ".join(f"(a.{f} - b.{f}) * (a.{f} - b.{f})" for f in MODEL_FEATURES)
+
+_S_PAIRS = f"""
+, sp AS (
+  SELECT a.row_id AS id, b.row_id AS nb, a.TARGET AS label, b.TARGET AS nb_label,
+         row_number() OVER (PARTITION BY a.row_id ORDER BY sqrt({_S_DIST}), b.row_id) AS rank
+  FROM s_rows a JOIN s_rows b ON a.row_id <> b.row_id
+)
+"""
+
+# One-to-one SMOTE, then both rows of each mutual-nearest pair with different labels flagged.
+SMOTE_TOMEK_SQL = f"""
+WITH {_smote_sql(1.0)} {_S_PAIRS},
+n1 AS (SELECT * FROM sp WHERE rank = 1),
+gone AS (SELECT a.id FROM n1 a JOIN n1 b ON a.nb = b.id AND b.nb = a.id WHERE a.label <> a.nb_label)
+SELECT {_S_COLUMNS}, row_id NOT IN (SELECT id FROM gone) AS kept FROM s_rows
+"""
+
+# One-to-one SMOTE, then rows kept only when their three nearest rows share their label.
+SMOTE_ENN_SQL = f"""
+WITH {_smote_sql(1.0)} {_S_PAIRS},
+agree AS (SELECT id, bool_and(label = nb_label) AS ok FROM sp WHERE rank <= 3 GROUP BY id)
+SELECT {_S_COLUMNS}, coalesce((SELECT ok FROM agree WHERE agree.id = s_rows.row_id), true) AS kept FROM s_rows
+"""

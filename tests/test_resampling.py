@@ -23,6 +23,10 @@ def test_matrix_matches_sql(spark, sf001):
     (rs.train_valid_split_job, rs.TRAIN_VALID_SPLIT_SQL),
     (rs.stratified_folds_job, rs.STRATIFIED_FOLDS_SQL),
     (rs.random_undersample_job, rs.RANDOM_UNDERSAMPLE_SQL),
+    (rs.smote_oversample_job, rs.SMOTE_OVERSAMPLE_SQL),
+    (rs.smote_then_undersample_job, rs.SMOTE_THEN_UNDERSAMPLE_SQL),
+    (rs.smote_tomek_job, rs.SMOTE_TOMEK_SQL),
+    (rs.smote_enn_job, rs.SMOTE_ENN_SQL),
 ])
 def test_neighbour_jobs_match_brute_force(spark, sf001, job, sql):
     compare_with_sql(job(spark, sf001), sf001, sql)
