@@ -213,3 +213,31 @@ def parse_responses(df: DataFrame) -> DataFrame:
 
 def parse_score_responses_job(spark: SparkSession, root: str) -> DataFrame:
     return parse_responses(spark.read.parquet(f"{root.rstrip('/')}/score_responses.parquet"))
+
+
+_J = "CASE WHEN json_valid(body) THEN body END"
+
+# Responses in SQL: JSON type checks, the bracketed pair split by a regular expression.
+PARSE_SCORE_RESPONSES_SQL = f"""
+WITH r AS (
+  SELECT response_id, request_id, status::INT AS status,
+         json_type({_J}) AS top,
+         json_type({_J}, '$.prediction') AS pt,
+         json_extract_string({_J}, '$.prediction') AS pv,
+         json_type({_J}, '$.probability') AS qt,
+         json_extract_string({_J}, '$.probability') AS qv
+  FROM score_responses
+),
+v AS (
+  SELECT *,
+    CASE WHEN pt = 'VARCHAR' AND pv IN ('0', '1') THEN pv::INT
+         WHEN pt IN ('UBIGINT', 'BIGINT', 'DOUBLE') AND TRY_CAST(pv AS DOUBLE) IN (0, 1) THEN TRY_CAST(pv AS DOUBLE)::INT END AS pred,
+    CASE WHEN qt = 'VARCHAR' AND regexp_matches(qv, '{PROBABILITY_PATTERN}') THEN TRY_CAST(regexp_extract(qv, '{PROBABILITY_PATTERN}', 1) AS DOUBLE) END AS p0,
+    CASE WHEN qt = 'VARCHAR' AND regexp_matches(qv, '{PROBABILITY_PATTERN}') THEN TRY_CAST(regexp_extract(qv, '{PROBABILITY_PATTERN}', 2) AS DOUBLE) END AS p1
+  FROM r
+),
+o AS (SELECT *, coalesce(status = 200 AND top = 'OBJECT' AND pred IS NOT NULL AND p0 IS NOT NULL AND p1 IS NOT NULL, false) AS ok FROM v)
+SELECT response_id, request_id, status, ok,
+       CASE WHEN ok THEN pred END AS prediction, CASE WHEN ok THEN p0 END AS probability_0, CASE WHEN ok THEN p1 END AS probability_1
+FROM o
+"""

@@ -5,6 +5,7 @@ import pytest
 from riskfold.plans import credit_features as cf
 from riskfold.plans import model_matrix as mm
 from riskfold.plans import profiling as pf
+from riskfold.streaming import requests as rq
 from tests.conftest import compare_with_sql
 
 CASES = [
@@ -26,6 +27,7 @@ CASES = [
     (pf.null_counts_job, pf.NULL_COUNTS_SQL, None),
     (mm.narrow_column_types_job, mm.NARROW_COLUMN_TYPES_SQL, None),
     (mm.applicant_lookup_job, mm.APPLICANT_LOOKUP_SQL, None),
+    (rq.parse_score_responses_job, rq.PARSE_SCORE_RESPONSES_SQL, None),
     (pf.repeated_row_counts_job, pf.REPEATED_ROW_COUNTS_SQL, None),
 ]
 
