@@ -241,3 +241,50 @@ SELECT response_id, request_id, status, ok,
        CASE WHEN ok THEN pred END AS prediction, CASE WHEN ok THEN p0 END AS probability_0, CASE WHEN ok THEN p1 END AS probability_1
 FROM o
 """
+
+
+def _requests_sql(features: Sequence[str] = MODEL_FEATURES) -> str:
+    numeric = "('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT')"
+    any_object = " OR ".join(f"json_type(j, '$.data.{f}') = 'OBJECT'" for f in features)
+    first_key = "coalesce(" + ", ".join(f"json_keys(json_extract(j, '$.data.{f}'))[1]" for f in features) + ")"
+    vals = []
+    for f in features:
+        inner = f"json_extract(j, '$.data.{f}')"
+        at_key = f"json_extract({inner}, '$.\"' || k || '\"')"
+        by_id = f"CASE WHEN json_type({at_key}) IN {numeric} THEN json_extract_string({at_key}, '$')::DOUBLE END"
+        plain = f"CASE WHEN json_type(src, '$.{f}') IN {numeric} THEN json_extract_string(src, '$.{f}')::DOUBLE END"
+        vals.append(f"CASE WHEN shape = 'data_by_id' THEN {by_id} ELSE {plain} END AS {f}")
+    missing = "concat_ws(', ', " + ", ".join(f"CASE WHEN {f} IS NULL THEN '{f}' END" for f in features) + ")"
+    all_present = " AND ".join(f"{f} IS NOT NULL" for f in features)
+    return f"""
+WITH r AS (SELECT request_id, received_at, CASE WHEN json_valid(body) THEN body END AS j FROM score_requests),
+t AS (SELECT *, json_type(j) AS top, json_type(j, '$.data') AS dt FROM r),
+s AS (
+  SELECT *,
+    CASE WHEN top IS DISTINCT FROM 'OBJECT' THEN NULL
+         WHEN dt IS NULL THEN 'flat'
+         WHEN dt = 'OBJECT' AND ({any_object}) THEN 'data_by_id'
+         WHEN dt = 'OBJECT' THEN 'data'
+         WHEN dt = 'VARCHAR' AND json_valid(json_extract_string(j, '$.data'))
+              AND json_type(json_extract_string(j, '$.data')) = 'OBJECT' THEN 'data_string'
+    END AS shape
+  FROM t
+),
+u AS (
+  SELECT *,
+    CASE shape WHEN 'flat' THEN j WHEN 'data' THEN json_extract(j, '$.data') WHEN 'data_string' THEN json_extract_string(j, '$.data') END AS src,
+    CASE WHEN shape = 'data_by_id' THEN {first_key} END AS k
+  FROM s
+),
+f AS (SELECT request_id, received_at, j, shape, TRY_CAST(k AS BIGINT) AS applicant_id, {', '.join(vals)} FROM u)
+SELECT request_id, received_at, shape, applicant_id, {', '.join(features)},
+  coalesce(shape IS NOT NULL AND {all_present}, false) AS valid,
+  CASE WHEN j IS NULL THEN 'body is not valid JSON'
+       WHEN shape IS NULL THEN 'body matches no request shape'
+       WHEN NOT ({all_present}) THEN 'missing or non-numeric features: ' || {missing} END AS error
+FROM f
+"""
+
+
+# Requests in SQL: the four shapes, the by-id key and the JSON number checks.
+PARSE_SCORE_REQUESTS_SQL = _requests_sql()

@@ -28,6 +28,7 @@ CASES = [
     (mm.narrow_column_types_job, mm.NARROW_COLUMN_TYPES_SQL, None),
     (mm.applicant_lookup_job, mm.APPLICANT_LOOKUP_SQL, None),
     (rq.parse_score_responses_job, rq.PARSE_SCORE_RESPONSES_SQL, None),
+    (rq.parse_score_requests_job, rq.PARSE_SCORE_REQUESTS_SQL, None),
     (pf.repeated_row_counts_job, pf.REPEATED_ROW_COUNTS_SQL, None),
 ]
 
