@@ -151,11 +151,16 @@ def start_request_stream(
     checkpoint_dir: str,
     file_pattern: str = "*.parquet",
     available_now: bool = True,
+    max_files_per_trigger: int | None = None,
 ):
     """Answer request files as they land in ``source_dir`` and append the answers to
     ``out_dir`` as Parquet. Progress is kept in ``checkpoint_dir``: a restart resumes after
-    the last committed batch, so every request is answered exactly once in the output."""
-    stream = spark.readStream.schema(REQUEST_SCHEMA).option("pathGlobFilter", file_pattern).parquet(source_dir)
+    the last committed batch, so every request is answered exactly once in the output.
+    ``max_files_per_trigger`` bounds the size of each micro-batch."""
+    reader = spark.readStream.schema(REQUEST_SCHEMA).option("pathGlobFilter", file_pattern)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    stream = reader.parquet(source_dir)
     answers = answer_requests(request_model(model), parse_requests(stream))
     writer = (
         answers.writeStream.format("parquet")

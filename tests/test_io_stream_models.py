@@ -121,3 +121,21 @@ def test_inferred_csv_read(spark):
     assert rows[1].amount == float("inf") and rows[2].amount is None and rows[3].label is None
     assert rows[3].note == "“quoted”" and rows[2].note == "café" and rows[1].note is None
     assert [r.id for r in read_csv_head(spark, d, 2, ["id"], encoding="cp1252").collect()] == [1, 2]
+
+
+def test_scoring_laws(spark, sf001):
+    preds = {r.SK_ID_CURR: r.predicted for r in sc.batch_predict_job(spark, sf001).collect()}
+    probs = {r.SK_ID_CURR: r.probability_1 for r in sc.class_probabilities_job(spark, sf001).collect()}
+    assert preds.keys() == probs.keys() and preds
+    assert all(preds[k] == int(probs[k] > 0.5) for k in preds)
+    chosen = sorted(preds)[:7] + [-1, sorted(preds)[0]]
+    sel = {r.SK_ID_CURR: r for r in sc.score_selected_applicants(spark, sf001, ids=chosen).collect()}
+    assert set(sel) == set(sorted(preds)[:7])
+    assert all(sel[k].predicted == preds[k] and sel[k].probability_1 == probs[k] for k in sel)
+    ranged = sc.score_selected_applicants(spark, sf001, lo=min(preds), hi=min(preds)).collect()
+    assert [r.SK_ID_CURR for r in ranged] == [min(preds)]
+    explained = sc.score_and_explain_errors_job(spark, sf001).collect()
+    names = {-1: "False Positive", 0: "True Negative", 1: "True Positive", 2: "False Negative"}
+    assert all(r.result_code == 2 * r.TARGET - r.predicted and r.result == names[r.result_code] for r in explained)
+    again = {r.SK_ID_CURR: r.predicted for r in sc.score_and_explain_errors_job(spark, sf001).collect()}
+    assert again == {r.SK_ID_CURR: r.predicted for r in explained}
