@@ -107,3 +107,22 @@ def test_block_matches_pandas(spark, request, which, job, expected):
     with np.errstate(divide="ignore", invalid="ignore"):
         want = expected(root)
     _compare(got, want)
+
+
+def test_build_feature_table(spark, odd):
+    from pyspark.sql import functions as F
+
+    from riskfold.operators.prepare import narrow_types
+
+    built = cf.build_feature_table_job(spark, odd)
+    wide = cf.wide_feature_table(spark, odd)
+    assert sorted(built.columns) == sorted(wide.columns)
+    assert built.count() == wide.count() == wide.select("SK_ID_CURR").distinct().count()
+    types = narrow_types(wide)
+    got = {f.name: f.dataType.simpleString() for f in built.schema.fields}
+    assert all(got[c] == t for c, t in types.items())
+    # Narrowing keeps values within the float32 tolerance.
+    joined = built.alias("b").join(wide.alias("w"), "SK_ID_CURR")
+    floats = [c for c, t in types.items() if t == "float"][:40]
+    worst = joined.select(*[F.max(F.abs(F.col(f"b.`{c}`").cast("double") - F.col(f"w.`{c}`").cast("double"))).alias(c) for c in floats]).collect()[0]
+    assert all(v is None or v != v or v <= 5e-4 for v in worst)
