@@ -65,9 +65,9 @@ def exact_medians(df: DataFrame, columns: Sequence[str], accuracy: int = 10000)
 
     1. One aggregate gives each column's count and an approximate bracket around the middle
        (``percentile_approx`` guarantees a rank error of at most ``n / accuracy``).
-    2. One aggregate counts the values below and inside each bracket and checks that the
-       middle ranks fall inside it; a column that fails is bracketed by its full range.
-    3. Only the values inside the brackets are ranked, partitioned by column.
+    2. Only the values inside the brackets are ranked (repeated values counted once),
+       partitioned by column; a column whose middle ranks fall outside its bracket is ranked
+       again over its full range.
     """
     if not columns:
         return {}
@@ -86,39 +86,39 @@ def exact_medians(df: DataFrame, columns: Sequence[str], accuracy: int = 10000)
         rows = [(f, float(lo), float(hi), int((n - 1) // 2), int(n // 2)) for f, (n, lo, hi) in b.items()]
         return df.sparkSession.createDataFrame(rows, "feature string, lo double, hi double, r1 long, r2 long")
 
-    inside = long.join(F.broadcast(bracket_frame(brackets)), "feature")
-    check = inside.groupBy("feature").agg(
-        F.count_if(F.col("value") < F.col("lo")).alias("below"),
-        F.count_if((F.col("value") >= F.col("lo")) & (F.col("value") <= F.col("hi"))).alias("inside"),
-    ).collect()
-    for r in check:
-        n, lo, hi = brackets[r["feature"]]
-        if not (r["below"] <= (n - 1) // 2 and n // 2 < r["below"] + r["inside"]):
-            brackets[r["feature"]] = [n, -math.inf, math.inf]
-
-    b = bracket_frame(brackets)
-    j = long.join(F.broadcast(b), "feature")
-    below = j.groupBy("feature").agg(F.count_if(F.col("value") < F.col("lo")).alias("below"))
-    # Repeated values are counted, not ranked one by one: a value held by many rows is one
-    # row here, so the window sees at most the distinct values inside the bracket.
-    counted = (
-        j.filter((F.col("value") >= F.col("lo")) & (F.col("value") <= F.col("hi")))
-        .groupBy("feature", "value", "r1", "r2")
-        .agg(F.count(F.lit(1)).alias("c"))
-        .join(F.broadcast(below), "feature")
-    )
-    upto = F.sum("c").over(Window.partitionBy("feature").orderBy("value").rowsBetween(Window.unboundedPreceding, 0))
-    ranged = counted.select("feature", "value", "r1", "r2", (upto + F.col("below")).alias("end"), "c")
-    first = F.col("end") - F.col("c")
-    holds_r1 = (first <= F.col("r1")) & (F.col("r1") < F.col("end"))
-    holds_r2 = (first <= F.col("r2")) & (F.col("r2") < F.col("end"))
-    picked = (
-        ranged.filter(holds_r1 | holds_r2)
-        .groupBy("feature")
-        .agg(F.min("value").alias("a"), F.max("value").alias("z"))
-    )
-    for r in picked.collect():
-        result[r["feature"]] = (r["a"] + r["z"]) / 2.0 if r["a"] != r["z"] else r["a"]
+    def pick(b: dict) -> dict:
+        """Median of each bracketed column, or None where a middle rank lies outside its bracket."""
+        j = long.join(F.broadcast(bracket_frame(b)), "feature")
+        below = j.groupBy("feature").agg(F.count_if(F.col("value") < F.col("lo")).alias("below"))
+        # Repeated values are counted, not ranked one by one: a value held by many rows is one
+        # row here, so the window sees at most the distinct values inside the bracket.
+        counted = (
+            j.filter((F.col("value") >= F.col("lo")) & (F.col("value") <= F.col("hi")))
+            .groupBy("feature", "value", "r1", "r2")
+            .agg(F.count(F.lit(1)).alias("c"))
+            .join(F.broadcast(below), "feature")
+        )
+        upto = F.sum("c").over(Window.partitionBy("feature").orderBy("value").rowsBetween(Window.unboundedPreceding, 0))
+        ranged = counted.select("feature", "value", "r1", "r2", (upto + F.col("below")).alias("end"), "c")
+        first = F.col("end") - F.col("c")
+        holds_r1 = (first <= F.col("r1")) & (F.col("r1") < F.col("end"))
+        holds_r2 = (first <= F.col("r2")) & (F.col("r2") < F.col("end"))
+        picked = ranged.groupBy("feature").agg(
+            F.max(F.when(holds_r1, F.col("value"))).alias("a"), F.max(F.when(holds_r2, F.col("value"))).alias("z")
+        )
+        found = {f: None for f in b}
+        for r in picked.collect():
+            if r["a"] is not None and r["z"] is not None:
+                found[r["feature"]] = (r["a"] + r["z"]) / 2.0 if r["a"] != r["z"] else r["a"]
+        return found
+
+    found = pick(brackets)
+    # The sketch's rank guarantee keeps the middle inside the bracket; a column where it does
+    # not is ranked again over its full range.
+    missed = {f: [n, -math.inf, math.inf] for f, (n, _, _) in brackets.items() if found[f] is None}
+    if missed:
+        found.update(pick(missed))
+    result.update(found)
     return result
 
 
