@@ -50,17 +50,23 @@ class Classes:
     minority: int | None
     n_major: int
     n_minor: int
+    max_id: int | None = None
 
 
 def class_sizes(df: DataFrame, label: str) -> Classes:
     """Majority and minority label with their counts (the tie goes to the smaller label as
-    majority). One aggregate; one row per label."""
-    counts = sorted(((r[label], r["n"]) for r in df.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect() if r[label] is not None), key=lambda t: (-t[1], t[0]))
+    majority), and the largest row id when the frame has one. One aggregate; one row per label."""
+    aggs = [F.count(F.lit(1)).alias("n")]
+    if ROW_ID in df.columns:
+        aggs.append(F.max(ROW_ID).alias("top"))
+    rows = df.groupBy(label).agg(*aggs).collect()
+    top = max((r["top"] for r in rows if ROW_ID in df.columns and r["top"] is not None), default=None)
+    counts = sorted(((r[label], r["n"]) for r in rows if r[label] is not None), key=lambda t: (-t[1], t[0]))
     if not counts:
-        return Classes(None, None, 0, 0)
+        return Classes(None, None, 0, 0, top)
     if len(counts) == 1:
-        return Classes(counts[0][0], None, counts[0][1], 0)
-    return Classes(counts[0][0], counts[-1][0], counts[0][1], counts[-1][1])
+        return Classes(counts[0][0], None, counts[0][1], 0, top)
+    return Classes(counts[0][0], counts[-1][0], counts[0][1], counts[-1][1], top)
 
 
 def with_row_ids(df: DataFrame, key: str) -> DataFrame:
@@ -121,7 +127,7 @@ def smote(
         return df
     m = c.n_minor
     k_eff = min(k, m - 1)
-    max_id = df.agg(F.max(ROW_ID)).collect()[0][0]
+    max_id = c.max_id if c.max_id is not None else df.agg(F.max(ROW_ID)).collect()[0][0]
     # Read three times below (search, seeds, partners): cut its lineage once.
     minority = df.filter(F.col(label) == F.lit(c.minority)).select(ROW_ID, *features).checkpoint(eager=True)
     nn = neighbours(minority, ROW_ID, features, k_eff, search).checkpoint(eager=True)

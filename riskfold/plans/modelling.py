@@ -144,13 +144,14 @@ def with_class_weights(df: DataFrame, label: str = LABEL) -> DataFrame:
     return df.withColumn(WEIGHT_COL, w if w is not None else F.lit(1.0))
 
 
-def fit(c: Candidate, train: DataFrame, features: Sequence[str] = MODEL_FEATURES):
-    """Fit a candidate on prepared rows; returns (assembler, classifier model)."""
+def fit(c: Candidate, train: DataFrame, features: Sequence[str] = MODEL_FEATURES, n_rows: int | None = None):
+    """Fit a candidate on prepared rows; returns (assembler, classifier model). ``n_rows``, when
+    known, saves counting the rows for the logistic penalty."""
     assembler = VectorAssembler(inputCols=list(features), outputCol=FEATURES_COL)
     rows = assembler.transform(train.withColumn(LABEL, F.col(LABEL).cast("double")))
     if c.weighted:
         rows = with_class_weights(rows)
-    n = rows.count() if c.kind == "logistic" else 0
+    n = (n_rows if n_rows is not None else rows.count()) if c.kind == "logistic" else 0
     return assembler, estimator(c, n).fit(rows)
 
 
@@ -188,6 +189,7 @@ class Workspace:
     resamples: dict = field(default_factory=dict)
     lock: threading.Lock = field(default_factory=threading.Lock)
     key_locks: dict = field(default_factory=dict)
+    sizes: dict = field(default_factory=dict)
 
     def resampled(self, sampler: str, fold: int | None) -> DataFrame:
         """Training rows (all train rows, or all but one fold) after the sampler; computed once.
@@ -199,7 +201,9 @@ class Workspace:
             if key not in self.resamples:
                 base = self.train if fold is None else self.folds.filter(F.col("fold") != fold).drop("fold")
                 rows = smp.resample(smp.with_row_ids(base.select(KEY, LABEL, *MODEL_FEATURES), KEY), sampler, LABEL, MODEL_FEATURES, seed=SEED)
-                self.resamples[key] = sized(rows.select(LABEL, *MODEL_FEATURES).checkpoint(eager=True))
+                kept = rows.select(LABEL, *MODEL_FEATURES).checkpoint(eager=True)
+                self.sizes[key] = kept.count()
+                self.resamples[key] = sized(kept, self.sizes[key])
             return self.resamples[key]
 
 
@@ -208,9 +212,9 @@ class Workspace:
 ROWS_PER_PARTITION = 100_000
 
 
-def sized(df: DataFrame) -> DataFrame:
+def sized(df: DataFrame, n: int | None = None) -> DataFrame:
     """``df`` with one partition per ``ROWS_PER_PARTITION`` rows (never more than it has)."""
-    n = df.count()
+    n = df.count() if n is None else n
     parts = max(1, -(-n // ROWS_PER_PARTITION))
     return df.coalesce(parts) if parts < df.rdd.getNumPartitions() else df
 
@@ -268,7 +272,7 @@ def execute_run(ws: Workspace, run: Run, threads: int = 8) -> RunResult:
 
         def one(task):
             c, f = task
-            assembler, model = fit(c, ws.resampled(run.sampler, f))
+            assembler, model = fit(c, ws.resampled(run.sampler, f), n_rows=ws.sizes[(run.sampler, f)])
             held_out = ws.folds.filter(F.col("fold") == f)
             return c.name, f, f2_of(predict(assembler, model, held_out))
 
@@ -282,7 +286,8 @@ def execute_run(ws: Workspace, run: Run, threads: int = 8) -> RunResult:
     else:
         chosen = run.candidates[0]
         fold_scores = {}
-    assembler, model = fit(chosen, ws.resampled(run.sampler, None))
+    rows = ws.resampled(run.sampler, None)
+    assembler, model = fit(chosen, rows, n_rows=ws.sizes[(run.sampler, None)])
     train_score = f2_of(predict(assembler, model, ws.train))
     test_score = f2_of(predict(assembler, model, ws.valid))
     pipeline = PipelineModel(stages=[ws.prep, assembler, model])
