@@ -187,18 +187,24 @@ def approximate_knn(
     base = df.select(id_col, *features, *[p.alias(f"_proj{t}") for t, p in enumerate(projections)])
     # One pass of mergeable quantile sketches gives the cut points of every projection and shift.
     cut_row = base.agg(*[F.percentile_approx(f"_proj{t}", all_probs, 10000).alias(f"c{t}") for t in range(tables)]).collect()[0] if all_probs else None
-    parts = []
+    # Every (projection, shift) gets its own slab column from one multi-column Bucketizer
+    # (binary search of the cut points in the JVM); one explode then gives each row its copy
+    # in every slab it falls in. The input is read once, not once per projection and shift.
+    in_cols, out_cols, splits, keys = [], [], [], []
     for t in range(tables):
         found = dict(zip(all_probs, cut_row[f"c{t}"])) if cut_row is not None else {}
-        for sh in shifts:
+        for si, sh in enumerate(shifts):
             cuts = sorted({float(found[p]) for p in probs[sh]})
-            # Binary search of the cut points in the JVM; one slab number per row.
+            out = f"_slab{t}_{si}"
             if cuts:
-                slabbed = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=f"_proj{t}", outputCol="_slab").transform(base)
+                base = base.withColumn(f"_proj{t}_{si}", F.col(f"_proj{t}"))
+                in_cols.append(f"_proj{t}_{si}")
+                out_cols.append(out)
+                splits.append([-math.inf, *cuts, math.inf])
             else:
-                slabbed = base.withColumn("_slab", F.lit(0.0))
-            parts.append(slabbed.select(id_col, *features, F.concat_ws(":", F.lit(t), F.lit(sh), F.col("_slab").cast("int").cast("string")).alias("_part")))
-    stacked = parts[0]
-    for p in parts[1:]:
-        stacked = stacked.unionByName(p)
+                base = base.withColumn(out, F.lit(0.0))
+            keys.append(((t * len(shifts) + si) * (slabs + 1), out))
+    slabbed = Bucketizer(splitsArray=splits, inputCols=in_cols, outputCols=out_cols).transform(base) if in_cols else base
+    part_ids = F.array(*[F.lit(key) + F.col(c).cast("long") for key, c in keys])
+    stacked = slabbed.select(id_col, *features, F.explode(part_ids).alias("_part"))
     return knn(stacked, id_col, features, k, partition_col="_part", block_rows=block_rows, seed=seed, repeated_rows=True)
