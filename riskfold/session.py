@@ -9,21 +9,27 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+# Work folders of local sessions started without spark.checkpoint.dir, by application id.
+_local_roots: dict[str, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     On a cluster this setting must point at storage every executor can reach. Only a
     local-mode session without the setting gets a fresh folder of its own.
     """
-    conf = spark.sparkContext.getConf()
-    root = conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-        root = tempfile.mkdtemp(prefix="riskfold-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        # The setting cannot change in a running session; keep one fresh folder per application.
+        if sc.applicationId not in _local_roots:
+            _local_roots[sc.applicationId] = tempfile.mkdtemp(prefix="riskfold-")
+        root = _local_roots[sc.applicationId]
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
