@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskfold.operators import sampling as smp
-from riskfold.operators.neighbours import knn
+from riskfold.operators.neighbours import approximate_knn, knn
 from riskfold.plans import model_matrix as mm
 from riskfold.plans import resampling as rs
 from tests.conftest import compare_with_sql
@@ -89,6 +89,33 @@ def test_approx_recall(spark, sf001):
     assert recall >= 0.9, recall
 
 
+def _grid_rows(spark):
+    # 40 points on a small grid; ids 100-103 repeat earlier points exactly, giving ties at 0.
+    rows = [(i, float(i % 7), float((i * 3) % 5)) for i in range(36)]
+    rows += [(100 + j, float(j % 7), float((j * 3) % 5)) for j in range(4)]
+    return spark.createDataFrame(rows, "id long, x double, y double")
+
+
+def test_approximate_single_slab_equals_exact(spark):
+    df = _grid_rows(spark)
+    exact = sorted(tuple(r) for r in knn(df, "id", ["x", "y"], 3).collect())
+    approx = sorted(tuple(r) for r in approximate_knn(df, "id", ["x", "y"], 3).collect())
+    assert approx == exact
+
+
+def test_approximate_small_slabs_never_beat_exact(spark):
+    df = _grid_rows(spark)
+    points = {r.id: (r.x, r.y) for r in df.collect()}
+    exact = {(r.id, r.rank): r.distance for r in knn(df, "id", ["x", "y"], 3).collect()}
+    approx = approximate_knn(df, "id", ["x", "y"], 3, block_rows=8).collect()
+    assert approx
+    for r in approx:
+        (ax, ay), (bx, by) = points[r.id], points[r.neighbour_id]
+        assert r.neighbour_id != r.id
+        assert r.distance == pytest.approx(math.hypot(ax - bx, ay - by), abs=1e-12)
+        assert r.distance >= exact[(r.id, r.rank)] - 1e-12
+
+
 def test_approximate_search_in_resamplers(spark, sf001):
     m = smp.with_row_ids(mm.model_feature_matrix_job(spark, sf001), "SK_ID_CURR")
     exact = {r.row_id: r.kept for r in smp.tomek_flags(m, "TARGET", rs.MODEL_FEATURES).collect()}
