@@ -21,14 +21,14 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskfold.llm.tables import table
+from riskfold.llm.tables import PerWorker, table
 
 # The characters with the Unicode property White_Space.
 BLANK = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 SPLIT = rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{BLANK}\p{{L}}\p{{N}}]+|[{BLANK}]+(?![^{BLANK}])|[{BLANK}]+"
 # The same cuts at white space only. Every match of SPLIT lies inside one of these stretches.
 STRETCH = rf" ?[^{BLANK}]+|[{BLANK}]+(?![^{BLANK}])|[{BLANK}]+"
-CACHED_STRETCHES = 400_000
+CACHED_STRETCHES = 600_000
 SLICE_CHARS = 2_000_000
 
 
@@ -44,20 +44,13 @@ class MergeReplay:
         self.ranks = ranks
         self.token = {rank: token for token, rank in ranks.items()}
         self.single = [ranks[bytes([b])] for b in range(256)]
-        self.pairs: dict[tuple[int, int], int | None] = {}
+        #: Every pair of tokens that forms a token -> its rank.
+        self.pairs = {(ranks[t[:i]], ranks[t[i:]]): rank for t, rank in ranks.items() for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks}
         self.cut = regex.compile(SPLIT)
         self.stretch = re.compile(STRETCH)
         self.words: dict[str, tuple[int, ...]] = {}
         self.known: dict[str, tuple[int, ...]] = {}
 
-    def merged(self, a: int, b: int) -> int | None:
-        """Rank of the token that the pair forms, if there is one."""
-        try:
-            return self.pairs[a, b]
-        except KeyError:
-            found = self.pairs[a, b] = self.ranks.get(self.token[a] + self.token[b])
-            return found
-
     def replay(self, words: list[bytes]) -> list[tuple[int, ...]]:
         ids: list[int] = []
         begin = []
@@ -65,13 +58,18 @@ class MergeReplay:
             begin.append(len(ids))
             ids.extend(map(self.single.__getitem__, word))
             ids.append(-1)
+        ids.append(-1)
         after = list(range(1, len(ids) + 1))
         before = list(range(-1, len(ids) - 1))
         places: dict[int, list[int]] = {}
-        merged = self.merged
-        for i in range(len(ids) - 1):
-            if ids[i] >= 0 and ids[i + 1] >= 0 and (rank := merged(ids[i], ids[i + 1])) is not None:
-                places.setdefault(rank, []).append(i)
+        # Word ends (-1) and merged-away places (-2) are in no pair.
+        merged = self.pairs.get
+        for i, rank in enumerate(map(merged, zip(ids, ids[1:]))):
+            if rank is not None:
+                if rank in places:
+                    places[rank].append(i)
+                else:
+                    places[rank] = [i]
         ranks = list(places)
         heapq.heapify(ranks)
         while ranks:
@@ -79,14 +77,15 @@ class MergeReplay:
             todo = sorted(places.pop(rank, ()))
             for n, i in enumerate(todo):
                 j = after[i]
-                if ids[i] < 0 or ids[j] < 0 or merged(ids[i], ids[j]) != rank:
+                if merged((ids[i], ids[j])) != rank:
                     continue
                 ids[i], ids[j] = rank, -2
                 after[i] = k = after[j]
                 before[k] = i
                 sooner = False
-                for left, right in ((before[i], i), (i, k)):
-                    if left >= 0 and ids[left] >= 0 and ids[right] >= 0 and (new := merged(ids[left], ids[right])) is not None:
+                h = before[i]
+                for left, new in ((h, merged((ids[h], rank))), (i, merged((rank, ids[k])))):
+                    if new is not None:
                         if new not in places:
                             places[new] = []
                             heapq.heappush(ranks, new)
@@ -139,10 +138,9 @@ class MergeReplay:
         return b"".join(map(self.token.__getitem__, ids))
 
 
-def _vocabulary(spark: SparkSession, path: str):
-    """The rank file's lines (a file of fixed size), read on the driver and sent to every executor."""
+def _replay(spark: SparkSession, path: str) -> PerWorker:
     with open(path) as lines:
-        return spark.sparkContext.broadcast(lines.read().splitlines())
+        return PerWorker(spark, lines.read(), lambda text: MergeReplay(read_ranks(text.splitlines())))
 
 
 def encode_texts(documents: DataFrame, ranks_path: str) -> DataFrame:
@@ -150,10 +148,10 @@ def encode_texts(documents: DataFrame, ranks_path: str) -> DataFrame:
 
     A null or empty text has no ids. Rows are independent: null or repeated ids pass through.
     """
-    lines = _vocabulary(documents.sparkSession, ranks_path)
+    shared = _replay(documents.sparkSession, ranks_path)
 
     def run(batches):
-        replay = MergeReplay(read_ranks(lines.value))
+        replay = shared.get()
         for batch in batches:
             ids = replay.encode_all([t or "" for t in batch.column(1).to_pylist()])
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "ids"])
@@ -163,10 +161,10 @@ def encode_texts(documents: DataFrame, ranks_path: str) -> DataFrame:
 
 def encode_digests(documents: DataFrame, ranks_path: str) -> DataFrame:
     """Per row: doc_id, n_tokens, SHA-256 of the decimal ids joined by commas, SHA-256 of the decoded bytes."""
-    lines = _vocabulary(documents.sparkSession, ranks_path)
+    shared = _replay(documents.sparkSession, ranks_path)
 
     def run(batches):
-        replay = MergeReplay(read_ranks(lines.value))
+        replay = shared.get()
         decimal = {rank: str(rank) for rank in replay.token}
         for batch in batches:
             counts, of_ids, of_bytes = [], [], []

@@ -77,3 +77,21 @@ def bitmap_of(keys: DataFrame, bits: int) -> np.ndarray:
 def in_bitmap(bitmap: np.ndarray, values: np.ndarray) -> np.ndarray:
     slot = values.astype(np.uint64) & np.uint64(len(bitmap) * 64 - 1)
     return (bitmap[(slot >> np.uint64(6)).astype(np.int64)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
+
+
+class PerWorker:
+    """An object that every Python worker builds once from a broadcast text and then keeps.
+
+    Workers keep broadcast values from task to task; the object stays with the value, and with it
+    whatever the object has learnt. Only the text is sent.
+    """
+
+    def __init__(self, spark: SparkSession, text: str, build) -> None:
+        self.sent = spark.sparkContext.broadcast({"text": text})
+        self.build = build
+
+    def get(self):
+        held = self.sent.value
+        if "built" not in held:
+            held["built"] = self.build(held["text"])
+        return held["built"]

@@ -27,13 +27,14 @@ import pandas as pd
 import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from riskfold.llm.tables import read_files, table, write_frames, written
+from riskfold.llm.tables import PerWorker, read_files, table, write_frames, written
 
 BLOCK = 512
 END = 2
 SHARD_BYTES = 24 << 20
-CACHED_WORDS = 400_000
+CACHED_WORDS = 600_000
 NO_ID = np.iinfo(np.int64).min
 # What white-space splitting of Python also takes for white space, unlike the tokenizer.
 SEPARATORS = re.compile("[\x1c-\x1f]")
@@ -165,8 +166,6 @@ class CachedTokenizer:
     """
 
     def __init__(self, definition: str) -> None:
-        from tokenizers import Tokenizer
-
         self.library = Tokenizer.from_str(definition)
         self.library.encode_special_tokens = True
         self.known: dict[str, tuple[int, ...]] = {}
@@ -187,18 +186,17 @@ def write_token_shards(documents: DataFrame, tokenizer_path: str, end: int = END
     repeat an id are ordered by their text. A null or empty text is its end id alone.
     """
     with open(tokenizer_path) as lines:
-        definition = documents.sparkSession.sparkContext.broadcast(lines.read())
+        tokenizer = PerWorker(documents.sparkSession, lines.read(), CachedTokenizer)
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     rows = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     ranges = rows.repartitionByRange(max(1, -(-size // shard_bytes)), "doc_id").sortWithinPartitions("doc_id", "text")
 
     def run(batches):
-        tokenizer = CachedTokenizer(definition.value)
         doc_ids, sizes, ids = [], [], []
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.iloc[at : at + 500]
-                encoded = tokenizer.encode(part["text"].tolist())
+                encoded = tokenizer.get().encode(part["text"].tolist())
                 doc_ids.append(part["doc_id"].fillna(NO_ID).to_numpy(np.int64) if part["doc_id"].isna().any() else part["doc_id"].to_numpy(np.int64))
                 for e in encoded:
                     e.append(end)
