@@ -34,7 +34,7 @@ from riskfold.llm.tables import PerWorker, read_files, table, write_frames, writ
 BLOCK = 512
 END = 2
 SHARD_BYTES = 24 << 20
-CACHED_WORDS = 600_000
+CACHED_WORDS = 300_000
 NO_ID = np.iinfo(np.int64).min
 # What white-space splitting of Python also takes for white space, unlike the tokenizer.
 SEPARATORS = re.compile("[\x1c-\x1f]")
