@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from riskfold.plans.profiling import MODEL_FEATURES
 from riskfold.session import work_dir
+from riskfold.sources.tables import table_path
 
 REQUEST_SCHEMA = "request_id bigint, received_at timestamp, client string, body string"
 ANSWER_COLUMNS = ["request_id", "received_at", "prediction", "probability_0", "probability_1", "error"]
@@ -44,6 +45,22 @@ def _number(v: Column) -> Column:
     return F.when(F.coalesce(F.schema_of_variant(v).rlike(_NUMERIC_TYPE), F.lit(False)), F.try_variant_get(v, "$", "double"))
 
 
+def _json(text: Column) -> Column:
+    """The text as a variant, or NULL unless it is one complete JSON value.
+
+    The parser ignores what follows a complete value. Inside an array and as a member before
+    another one, text that is not exactly one value breaks the surroundings.
+    """
+    member = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit(',"end":0}')))
+    whole = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull() & (F.try_variant_get(member, "$.end", "int") == 0)
+    return F.when(whole, F.try_variant_get(member, "$.value", "variant"))
+
+
+def _allow_repeated_keys(spark: SparkSession) -> None:
+    """JSON objects may repeat a key; the last value counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse_requests(df: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> DataFrame:
     """One row per request: shape, applicant id (by-id shape), the features, valid, error.
 
@@ -51,12 +68,13 @@ def parse_requests(df: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> D
     ``{"data": {feature: {id: value}}}``; 'data_string' ``{"data": "<flat JSON>"}``. A feature
     is the JSON number under its exact name; strings, NULLs and other types count as missing.
     """
+    _allow_repeated_keys(df.sparkSession)
     names = F.array(*[F.lit(f) for f in features])
-    staged = df.select("request_id", "received_at", F.try_parse_json(F.col("body")).alias("_v"))
+    staged = df.select("request_id", "received_at", _json(F.col("body")).alias("_v"))
     staged = staged.select(
         "*",
         _get(F.col("_v"), "$.data").alias("_data"),
-        F.try_parse_json(F.try_variant_get(F.col("_v"), "$.data", "string")).alias("_inner"),
+        _json(F.try_variant_get(F.col("_v"), "$.data", "string")).alias("_inner"),
     )
     v, data, inner = F.col("_v"), F.col("_data"), F.col("_inner")
     # Objects as maps from key to value, so every feature is looked up by one shared lambda.
@@ -179,7 +197,11 @@ def score_requests_stream_job(spark: SparkSession, root: str) -> DataFrame:
 
     model, _ = served_model(spark, root)
     base = work_dir(spark, "streams", "requests", unique=True)
-    q = start_request_stream(spark, root, model, f"{base}/answers", f"{base}/checkpoint", file_pattern="score_requests.parquet")
+    # The table is one file in ``root`` or a folder of part files.
+    path = table_path(root, "score_requests")
+    in_folder = any(f.rstrip("/").split("/")[-2] == path.split("/")[-1] for f in spark.read.parquet(path).inputFiles())
+    source, pattern = (path, "*.parquet") if in_folder else (root, "score_requests.parquet")
+    q = start_request_stream(spark, source, model, f"{base}/answers", f"{base}/checkpoint", file_pattern=pattern)
     q.awaitTermination()
     return spark.read.parquet(f"{base}/answers").select(*ANSWER_COLUMNS)
 
@@ -195,7 +217,8 @@ PROBABILITY_PATTERN = rf"^\s*\[\[\s*({_NUM})\s+({_NUM})\s*\]\]\s*$"
 def parse_responses(df: DataFrame) -> DataFrame:
     """ok, prediction and both probabilities of each logged response; NULLs unless the
     response is a 200 JSON object with a 0/1 prediction and a ``"[[a b]]"`` probability."""
-    v = F.try_parse_json(F.col("body"))
+    _allow_repeated_keys(df.sparkSession)
+    v = _json(F.col("body"))
     pred_v = _get(v, "$.prediction")
     pred_t = F.schema_of_variant(pred_v)
     pred_str = F.try_variant_get(pred_v, "$", "string")

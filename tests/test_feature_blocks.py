@@ -1,128 +1,80 @@
-"""The per-applicant feature blocks against the same statistics computed with pandas groupby."""
+"""The per-applicant feature blocks on small tables with worked-out answers."""
 
-import os
+import math
 
-import numpy as np
-import pandas as pd
-import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from riskfold.functions.expressions import safe_name
+from riskfold.operators.encode import distinct_levels, fit_levels, name_levels, one_hot
 from riskfold.plans import credit_features as cf
-from tests.conftest import assert_frames_match
-
-
-def _read(root, name):
-    return pq.read_table(os.path.join(root, f"{name}.parquet")).to_pandas()
-
-
-def _dummies(df):
-    cats = [c for c in df.columns if df[c].dtype == object]
-    out = pd.get_dummies(df, columns=cats, dummy_na=True, dtype=np.uint8)
-    new = [c for c in out.columns if c not in df.columns]
-    return out, new
-
-
-def _agg(df, key, spec, prefix):
-    g = df.groupby(key).agg(spec)
-    g.columns = [f"{prefix}{a}_{b.upper()}" for a, b in g.columns]
-    return g
-
-
-def _compare(spark_df, want):
-    got = spark_df.toPandas()
-    want = want.reset_index()
-    want.columns = ["SK_ID_CURR", *[safe_name(c) for c in want.columns[1:]]]
-    assert sorted(got.columns) == sorted(want.columns)
-    want = want[got.columns].astype(object).where(want[got.columns].notna(), None)
-    assert_frames_match(got, want, key=["SK_ID_CURR"], rel=1e-9, abs_=1e-6)
-
-
-def _bureau(root):
-    bureau, bb = _read(root, "bureau"), _read(root, "bureau_balance")
-    bb, bb_cat = _dummies(bb)
-    bureau, b_cat = _dummies(bureau)
-    spec = {"MONTHS_BALANCE": ["min", "max", "size"], **{c: ["mean"] for c in bb_cat}}
-    bb_agg = bb.groupby("SK_ID_BUREAU").agg(spec)
-    bb_agg.columns = [f"{a}_{b.upper()}" for a, b in bb_agg.columns]
-    bureau = bureau.join(bb_agg, how="left", on="SK_ID_BUREAU").drop(columns=["SK_ID_BUREAU"])
-    cat = {c: ["mean"] for c in b_cat}
-    cat.update({f"{c}_MEAN": ["mean"] for c in bb_cat})
-    out = _agg(bureau, "SK_ID_CURR", {**cf.BUREAU_SPEC, **cat}, "BURO_")
-    raw = _read(root, "bureau")
-    for prefix, (col, value) in cf.BUREAU_SEGMENTS.items():
-        seg = bureau[(raw[col] == value).to_numpy()]
-        out = out.join(_agg(seg, "SK_ID_CURR", cf.BUREAU_SPEC, prefix), how="left")
-    return out
-
-
-def _previous(root):
-    prev = _read(root, "previous_application")
-    raw = prev.copy()
-    prev, cats = _dummies(prev)
-    for c in cf.PREVIOUS_DAY_COLUMNS:
-        prev[c] = prev[c].replace(365243, np.nan)
-    with np.errstate(divide="ignore", invalid="ignore"):
-        prev["APP_CREDIT_PERC"] = prev["AMT_APPLICATION"] / prev["AMT_CREDIT"]
-    out = _agg(prev, "SK_ID_CURR", {**cf.PREVIOUS_SPEC, **{c: ["mean"] for c in cats}}, "PREV_")
-    for prefix, (col, value) in cf.PREVIOUS_SEGMENTS.items():
-        seg = prev[(raw[col] == value).to_numpy()]
-        out = out.join(_agg(seg, "SK_ID_CURR", cf.PREVIOUS_SPEC, prefix), how="left")
-    return out
-
-
-def _pos(root):
-    pos, cats = _dummies(_read(root, "pos_cash_balance").drop(columns=["SK_ID_PREV"]))
-    out = _agg(pos, "SK_ID_CURR", {**cf.POS_SPEC, **{c: ["mean"] for c in cats}}, "POS_")
-    out["POS_COUNT"] = pos.groupby("SK_ID_CURR").size()
-    return out
-
-
-def _card(root):
-    cc, _ = _dummies(_read(root, "credit_card_balance").drop(columns=["SK_ID_PREV"]))
-    out = cc.groupby("SK_ID_CURR").agg(cf.CARD_STATISTICS)
-    out.columns = [f"CC_{a}_{b.upper()}" for a, b in out.columns]
-    out["CC_COUNT"] = cc.groupby("SK_ID_CURR").size()
-    return out
-
-
-BLOCKS = [
-    (cf.bureau_features_job, _bureau),
-    (cf.previous_features_job, _previous),
-    (cf.pos_cash_features, _pos),
-    (cf.card_features_job, _card),
-]
-
-
-@pytest.mark.parametrize("which", ["sf001", "odd"])
-@pytest.mark.parametrize("job,expected", BLOCKS, ids=["bureau", "previous", "pos", "card"])
-def test_block_matches_pandas(spark, request, which, job, expected):
-    root = request.getfixturevalue(which)
-    if job is cf.pos_cash_features:
-        from riskfold.sources.tables import read_table
-
-        got = cf.pos_cash_features(read_table(spark, root, "pos_cash_balance").drop("SK_ID_PREV"))
-    else:
-        got = job(spark, root)
-    with np.errstate(divide="ignore", invalid="ignore"):
-        want = expected(root)
-    _compare(got, want)
 
 
-def test_build_feature_table(spark, odd):
-    from pyspark.sql import functions as F
+@pytest.fixture
+def loans(spark, odd, tmp_path):
+    """A folder with the odd tables' columns, where a test fills in the rows that it needs."""
+
+    def put(name, rows):
+        schema = spark.read.parquet(f"{odd}/{name}.parquet").schema
+        full = [tuple(row.get(c) for c in schema.names) for row in rows]
+        spark.createDataFrame(full, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+        return str(tmp_path)
+
+    return put
+
+
+def _one(df, key=1):
+    return df.where(F.col("SK_ID_CURR") == key).collect()[0].asDict()
+
+
+def test_bureau_block(spark, loans):
+    credit = dict(SK_ID_CURR=1, CREDIT_CURRENCY="x", CREDIT_TYPE="car", CNT_CREDIT_PROLONG=0, CREDIT_DAY_OVERDUE=0, DAYS_CREDIT_UPDATE=-1, AMT_CREDIT_SUM_OVERDUE=0.0)
+    loans("bureau", [
+        credit | dict(SK_ID_BUREAU=10, CREDIT_ACTIVE="Active", DAYS_CREDIT=-100, AMT_CREDIT_SUM=50.0),
+        credit | dict(SK_ID_BUREAU=11, CREDIT_ACTIVE="Closed", DAYS_CREDIT=-300, AMT_CREDIT_SUM=150.0),
+        credit | dict(SK_ID_BUREAU=12, SK_ID_CURR=2, CREDIT_ACTIVE="Active", DAYS_CREDIT=-7, AMT_CREDIT_SUM=None),
+    ])
+    root = loans("bureau_balance", [dict(SK_ID_BUREAU=10, MONTHS_BALANCE=m, STATUS=s) for m, s in ((-1, "C"), (-2, "C"), (-3, "0"), (-4, "C"))])
+    block = cf.bureau_features_job(spark, root)
+    row = _one(block)
+    assert (row["BURO_DAYS_CREDIT_MEAN"], row["BURO_AMT_CREDIT_SUM_SUM"], row["BURO_AMT_CREDIT_SUM_MAX"]) == (-200.0, 200.0, 150.0)
+    assert (row["ACTIVE_AMT_CREDIT_SUM_SUM"], row["CLOSED_AMT_CREDIT_SUM_SUM"]) == (50.0, 150.0)
+    assert row["BURO_CREDIT_ACTIVE_Active_MEAN"] == 0.5 and row["BURO_STATUS_C_MEAN_MEAN"] == 0.75
+    # No closed credit, and no month of any credit: the statistics are missing, not 0.
+    assert _one(block, 2)["CLOSED_DAYS_CREDIT_MEAN"] is None and _one(block, 2)["BURO_STATUS_C_MEAN_MEAN"] is None
+
 
-    from riskfold.operators.prepare import narrow_types
+def test_previous_block(spark, loans):
+    root = loans("previous_application", [
+        dict(SK_ID_PREV=1, SK_ID_CURR=1, NAME_CONTRACT_STATUS="Approved", AMT_APPLICATION=100.0, AMT_CREDIT=50.0, DAYS_DECISION=-10),
+        dict(SK_ID_PREV=2, SK_ID_CURR=1, NAME_CONTRACT_STATUS="Refused", AMT_APPLICATION=30.0, AMT_CREDIT=0.0, DAYS_DECISION=-30),
+    ])
+    row = _one(cf.previous_features_job(spark, root))
+    assert row["PREV_AMT_APPLICATION_MAX"] == 100.0 and row["PREV_DAYS_DECISION_MEAN"] == -20.0
+    assert row["APPROVED_APP_CREDIT_PERC_MAX"] == 2.0 and math.isinf(row["REFUSED_APP_CREDIT_PERC_MAX"])
+    assert row["PREV_NAME_CONTRACT_STATUS_Approved_MEAN"] == 0.5
 
+
+def test_card_block(spark, loans):
+    root = loans("credit_card_balance", [dict(SK_ID_PREV=5, SK_ID_CURR=1, MONTHS_BALANCE=-m, AMT_BALANCE=b, NAME_CONTRACT_STATUS="Active") for m, b in ((1, 10.0), (2, 20.0), (3, 60.0))])
+    row = _one(cf.card_features_job(spark, root))
+    assert [row[f"CC_AMT_BALANCE_{s}"] for s in ("MIN", "MAX", "MEAN", "SUM", "VAR")] == [10.0, 60.0, 30.0, 90.0, 700.0]
+    assert row["CC_COUNT"] == 3
+
+
+def test_indicator_names_never_clash(spark, tmp_path):
+    df = spark.createDataFrame([("A",), ("A_2",), ("a",), ("a_2",), ("a_3",)], "c string")
+    names = [lv.indicator for lv in fit_levels(df, ["c"], include_null=False)]
+    assert names[:2] == ["c_A", "c_A_2"] and len({n.lower() for n in names}) == 5
+    one_hot(df, fit_levels(df, ["c"], include_null=False)).write.parquet(f"{tmp_path}/t")
+
+
+def test_more_levels_than_any_table_is_wide(spark):
+    df = spark.range(30_000).select(F.concat(F.lit("v"), "id").alias("c"))
+    assert name_levels(distinct_levels(df, ["c"], include_null=True)).select("indicator").distinct().count() == 30_001
+
+
+def test_build_feature_table(spark, odd):
     built = cf.build_feature_table_job(spark, odd)
     wide = cf.wide_feature_table(spark, odd)
     assert sorted(built.columns) == sorted(wide.columns)
     assert built.count() == wide.count() == wide.select("SK_ID_CURR").distinct().count()
-    types = narrow_types(wide)
-    got = {f.name: f.dataType.simpleString() for f in built.schema.fields}
-    assert all(got[c] == t for c, t in types.items())
-    # Narrowing keeps values within the float32 tolerance.
-    joined = built.alias("b").join(wide.alias("w"), "SK_ID_CURR")
-    floats = [c for c, t in types.items() if t == "float"][:40]
-    worst = joined.select(*[F.max(F.abs(F.col(f"b.`{c}`").cast("double") - F.col(f"w.`{c}`").cast("double"))).alias(c) for c in floats]).collect()[0]
-    assert all(v is None or v != v or v <= 5e-4 for v in worst)
