@@ -105,11 +105,11 @@ def shingle_sets(documents: DataFrame, wanted: DataFrame, width: int) -> DataFra
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full sets are similar enough."""
+    """The rows of ``pairs`` (a, b, ...) whose full sets are similar enough."""
     with_a = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("in_a")), "a")
     both = with_a.join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("in_b")), "b")
     common = F.size(F.array_intersect("in_a", "in_b"))
-    return both.where(common * (100 + percent) >= percent * (F.size("in_a") + F.size("in_b"))).select("a", "b")
+    return both.where(common * (100 + percent) >= percent * (F.size("in_a") + F.size("in_b"))).select(*pairs.columns)
 
 
 def _prefix_keys(sets: DataFrame, percent: int) -> DataFrame:
@@ -155,8 +155,7 @@ def group_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 8
     weight = shared.groupBy("node").agg(F.sum("members").alias("weight"))
     centres = shared.join(weight, "node").groupBy("key").agg(F.max(F.struct("weight", "node")).alias("centre")).select("key", F.col("centre.node").alias("a"))
     stars = join_spread(shared, centres, "key", F.col("node")).select("a", F.col("node").alias("b")).where("a <> b").distinct()
-    links = written(confirmed(stars, sets, percent), "near-links")
-    member = components(links)
+    member = components(confirmed(stars, sets, percent))
 
     labelled = written(shared.join(member, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component")), "labelled-keys")
     mixed = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("key")
@@ -166,13 +165,13 @@ def group_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 8
     several = prefix.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("key")
     rest = written(prefix.join(several, "key", "left_semi"), "open-keys")
     left, right = (rest.select("key", F.col("node").alias(n), F.col("component").alias(f"{n}_component"), F.col("upper").alias(f"{n}_upper"), "level") for n in "ab")
-    across = left.join(right, ["key", "level"]).where("a_component < b_component AND (level OR a_upper <> b_upper)").select("a", "b").distinct()
-    more = confirmed(across, sets, percent)
-    member = components(links.union(written(more, "near-links")))
+    across = left.join(right, ["key", "level"]).where("a_component < b_component AND (level OR a_upper <> b_upper)").select("a", "b", "a_component", "b_component").distinct()
+    merged = components(confirmed(across, sets, percent).select(F.col("a_component").alias("a"), F.col("b_component").alias("b")))
 
-    groups = nodes.select("node", "doc_id").join(member, "node", "left").select("node", "doc_id", F.coalesce("component", "node").alias("component"))
+    groups = nodes.select("node", "doc_id").join(member, "node", "left").select("node", "doc_id", F.coalesce("component", "node").alias("part"))
+    groups = join_spread(groups, merged.withColumnRenamed("node", "part"), "part", F.col("node")).select("node", "doc_id", F.coalesce("component", "part").alias("component"))
     lowest = groups.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    groups = groups.join(lowest, "component").select("node", "component_id")
+    groups = join_spread(groups, lowest, "component", F.col("node")).select("node", "component_id")
     result = join_spread(sig.select("doc_id", "n_shingles", "node"), groups, "node", F.col("doc_id"))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
     return result.select("doc_id", "n_shingles", component.alias("component_id"), F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"))
