@@ -29,7 +29,7 @@ from riskfold.operators.prepare import PrepareFeatures
 from riskfold.plans.model_matrix import model_matrix, scaled_training_table_job
 from riskfold.plans.profiling import MODEL_FEATURES
 from riskfold.session import work_dir
-from riskfold.sources.tables import KEY, LABEL
+from riskfold.sources.tables import KEY, LABEL, table_path
 
 SEED = 42
 FOLDS = 4
@@ -201,9 +201,9 @@ class Workspace:
             if key not in self.resamples:
                 base = self.train if fold is None else self.folds.filter(F.col("fold") != fold).drop("fold")
                 rows = smp.resample(smp.with_row_ids(base.select(KEY, LABEL, *MODEL_FEATURES), KEY), sampler, LABEL, MODEL_FEATURES, seed=SEED)
-                kept = rows.select(LABEL, *MODEL_FEATURES).checkpoint(eager=True)
+                kept = rows.select(smp.ROW_ID, LABEL, *MODEL_FEATURES).checkpoint(eager=True)
                 self.sizes[key] = kept.count()
-                self.resamples[key] = sized(kept, self.sizes[key])
+                self.resamples[key] = in_fixed_order(kept, smp.ROW_ID, self.sizes[key]).drop(smp.ROW_ID).checkpoint(eager=True)
             return self.resamples[key]
 
 
@@ -219,13 +219,29 @@ def sized(df: DataFrame, n: int | None = None) -> DataFrame:
     return df.coalesce(parts) if parts < df.rdd.getNumPartitions() else df
 
 
+def in_fixed_order(df: DataFrame, id_col: str, n: int | None = None) -> DataFrame:
+    """``df`` dealt and sorted by row id, so that tree learners, which draw rows by partition and
+    position, draw the same rows whatever the cluster or the plan before."""
+    n = df.count() if n is None else n
+    return df.repartition(max(1, -(-n // ROWS_PER_PARTITION)), id_col).sortWithinPartitions(id_col, *[c for c in df.columns if c != id_col])
+
+
+def input_state(spark: SparkSession, root: str) -> tuple:
+    """Changes whenever a file of the application tables does; results are kept per state."""
+    files = [
+        spark.read.format("binaryFile").load(table_path(root, name)).select("path", "length", "modificationTime")
+        for name in ("application_train", "application_test")
+    ]
+    return tuple(files[0].union(files[1]).agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first())
+
+
 _WORKSPACES: dict = {}
 _RESULTS: dict = {}
 _GUARD = threading.Lock()
 
 
 def workspace(spark: SparkSession, root: str) -> Workspace:
-    key = (spark.sparkContext.applicationId, root)
+    key = (spark.sparkContext.applicationId, root, input_state(spark, root))
     with _GUARD:
         if key not in _WORKSPACES:
             m, prep = model_matrix(spark, root)
@@ -297,8 +313,8 @@ def execute_run(ws: Workspace, run: Run, threads: int = 8) -> RunResult:
 
 
 def run_result(spark: SparkSession, root: str, run: Run) -> RunResult:
-    """The run's result, computed once per session and input folder."""
-    key = (spark.sparkContext.applicationId, root, run.model, run.sampler, tuple((c.name, c.kind, tuple(sorted(c.params.items())), c.weighted) for c in run.candidates))
+    """The run's result, computed once per session and state of the input files."""
+    key = (spark.sparkContext.applicationId, root, input_state(spark, root), run.model, run.sampler, tuple((c.name, c.kind, tuple(sorted(c.params.items())), c.weighted) for c in run.candidates))
     with _GUARD:
         cached = _RESULTS.get(key)
     if cached is None:
@@ -372,9 +388,11 @@ def model_leaderboard_job(spark: SparkSession, root: str) -> DataFrame:
     return model_leaderboard(spark, root)
 
 
-def served_model(spark: SparkSession, root: str) -> tuple[PipelineModel, str]:
-    """The model applicants are scored with: the logistic regression fitted after
-    oversampling then undersampling, loaded back from where it was saved."""
+def served_model(spark: SparkSession, root: str, model_path: str | None = None) -> tuple[PipelineModel, str]:
+    """The model applicants are scored with: the one saved at ``model_path``, or else the logistic
+    regression fitted after oversampling then undersampling, loaded back from where it was saved."""
+    if model_path:
+        return PipelineModel.load(model_path), model_path
     r = run_result(spark, root, _run_named("Logistic Regression SMOTE"))
     return PipelineModel.load(r.path), r.path
 
@@ -384,8 +402,9 @@ def served_model(spark: SparkSession, root: str) -> tuple[PipelineModel, str]:
 # ---------------------------------------------------------------------------------------
 
 
-def forest_importances(df: DataFrame, features: Sequence[str], seed: int, trees: int = FOREST_TREES) -> DataFrame:
+def forest_importances(df: DataFrame, features: Sequence[str], seed: int, trees: int = FOREST_TREES, id_col: str = KEY) -> DataFrame:
     """``(feature, importance)`` of a random forest fitted on ``df`` (impurity-based, sums to 1)."""
+    df = in_fixed_order(df.select(id_col, LABEL, *features), id_col)
     assembler = VectorAssembler(inputCols=list(features), outputCol=FEATURES_COL)
     rows = assembler.transform(df.withColumn(LABEL, F.col(LABEL).cast("double")))
     model = RandomForestClassifier(featuresCol=FEATURES_COL, labelCol=LABEL, seed=seed, numTrees=trees).fit(rows)
@@ -408,7 +427,8 @@ def select_features_by_importance(spark: SparkSession, root: str, out_dir: str |
     split = smp.train_valid_split(table, KEY, 0.3, SEED)
     train = split.filter(F.col("split") == "train").drop("split")
     balanced = smp.smote_tomek(smp.with_row_ids(train, KEY), LABEL, features, seed=SEED).filter("kept")
-    ranked = _ranked(forest_importances(balanced.select(LABEL, *features), features, seed=0))
+    balanced = balanced.select(smp.ROW_ID, LABEL, *features).checkpoint(eager=True)
+    ranked = _ranked(forest_importances(balanced, features, seed=0, id_col=smp.ROW_ID))
     out = ranked.withColumn("selected", F.col("rank") <= 10).select("feature", "importance", "rank", "selected")
     path = out_dir or work_dir(spark, "tables", "feature_ranking", unique=True)
     out.coalesce(1).write.mode("errorifexists").parquet(path)

@@ -2,7 +2,8 @@
 
 Scoring is one shuffle-free ``PipelineModel.transform`` (preparation, assembler, classifier)
 over any number of rows. The outcome reports (confusion counts, shares, examples per class)
-run on any 0/1 prediction; the ``*_job`` functions without a model use a fixed rule on
+run on any 0/1 prediction. Jobs that take a ``model_path`` load that saved model and
+train only when none is given; the ``*_job`` functions without a model use a fixed rule on
 EXT_SOURCE_2 as their prediction so the reports can be checked against SQL.
 """
 
@@ -106,39 +107,39 @@ def unlabelled_rows(spark: SparkSession, root: str) -> DataFrame:
     return model_inputs(read_table(spark, root, "application_test"))
 
 
-def score_and_explain_errors_job(spark: SparkSession, root: str) -> DataFrame:
+def score_and_explain_errors_job(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
     """Every labelled applicant scored by the loaded served model, with its outcome; written."""
     from riskfold.plans.modelling import served_model
 
-    model, _ = served_model(spark, root)
+    model, _ = served_model(spark, root, model_path)
     rows = model_inputs(read_table(spark, root, "application_train"))
     out = with_outcomes(score(model, rows)).select(KEY, LABEL, "predicted", "result_code", "result")
     return write_table(spark, out, "scored_applicants")
 
 
-def batch_predict_job(spark: SparkSession, root: str) -> DataFrame:
+def batch_predict_job(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
     from riskfold.plans.modelling import served_model
 
-    model, _ = served_model(spark, root)
+    model, _ = served_model(spark, root, model_path)
     out = score(model, unlabelled_rows(spark, root)).select(KEY, "predicted")
     return write_table(spark, out, "batch_predictions")
 
 
-def class_probabilities_job(spark: SparkSession, root: str) -> DataFrame:
+def class_probabilities_job(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
     from riskfold.plans.modelling import served_model
 
-    model, _ = served_model(spark, root)
+    model, _ = served_model(spark, root, model_path)
     return score(model, unlabelled_rows(spark, root)).select(KEY, "probability_0", "probability_1")
 
 
 def score_selected_applicants(
-    spark: SparkSession, root: str, ids: Iterable[int] | DataFrame | None = None, lo: int | None = None, hi: int | None = None
+    spark: SparkSession, root: str, ids: Iterable[int] | DataFrame | None = None, lo: int | None = None, hi: int | None = None, model_path: str | None = None
 ) -> DataFrame:
     """Score the requested applicants of either table (a list or DataFrame of ids, or an
     inclusive id range) in one pass; each applicant once, unknown ids give no row."""
     from riskfold.plans.modelling import served_model
 
-    model, _ = served_model(spark, root)
+    model, _ = served_model(spark, root, model_path)
     apps = model_inputs(read_table(spark, root, "application_train").drop(LABEL)).unionByName(
         model_inputs(read_table(spark, root, "application_test"))
     )

@@ -29,8 +29,8 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 # An empty string is written quoted (``""``) and an unquoted empty field is NULL. On reading,
-# a quoted empty field first becomes a private marker, so it is not taken for NULL, and the
-# marker is turned back into the empty string.
+# a quoted empty field first becomes a private marker, so it is not taken for NULL. Text that
+# begins with the marker is written with one more in front; reading removes one from both.
 _EMPTY_MARK = "\u0001"
 CSV_WRITE_OPTIONS = {**CSV_OPTIONS, "emptyValue": '""'}
 CSV_READ_OPTIONS = {**CSV_OPTIONS, "emptyValue": _EMPTY_MARK}
@@ -58,6 +58,10 @@ def write_csv(df: DataFrame, path: str, encoding: str = "UTF-8") -> None:
     """A headed CSV folder with no index column; NULL is an empty field, an empty string is
     ``""``, infinities are spelled out, surrounding blanks are kept."""
     _charset(df.sparkSession, encoding)
+    df = df.select(*[
+        F.when(F.col(f"`{f.name}`").startswith(_EMPTY_MARK), F.concat(F.lit(_EMPTY_MARK), F.col(f"`{f.name}`"))).otherwise(F.col(f"`{f.name}`")).alias(f.name) if f.dataType.typeName() == "string" else F.col(f"`{f.name}`")
+        for f in df.schema.fields
+    ])
     df.write.options(**{**CSV_WRITE_OPTIONS, "encoding": encoding}).mode("errorifexists").csv(path)
 
 
@@ -66,7 +70,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, encoding: str =
     _charset(spark, encoding)
     df = spark.read.options(**{**CSV_READ_OPTIONS, "encoding": encoding}).schema(schema).csv(path)
     return df.select(*[
-        F.when(F.col(f.name) == F.lit(_EMPTY_MARK), F.lit("")).otherwise(F.col(f.name)).alias(f.name) if f.dataType.typeName() == "string" else F.col(f.name)
+        F.when(F.col(f"`{f.name}`").startswith(_EMPTY_MARK), F.expr(f"substring(`{f.name}`, 2)")).otherwise(F.col(f"`{f.name}`")).alias(f.name) if f.dataType.typeName() == "string" else F.col(f"`{f.name}`")
         for f in schema.fields
     ])
 

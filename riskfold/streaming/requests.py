@@ -150,11 +150,11 @@ def parse_score_requests_job(spark: SparkSession, root: str) -> DataFrame:
     return parse_requests(read_requests(spark, root))
 
 
-def score_requests_batch_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+def score_requests_batch_job(spark: SparkSession, root: str, out_dir: str | None = None, model_path: str | None = None) -> DataFrame:
     """Answer every stored request with the loaded served model and write the answers."""
     from riskfold.plans.modelling import served_model
 
-    model, _ = served_model(spark, root)
+    model, _ = served_model(spark, root, model_path)
     answers = answer_requests(request_model(model), parse_requests(read_requests(spark, root)))
     path = out_dir or work_dir(spark, "tables", "request_answers", unique=True)
     answers.write.mode("errorifexists").parquet(path)
@@ -190,12 +190,12 @@ def start_request_stream(
     return writer.start()
 
 
-def score_requests_stream_job(spark: SparkSession, root: str) -> DataFrame:
+def score_requests_stream_job(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
     """Stream the request table through the scorer until the available input is done and
     return what the sink holds."""
     from riskfold.plans.modelling import served_model
 
-    model, _ = served_model(spark, root)
+    model, _ = served_model(spark, root, model_path)
     base = work_dir(spark, "streams", "requests", unique=True)
     # The table is one file in ``root`` or a folder of part files.
     path = table_path(root, "score_requests")

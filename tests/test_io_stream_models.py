@@ -27,7 +27,7 @@ def test_csv_roundtrip_keeps_values(spark, odd):
 
 def test_csv_roundtrip_awkward_text(spark):
     # Made-up rows for the test: text with commas, quotes, line breaks, 'NA', empty and non-ASCII.
-    rows = [(1, 'a, "quoted"\nline', float("inf")), (2, "NA", float("-inf")), (3, "", None), (4, None, 1.5), (5, "Société ñ", 0.0)]
+    rows = [(1, 'a, "quoted"\nline', float("inf")), (2, "NA", float("-inf")), (3, "", None), (4, None, 1.5), (5, "Société ñ", 0.0), (6, "\u0001", 0.0), (7, "\u0001\u0001x", 0.0)]
     df = spark.createDataFrame(rows, "id long, t string, x double")
     path = os.path.join(tempfile.mkdtemp(), "out")
     from riskfold.sources.csv import read_csv, write_csv
@@ -98,6 +98,37 @@ def test_served_model_laws(spark, sf001):
     assert len(chosen) == 6 and all(r.n == 1 for r in chosen)
 
 
+def test_scoring_with_a_saved_model_never_trains(spark, sf001, monkeypatch):
+    _, path = md.served_model(spark, sf001)
+    want = sorted(map(tuple, sc.class_probabilities_job(spark, sf001).collect()))
+
+    def no_fit(*args):
+        raise AssertionError("a model was trained")
+
+    monkeypatch.setattr(md, "run_result", no_fit)
+    assert sorted(map(tuple, sc.class_probabilities_job(spark, sf001, path).collect())) == want
+    assert sc.batch_predict_job(spark, sf001, path).count() == len(want)
+    assert rq.score_requests_batch_job(spark, sf001, model_path=path).count() > 0
+
+
+def test_importances_do_not_depend_on_partitions(spark, sf001):
+    table = mm.imputed_table_job(spark, sf001)
+    features = [c for c in table.columns if c not in (md.KEY, md.LABEL)][:12]
+    one, other = (md.forest_importances(table.repartition(n), features, seed=3, trees=5).collect() for n in (3, 7))
+    assert one == other
+
+
+def test_changed_input_is_noticed(spark, sf001):
+    root = tempfile.mkdtemp()
+    for name in ("application_train", "application_test"):
+        pq.write_table(pq.read_table(os.path.join(sf001, f"{name}.parquet")), os.path.join(root, f"{name}.parquet"))
+    before = md.input_state(spark, root)
+    assert md.input_state(spark, root) == before
+    path = os.path.join(root, "application_train.parquet")
+    pq.write_table(pq.read_table(path).slice(5), path)
+    assert md.input_state(spark, root) != before
+
+
 def test_importance_ranking(spark, sf001):
     ranking = md.select_features_by_importance(spark, sf001).collect()
     assert abs(sum(r.importance for r in ranking) - 1) < 1e-9
