@@ -217,3 +217,14 @@ def test_quotation_linking(spark):
     got = {r.message_id: (r.conversation_id, r.parent_id, r.depth, r.text) for r in quotations.link_quotations(messages).collect()}
     assert got == {1: (1, None, 0, "Shall we meet?\nOn Monday?"), 2: (1, 1, 1, "Yes."), 3: (1, 2, 2, "Good."), 4: (4, None, 0, "Unrelated."), 5: (5, None, 0, ""), None: (None, None, 0, "x")}
     assert quotations.link_quotations(messages.limit(0)).count() == 0
+
+
+def test_components_of_chains_stars_and_rings(spark):
+    from riskfold.llm.graph import components
+
+    chain = [(i * 7 % 23, (i + 1) * 7 % 23) for i in range(22)]
+    star = [(150, i) for i in range(100, 120)]
+    ring = [(200 + i, 200 + (i + 1) % 6) for i in range(6)]
+    found = components(spark.createDataFrame(chain + star + ring + [(300, 300)], "a long, b long")).collect()
+    want = {i: 0 for i in range(23)} | {i: 100 for i in [*range(100, 120), 150]} | {i: 200 for i in range(200, 206)}
+    assert len(found) == len(want) and dict(map(tuple, found)) == want
