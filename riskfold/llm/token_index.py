@@ -20,10 +20,11 @@ import json
 import os
 import re
 import zlib
-from itertools import chain
+from array import array
 
 import numpy as np
 import pandas as pd
+import regex
 import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -34,10 +35,12 @@ from riskfold.llm.tables import PerWorker, read_files, table, write_frames, writ
 BLOCK = 512
 END = 2
 SHARD_BYTES = 24 << 20
-CACHED_WORDS = 300_000
+CACHED_CHARACTERS = 8_000_000
 NO_ID = np.iinfo(np.int64).min
 # What white-space splitting of Python also takes for white space, unlike the tokenizer.
 SEPARATORS = re.compile("[\x1c-\x1f]")
+# Characters whose lower case and letter class no Unicode version or composition changes.
+LATIN = re.compile("[\x21-\x7e\xc0-\xff]+")
 
 
 class WaveletMatrix:
@@ -160,23 +163,54 @@ def open_shard(content: bytes) -> tuple[np.ndarray, np.ndarray, WaveletMatrix]:
 class CachedTokenizer:
     """Ids of whole texts from a tokenizer that never joins characters across white space.
 
-    The library encodes each distinct stretch between blanks once; texts are put together from
-    these. Texts with a control character on which the two notions of white space differ are
-    encoded whole.
+    Each distinct stretch between blanks is encoded once and kept as bytes (32-bit ids); texts are
+    put together from these. If the tokenizer lower-cases and then splits by a pattern, both are
+    done here for new stretches of Latin characters, so that the library encodes each word once,
+    whatever its case and punctuation, and need not normalise it. Other stretches go to the
+    library as they are, and so do whole texts with a control character on which the two notions
+    of white space differ.
     """
 
     def __init__(self, definition: str) -> None:
-        self.library = Tokenizer.from_str(definition)
-        self.library.encode_special_tokens = True
-        self.known: dict[str, tuple[int, ...]] = {}
-
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        stretches = [[t] if SEPARATORS.search(t) else t.split() for t in texts]
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        new = [s for s in set().union(*stretches) if s not in self.known]
-        self.known.update((s, tuple(e.ids)) for s, e in zip(new, self.library.encode_batch_fast(new, add_special_tokens=False)))
-        return [list(chain.from_iterable(map(self.known.__getitem__, s))) for s in stretches]
+        # Spark runs a worker on each core; threads of the library would only compete with them.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.whole = Tokenizer.from_str(definition)
+        self.whole.encode_special_tokens = True
+        parts = json.loads(definition)
+        normalizers = [n["type"] for n in (parts.get("normalizer") or {}).get("normalizers", [])]
+        split = ((parts.get("pre_tokenizer") or {}).get("pretokenizers") or [{}])[0]
+        self.pattern = None
+        if normalizers == ["NFC", "Replace", "Lowercase"] and (split.get("type"), split.get("behavior"), split.get("invert")) == ("Split", "Removed", True):
+            self.pattern = regex.compile(split["pattern"]["Regex"])
+            self.plain = Tokenizer.from_str(json.dumps(parts | {"normalizer": None}))
+            self.plain.encode_special_tokens = True
+        self._forget()
+
+    def _forget(self) -> None:
+        self.stretches: dict[str, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
+        self.characters = 0
+
+    def _encode_into(self, known: dict[str, bytes], library: Tokenizer, new: set[str]) -> None:
+        texts = list(new)
+        encoded = library.encode_batch_fast(texts, add_special_tokens=False)
+        known.update((t, array("I", e.ids).tobytes()) for t, e in zip(texts, encoded))
+        self.characters += sum(map(len, texts))
+
+    def _learn(self, new: set[str]) -> None:
+        latin = {s: self.pattern.findall(s.lower()) for s in new if LATIN.fullmatch(s)} if self.pattern else {}
+        if latin:
+            self._encode_into(self.pieces, self.plain, set().union(*latin.values()).difference(self.pieces))
+        self.stretches.update((s, b"".join(map(self.pieces.__getitem__, p))) for s, p in latin.items())
+        self.characters += sum(map(len, latin))
+        self._encode_into(self.stretches, self.whole, new.difference(latin))
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        if self.characters > CACHED_CHARACTERS:
+            self._forget()
+        cut = [[t] if SEPARATORS.search(t) else t.split() for t in texts]
+        self._learn(set().union(*cut).difference(self.stretches))
+        return [b"".join(map(self.stretches.__getitem__, s)) for s in cut]
 
 
 def write_token_shards(documents: DataFrame, tokenizer_path: str, end: int = END, shard_bytes: int = SHARD_BYTES) -> str:
@@ -192,16 +226,15 @@ def write_token_shards(documents: DataFrame, tokenizer_path: str, end: int = END
     ranges = rows.repartitionByRange(max(1, -(-size // shard_bytes)), "doc_id").sortWithinPartitions("doc_id", "text")
 
     def run(batches):
+        last = np.uint32(end)
         doc_ids, sizes, ids = [], [], []
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.iloc[at : at + 500]
                 encoded = tokenizer.get().encode(part["text"].tolist())
                 doc_ids.append(part["doc_id"].fillna(NO_ID).to_numpy(np.int64) if part["doc_id"].isna().any() else part["doc_id"].to_numpy(np.int64))
-                for e in encoded:
-                    e.append(end)
-                sizes.extend(map(len, encoded))
-                flat = np.fromiter(chain.from_iterable(encoded), np.uint32, sum(map(len, encoded)))
+                sizes.extend(len(e) // last.itemsize + 1 for e in encoded)
+                flat = np.frombuffer(last.tobytes().join([*encoded, b""]), np.uint32)
                 ids.append(flat.astype(np.uint16) if flat.max() < 1 << 16 else flat)
         if doc_ids:
             starts = np.r_[0, np.cumsum(sizes)[:-1]]
