@@ -214,9 +214,10 @@ _NUM = r"[-+]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]+)?"
 PROBABILITY_PATTERN = rf"^\s*\[\[\s*({_NUM})\s+({_NUM})\s*\]\]\s*$"
 
 
-def parse_responses(df: DataFrame) -> DataFrame:
+def parse_responses(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """ok, prediction and both probabilities of each logged response; NULLs unless the
-    response is a 200 JSON object with a 0/1 prediction and a ``"[[a b]]"`` probability."""
+    response is a 200 JSON object with a 0/1 prediction and a ``"[[a b]]"`` probability.
+    ``keep`` names further columns to carry along."""
     _allow_repeated_keys(df.sparkSession)
     v = _json(F.col("body"))
     pred_v = _get(v, "$.prediction")
@@ -236,6 +237,7 @@ def parse_responses(df: DataFrame) -> DataFrame:
     return df.select(
         "response_id", "request_id", F.col("status").cast("int").alias("status"), ok.alias("ok"),
         F.when(ok, prediction).alias("prediction"), F.when(ok, p0).alias("probability_0"), F.when(ok, p1).alias("probability_1"),
+        *keep,
     )
 
 
