@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from riskfold.llm.line_dedup import remove_repeated_lines
 from riskfold.llm.near_duplicates import group_near_duplicates
-from riskfold.llm.packing import pack_batches, with_word_counts
+from riskfold.llm.packing import pack_batches, with_token_counts
 from riskfold.llm.quality import quality_verdicts
 from riskfold.llm.tables import table, written
 
@@ -36,7 +36,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Assign every document to a batch of its length bucket."""
-    return pack_batches(with_word_counts(docs))
+    return pack_batches(with_token_counts(docs))
 
 
 STAGES = [

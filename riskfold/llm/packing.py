@@ -7,18 +7,21 @@ a bucket, batches take as many documents as the token budget holds at that lengt
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskfold.llm.quality import words_of
-from riskfold.llm.tables import table, written
+from riskfold.llm.tables import PerWorker, table, written
+from riskfold.llm.token_index import CachedTokenizer
 
 BUCKETS = 12
 TOKEN_BUDGET = 65_536
 FINE_LENGTHS = 256
 GROUP_DOCUMENTS = 20_000
+ID_BYTES = 4
 
 
 def length_bin(n: Column) -> Column:
@@ -80,10 +83,19 @@ def pack_batches(documents: DataFrame, length: str = "n_tokens", buckets: int =
     return placed.withColumns({"batch": batch, "slot": (F.col("_place") % F.col("_room")).cast("int")}).drop("_group", "_room", "_place")
 
 
-def with_word_counts(documents: DataFrame) -> DataFrame:
-    """doc_id and n_tokens, the words of the text; the stand-in for a tokenizer's counts."""
-    return written(documents.select("doc_id", F.size(words_of(F.coalesce("text", F.lit("")))).cast("long").alias("n_tokens")), "lengths")
+def with_token_counts(documents: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
+    """doc_id and n_tokens, the tokenizer's ids of the whole text without an end mark; a null text has none."""
+    with open(tokenizer_path or f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json") as lines:
+        tokenizer = PerWorker(documents.sparkSession, lines.read(), CachedTokenizer)
+
+    def count(texts: pd.Series) -> pd.Series:
+        sizes = []
+        for at in range(0, len(texts), 500):
+            sizes += [len(ids) // ID_BYTES for ids in tokenizer.get().encode(texts.iloc[at : at + 500].tolist())]
+        return pd.Series(sizes, dtype="int64")
+
+    return written(documents.select("doc_id", F.pandas_udf(count, "long")(F.coalesce("text", F.lit(""))).alias("n_tokens")), "lengths")
 
 
-def pack_batches_job(spark: SparkSession, root: str) -> DataFrame:
-    return pack_batches(with_word_counts(table(spark, root, "documents")))
+def pack_batches_job(spark: SparkSession, root: str, tokenizer_path: str | None = None) -> DataFrame:
+    return pack_batches(with_token_counts(table(spark, root, "documents"), tokenizer_path))

@@ -203,6 +203,17 @@ def test_packing(spark):
     assert packing.pack_batches(rows.limit(0)).count() == 0
 
 
+def test_packed_lengths_are_token_counts(spark):
+    from tokenizers import Tokenizer
+
+    library = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
+    texts = ["https://example.org/" + "a1b2-c3d4/" * 50, "漢字" * 40, "Two words", "", None]
+    rows = spark.createDataFrame([*enumerate(texts), (None, "no id")], "doc_id long, text string")
+    got = {r.doc_id: r.n_tokens for r in packing.with_token_counts(rows).collect()}
+    assert got == {i: len(library.encode(t or "", add_special_tokens=False).ids) for i, t in [*enumerate(texts), (None, "no id")]}
+    assert got[0] > 100
+
+
 def test_quotation_linking(spark):
     rows = [
         (1, "s", 1, "Shall we meet?\nOn Monday?"),
