@@ -12,14 +12,13 @@ from pyspark.sql import functions as F
 from riskfold.llm.line_dedup import remove_repeated_lines
 from riskfold.llm.near_duplicates import group_near_duplicates
 from riskfold.llm.packing import pack_batches, with_token_counts
-from riskfold.llm.quality import quality_verdicts
+from riskfold.llm.quality import good_documents
 from riskfold.llm.tables import table, written
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality rules reject."""
-    good = quality_verdicts(docs).where("kept").select("doc_id").distinct()
-    return docs.join(good, "doc_id", "left_semi").select(*docs.columns)
+    """Drop documents that the quality rules reject, and from the others the lines frequent on their host."""
+    return good_documents(docs).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskfold.llm.quality import without_lines
 from riskfold.llm.tables import bitmap_of, in_bitmap, join_spread, table, written
 from riskfold.llm.words import WordHasher, mix, slices
 
@@ -139,10 +140,7 @@ def remove_repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> D
     """
     gone = repeated_lines(documents, min_words).select(F.col("doc_id").alias("_id"), F.col("lines").alias("_lines"))
     joined = documents.drop("n_removed").join(gone, F.col("doc_id") == F.col("_id"), "left")
-    # The split text is bound to a lambda variable, so it is made once a document.
-    kept = lambda x: F.transform(F.array_except(F.sequence(F.lit(0), F.size(x) - 1), F.col("_lines")), lambda i: x[i])
-    cut = F.transform(F.array(F.split("text", "\n")), lambda x: F.array_join(kept(x), "\n"))[0]
-    text = F.when(F.col("_lines").isNull(), F.col("text")).otherwise(cut)
+    text = F.when(F.col("_lines").isNull(), F.col("text")).otherwise(without_lines(F.col("text"), F.col("_lines")))
     return joined.withColumns({"text": text, "n_removed": F.when(F.col("_lines").isNull(), 0).otherwise(F.size("_lines"))}).drop("_id", "_lines")
 
 

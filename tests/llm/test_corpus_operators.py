@@ -107,6 +107,16 @@ def test_quality_measures_and_verdicts(spark, documents, empty):
     assert quality.quality_verdicts(empty).count() == 0
 
 
+def test_frequent_lines_of_any_length_are_cut(spark, empty):
+    notice = "This long notice stands on every page of the site. " * 8
+    own = lambda i, n: " ".join(f"w{i}x{k}" for k in range(n))
+    rows = [(i, own(i, 20 if i < 30 else 200) + "\n" + notice + "\n\nlast " + own(i, 3), "site", i) for i in range(60)]
+    good = quality.good_documents(spark.createDataFrame(rows, DOCUMENTS))
+    assert good.columns == ["doc_id", "text", "source", "text_hash"]
+    assert sorted(map(tuple, good.collect())) == [(i, own(i, 200) + "\n\nlast " + own(i, 3), "site", i) for i in range(30, 60)]
+    assert quality.good_documents(empty).count() == 0
+
+
 def test_archives_round_trip(spark):
     page = "<p>" + "page é " * 40
     rows = [(5, "u", page), (3, "u3", page), (9, None, page), (4, "x", "short"), (6, "x", "short"), (7, "y", None), (None, "z", page), (3, "u3", page), (8, "v", page * 2000)]
