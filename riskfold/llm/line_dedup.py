@@ -1,8 +1,8 @@
 """Near-duplicate lines across documents by a join of deletion neighbourhoods.
 
 Two lines are near duplicates when they are equal or one word was replaced, added or left out
-(A-Z count as a-z, white space does not matter). Every line emits the hash of each variant with
-one word deleted. Lines with an equal variant from the same place differ in that word; a variant
+(A-Z count as a-z, white space does not matter). In short lines one word changes what is said, so
+those must be equal. Every longer line emits the hash of each variant with one word deleted. Lines with an equal variant from the same place differ in that word; a variant
 equal to a whole line means that one word was added. The place is part of the key, so the join
 itself confirms the distance. A line is removed when an earlier document has a near duplicate.
 
@@ -74,18 +74,22 @@ def _signed(keys: np.ndarray) -> pa.Array:
 
 
 def _line_table(rows: DataFrame, min_words: int) -> DataFrame:
-    """Per line: doc_id, line, whole, halves, and whether the document has the line before."""
+    """Per line with a word: doc_id, line, whole, halves, and whether the document has the line before.
+
+    Lines with fewer than ``min_words`` words have no halves.
+    """
 
     def run(batches):
         hasher = WordHasher()
         for batch in batches:
             ids = batch.column(0)
             for row, data, offsets in slices(batch.column(1)):
-                lines = _Lines(hasher, data, offsets, min_words)
+                lines = _Lines(hasher, data, offsets, 1)
                 whole, halves = lines.whole(), lines.halves()
+                long = lines.size >= min_words
                 seen = np.ones(len(whole), bool)
                 seen[np.unique(np.stack([lines.text.astype(np.uint64), whole]), axis=1, return_index=True)[1]] = False
-                halves = pa.FixedSizeListArray.from_arrays(_signed(halves.ravel()), 4).cast(pa.list_(pa.int64()))
+                halves = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(4 * long)].astype(np.int32)), _signed(halves[long].ravel()))
                 yield pa.RecordBatch.from_arrays([ids.take(pa.array(lines.text + row)), pa.array(lines.number.astype(np.int32)), _signed(whole), halves, pa.array(seen)], ["doc_id", "line", "whole", "halves", "again"])
 
     return rows.mapInArrow(run, "doc_id long, line int, whole long, halves array<long>, again boolean")
@@ -134,8 +138,8 @@ def repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFram
 def remove_repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``documents`` with repeated lines cut from ``text``, and n_removed, the number cut.
 
-    Lines with fewer than ``min_words`` words stay, as they recur by chance. Earlier means a smaller
-    doc_id; rows that repeat a doc_id count as one document. Null texts and rows without a doc_id
+    Lines with fewer than ``min_words`` words are only cut when an equal line came before, not one that
+    differs in a word. Blank lines stay. Earlier means a smaller doc_id; rows that repeat a doc_id count as one document. Null texts and rows without a doc_id
     pass unchanged. All other columns are kept, except an earlier n_removed.
     """
     gone = repeated_lines(documents, min_words).select(F.col("doc_id").alias("_id"), F.col("lines").alias("_lines"))

@@ -78,7 +78,7 @@ def test_repeated_lines_equal_brute_force(documents, empty):
         kept = []
         for line in (text or "").split("\n"):
             w = WORDS.findall(_lower(line))
-            if len(w) < 8 or not any((j < i and near(w, v)) or (j == i and w == v) for j, v in seen):
+            if not w or not any(w == v or (j < i and min(len(w), len(v)) >= 8 and near(w, v)) for j, v in seen):
                 kept.append(line)
             seen.append((i, w))
         want[i] = None if text is None else "\n".join(kept)
@@ -89,6 +89,12 @@ def test_repeated_lines_equal_brute_force(documents, empty):
     assert line_dedup.remove_repeated_lines(empty).count() == 0
 
 
+def test_short_repeated_lines(spark):
+    texts = ["Some License, Version 2.0.\n\nfirst", "some license,  Version 2.0.\n\nsecond", "Some License, Version 3.0.\n\nthird\nthird"]
+    got = line_dedup.remove_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [(r.text, r.n_removed) for r in got] == [(texts[0], 0), ("\nsecond", 1), ("Some License, Version 3.0.\n\nthird", 1)]
+
+
 def test_quality_measures_and_verdicts(spark, documents, empty):
     for row in quality.quality_verdicts(documents).collect():
         text = "no id " * 30 if row.doc_id is None else _texts()[row.doc_id] or ""
