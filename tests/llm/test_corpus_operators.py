@@ -246,6 +246,21 @@ def test_quotation_linking(spark):
     assert quotations.link_quotations(messages.limit(0)).count() == 0
 
 
+def test_passages_of_several_authors(spark):
+    rows = [
+        (1, 1, "Kind regards from all of us here"),
+        (2, 1, "Lunch?\nKind regards from all of us here"),
+        (3, 1, "Shall we sell?"),
+        (4, 2, "> Lunch?\n> Kind regards from all of us here\nYes."),
+        (5, 2, "> Shall we sell?\nYes."),
+        (6, 3, "> > Shall we sell?\n> Yes.\nDone."),
+        (7, 3, "> > Lunch?\n> Yes.\nSee you."),
+    ]
+    messages = spark.createDataFrame(rows, "message_id long, sent long, text string").selectExpr("*", "'s' AS topic")
+    got = {r.message_id: r.parent_id for r in quotations.link_quotations(messages).collect()}
+    assert got == {1: None, 2: None, 3: None, 4: 2, 5: 3, 6: 5, 7: 4}
+
+
 def test_components_of_chains_stars_and_rings(spark):
     from riskfold.llm.graph import components
 
