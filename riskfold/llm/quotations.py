@@ -5,7 +5,8 @@ passages are hashed and looked up among the passages that other messages wrote t
 messages may have written the same passage, so neighbouring passages, all passages of a level and
 those with the level they answer are looked up as well. Of the messages found, the parent is the
 one that has most of the quoted text, counting what it quotes itself. Following the parents gives
-conversations in reply order, without the quotes.
+conversations in reply order, without the quotes. Where nothing of the first level is found, the
+reply is linked to the nearest message whose text it quotes at a deeper level.
 """
 
 from __future__ import annotations
@@ -83,7 +84,7 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     parsed = written(first.mapInPandas(parse, PARSED), "messages")
     one = parsed.select("message_id", "sent", "topic", F.explode("clues").alias("c")).select("message_id", "sent", F.col("c.level").alias("level"), F.xxhash64("topic", "c.clue").alias("key"))
     wrote = one.where("level = 0").groupBy("key").agg(F.min(F.struct("sent", "message_id")).alias("source"))
-    found = join_spread(one.where("level = 1"), wrote, "key", F.col("message_id")).where("source.sent < sent").select("message_id", F.col("level").alias("up"), "source").distinct()
+    found = join_spread(one.where("level > 0"), wrote, "key", F.col("message_id")).where("source.sent < sent").select("message_id", F.col("level").alias("up"), "source").distinct()
 
     # A passage at some level of the reply stands ``up`` levels higher in the message it answers.
     passages = parsed.select("message_id", F.explode("passages").alias("p")).select("message_id", "p.*")

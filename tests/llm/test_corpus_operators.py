@@ -261,6 +261,18 @@ def test_passages_of_several_authors(spark):
     assert got == {1: None, 2: None, 3: None, 4: 2, 5: 3, 6: 5, 7: 4}
 
 
+def test_deeper_quotes_link_where_the_parent_is_missing(spark):
+    rows = [
+        (1, 1, "Shall we sell?"),
+        (2, 2, "> Shall we sell?\nNot yet."),
+        (4, 4, "> > > Shall we sell?\n> > Not yet.\n> This message is missing.\nFine."),
+        (5, 5, "> > > > Shall we sell?\nAnd now?"),
+    ]
+    messages = spark.createDataFrame(rows, "message_id long, sent long, text string").selectExpr("*", "'s' AS topic")
+    got = {r.message_id: (r.conversation_id, r.parent_id) for r in quotations.link_quotations(messages).collect()}
+    assert got == {1: (1, None), 2: (1, 1), 4: (1, 2), 5: (1, 1)}
+
+
 def test_components_of_chains_stars_and_rings(spark):
     from riskfold.llm.graph import components
 
