@@ -3,7 +3,8 @@
 The markup is stripped into lines, one per block. Each line weighs as many characters as it has
 outside links; menus, footers, forms, notices, adverts, comments and the like weigh nothing.
 Sums of the weights over a sliding window of lines surge where the article begins and dive
-where it ends; the text between the two points is kept. Where a page marks its article, lines
+where it ends; the text between the two points is kept. Short lines do not end an article inside its
+own container, and pieces of one container belong together, whatever stands between them. Where a page marks its article, lines
 outside the mark weigh nothing, so the points fall on the mark.
 """
 
@@ -51,9 +52,10 @@ def _outside(tag: str, rest: str, in_article: bool) -> bool:
     return bool(names and tag not in ("body", "html", "article", "main") and NAMES.search(names)) or HIDDEN.search(rest) is not None
 
 
-def page_lines(html: str) -> tuple[list[tuple[str, int, bool]], bool]:
-    """(text, weight, inside a marked article) per line, blank where a part begins or ends."""
-    lines: list[tuple[str, int, bool]] = []
+def page_lines(html: str) -> tuple[list[tuple[str, int, bool, tuple[int, ...]]], bool]:
+    """(text, weight, inside a marked article, numbers of the parts around it) per line, blank where a part begins or ends."""
+    lines: list[tuple[str, int, bool, tuple[int, ...]]] = []
+    around: tuple[int, ...] = ()
     pieces: list[str] = []
     linked = 0
     opened: list[tuple[str, bool]] = []
@@ -67,7 +69,7 @@ def page_lines(html: str) -> tuple[list[tuple[str, int, bool]], bool]:
         nonlocal linked
         text = " ".join("".join(pieces).split())
         if text:
-            lines.append((text, max(0, len(text) - linked), inside()))
+            lines.append((text, max(0, len(text) - linked), inside(), around))
         pieces.clear()
         linked = 0
 
@@ -92,7 +94,7 @@ def page_lines(html: str) -> tuple[list[tuple[str, int, bool]], bool]:
         if tag not in INLINE:
             end_line()
         if tag in PARTS:
-            lines.append(("", 0, inside()))
+            lines.append(("", 0, inside(), around))
         if m["end"]:
             if depth.get(tag):
                 name = ""
@@ -100,41 +102,68 @@ def page_lines(html: str) -> tuple[list[tuple[str, int, bool]], bool]:
                     name, was_outside = opened.pop()
                     depth[name] -= 1
                     outside -= was_outside
+                    if name in PARTS:
+                        around = around[:-1]
         elif tag not in VOID and not m["rest"].endswith("/"):
             apart = _outside(tag, m["rest"], inside())
             opened.append((tag, apart))
             depth[tag] = depth.get(tag, 0) + 1
             outside += apart
+            if tag in PARTS:
+                around = (*around, m.start())
     add(html[at:])
     end_line()
-    return lines, any(text and marked for text, _, marked in lines)
+    return lines, any(text and marked for text, _, marked, _ in lines)
+
+
+def _marked_text(lines: list[tuple[str, int, bool, tuple[int, ...]]]) -> str:
+    # Blank lines inside the mark only separate parts of the one article.
+    inside = [(text, len(text) if here else 0) for text, _, here, _ in lines if text or not here]
+    weights = [weight for _, weight in inside]
+    best, i = (0, 0, 0), 0
+    while i < len(weights):
+        start = i
+        while i < len(weights) and any(weights[i : i + WINDOW]):
+            i += 1
+        best = max(best, (sum(weights[start:i]), -start, i))
+        i += 1
+    return " ".join(text for text, weight in inside[-best[1] : best[2]] if weight)
 
 
 def main_text(html: str | None) -> str:
     """The article's blocks joined by one space; empty for a page without text or a null."""
     lines, marked = page_lines(html or "")
     if marked:
-        # Blank lines inside the mark only separate parts of the one article.
-        lines = [(text, len(text) if here else 0, here) for text, _, here in lines if text or not here]
-    weights = [weight for _, weight, _ in lines]
+        return _marked_text(lines)
+    lines = [line for line in lines if line[0]]
+    weights, around = [line[1] for line in lines], [line[3] for line in lines]
     sums = [sum(weights[i : i + WINDOW]) for i in range(len(weights))]
     if not sums or not max(sums):
         return ""
-    surge = 1 if marked else min(SURGE, max(sums))
-    best, i = (0, 0, 0), 0
+    surge = min(SURGE, max(sums))
+    dive = (surge + 1) // 2
+    within = lambda i, parts: any(around[i][: len(part)] == part for part in parts)
+    # Each piece: its lines, and the parts of the page that hold its heavy lines.
+    pieces: list[tuple[list[int], set[tuple[int, ...]]]] = []
+    i = 0
     while i < len(sums):
         if sums[i] < surge:
             i += 1
             continue
-        start = i
-        while i < len(sums) and (weights[i] or sums[i] >= (surge + 1) // 2):
+        start, parts = i, {around[max(range(i, min(i + WINDOW, len(sums))), key=weights.__getitem__)]}
+        while i < len(sums) and (sums[i] >= dive or (weights[i] and within(i, parts))):
+            if weights[i] >= dive:
+                parts.add(around[i])
             i += 1
-        best = max(best, (sum(weights[start:i]), -start, i))
-    _, start, stop = best
-    start = -start
-    while not weights[start]:
-        start += 1
-    return " ".join(text for text, _, here in lines[start:stop] if text and (here or not marked))
+        while not weights[start] or not within(start, parts):
+            start += 1
+        if pieces and pieces[-1][1] & parts:
+            between = [k for k in range(pieces[-1][0][-1] + 1, start) if weights[k] and within(k, parts)]
+            pieces[-1] = (pieces[-1][0] + between + list(range(start, i)), pieces[-1][1] | parts)
+        else:
+            pieces.append((list(range(start, i)), parts))
+    best = max(pieces, key=lambda piece: sum(weights[k] for k in piece[0]))[0]
+    return " ".join(lines[k][0] for k in best)
 
 
 def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:

@@ -143,6 +143,12 @@ def test_main_text(spark):
     assert main_text(around.format(f"<article>{article}</article>")) == "Title & more First part. Second part."
     long = "<p>" + "Words of the story go on. " * 8 + "</p>"
     assert main_text(around.format(f"<div>{long}{long}</div>")) == " ".join(["Words of the story go on."] * 16)
+    first, second = "a" * 200, "b" * 300
+    foot = "<div>Short line of the site</div>"
+    assert main_text(f"{foot}<div><p>{first}</p><ul><li>Milk</li><li>Eggs</li></ul><p>{second}</p></div>{foot}") == f"{first} Milk Eggs {second}"
+    assert main_text(f"<div><p>{first}</p><div class=ad><div>Buy</div></div><p>End.</p><p>{second}</p></div>{foot}") == f"{first} End. {second}"
+    links = "<p><a href='more'>More</a></p>" * 5
+    assert main_text(f"<div><p>{first}</p>{links}<p>{second}</p></div>{foot}") == f"{first} {second}"
     rows = spark.createDataFrame([(1, "<p>é ü</p>"), (2, None), (3, ""), (None, "<script>x</script>")], "page_id long, html string")
     assert [tuple(r) for r in extract_main_text(rows).collect()] == [(1, "é ü", 3), (2, "", 0), (3, "", 0), (None, "", 0)]
 
