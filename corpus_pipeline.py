@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskfold.llm.line_dedup import remove_repeated_lines
-from riskfold.llm.near_duplicates import group_near_duplicates
+from riskfold.llm.near_duplicates import without_near_duplicates
 from riskfold.llm.packing import pack_batches, with_token_counts
 from riskfold.llm.quality import good_documents
 from riskfold.llm.tables import table, written
@@ -29,8 +29,7 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near duplicates, keep the document with the smallest id."""
-    kept = group_near_duplicates(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    return without_near_duplicates(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -72,7 +72,7 @@ def _signature_keys(s: np.ndarray, factors: np.ndarray) -> np.ndarray:
 
 
 def signatures(documents: DataFrame, width: int) -> DataFrame:
-    """Per document: doc_id, n_shingles, the set's fingerprint (null if empty) and signature keys."""
+    """Per document: doc_id, content (hash of the text), n_shingles, the set's fingerprint (null if empty) and signature keys."""
 
     def run(batches):
         factors = mix(np.arange(101, 101 + CHUNKS * CHUNK, dtype=np.uint64)) | np.uint64(1)
@@ -82,9 +82,9 @@ def signatures(documents: DataFrame, width: int) -> DataFrame:
                 sizes.append(len(s))
                 prints.append(_fingerprint(s) if len(s) else None)
                 keys.append(_signature_keys(s, factors) if len(s) else None)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(prints, pa.int64()), pa.array(keys, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "node", "keys"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(sizes, pa.int64()), pa.array(prints, pa.int64()), pa.array(keys, pa.list_(pa.int64()))], ["doc_id", "content", "n_shingles", "node", "keys"])
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, n_shingles long, node long, keys array<long>")
+    return documents.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("content")).mapInArrow(run, "doc_id long, content long, n_shingles long, node long, keys array<long>")
 
 
 def shingle_sets(documents: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
@@ -135,14 +135,8 @@ def _prefix_keys(sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def group_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """Columns doc_id, n_shingles, component_id, kept for every row of ``documents`` (doc_id, text).
-
-    ``component_id`` is the smallest doc_id reachable over links, ``kept`` marks that document.
-    Texts that are null or have no word have no shingles and link with nothing. Rows that repeat
-    a doc_id share its fate; rows without a doc_id stay unlinked, have no component_id and are
-    kept. Other columns of the input are ignored.
-    """
+def _grouped(documents: DataFrame, width: int, percent: int) -> DataFrame:
+    """The result of :func:`group_near_duplicates` with content, the hash of each row's text."""
     sig = written(signatures(documents, width), "signatures")
     nodes = sig.where("node IS NOT NULL AND doc_id IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.any_value("keys").alias("keys"))
     nodes = written(nodes, "distinct-sets")
@@ -172,9 +166,30 @@ def group_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 8
     groups = join_spread(groups, merged.withColumnRenamed("node", "part"), "part", F.col("node")).select("node", "doc_id", F.coalesce("component", "part").alias("component"))
     lowest = groups.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     groups = join_spread(groups, lowest, "component", F.col("node")).select("node", "component_id")
-    result = join_spread(sig.select("doc_id", "n_shingles", "node"), groups, "node", F.col("doc_id"))
+    result = join_spread(sig.select("doc_id", "content", "n_shingles", "node"), groups, "node", F.col("doc_id"))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
-    return result.select("doc_id", "n_shingles", component.alias("component_id"), F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"))
+    return result.select("doc_id", "content", "n_shingles", component.alias("component_id"), F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"))
+
+
+def group_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """Columns doc_id, n_shingles, component_id, kept for every row of ``documents`` (doc_id, text).
+
+    ``component_id`` is the smallest doc_id reachable over links, ``kept`` marks that document.
+    Texts that are null or have no word have no shingles and link with nothing. Rows that repeat
+    a doc_id are judged each by their text; rows without a doc_id stay unlinked, have no component_id and are
+    kept. Other columns of the input are ignored.
+    """
+    return _grouped(documents, width, percent).drop("content")
+
+
+def without_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """The rows that :func:`group_near_duplicates` keeps, with all their columns.
+
+    A row is known by its doc_id and text, on which alone the verdict depends; so rows without a
+    doc_id stay, and of rows that repeat one only those go whose own text is a near duplicate.
+    """
+    kept = _grouped(documents, width, percent).where("kept").select(F.col("doc_id").alias("_id"), F.col("content").alias("_content")).distinct()
+    return documents.join(kept, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_content")), "left_semi")
 
 
 def near_duplicate_groups_job(spark: SparkSession, root: str) -> DataFrame:

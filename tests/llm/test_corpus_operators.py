@@ -71,6 +71,19 @@ def test_near_duplicates_equal_brute_force(documents, empty):
     assert near_duplicates.group_near_duplicates(empty).count() == 0
 
 
+def test_pipeline_stages_judge_rows_with_null_and_repeated_ids(spark):
+    import corpus_pipeline
+
+    own = lambda name: " ".join(f"{name}{k}" for k in range(60))
+    rows = [(1, own("a")), (2, own("b")), (2, own("a")), (2, "bad"), (None, own("c")), (None, own("d")), (None, "bad")]
+    docs = spark.createDataFrame([(i, t, "h", len(t)) for i, t in rows], "doc_id long, text string, source string, n_chars long")
+    good = corpus_pipeline.keep_good_documents(spark, docs, "")
+    assert sorted((r.doc_id or 0, r.text) for r in good.collect()) == sorted((i or 0, t) for i, t in rows if t != "bad")
+    one = corpus_pipeline.keep_one_of_each_group(spark, good, "")
+    assert one.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text) for r in one.collect()) == [(0, own("c")), (0, own("d")), (1, own("a")), (2, own("b"))]
+
+
 def test_repeated_lines_equal_brute_force(documents, empty):
     seen, want = [], {}
     near = lambda a, b: a == b or (abs(len(a) - len(b)) < 2 and any(a[:i] + a[i + (len(a) >= len(b)) :] == b[:i] + b[i + (len(b) >= len(a)) :] for i in range(max(len(a), len(b)))))
