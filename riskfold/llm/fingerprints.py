@@ -20,20 +20,40 @@ IDS_PER_RANGE = 256
 
 
 def tree_of(text: Column) -> Column:
-    """array<section: array<paragraph: array<leaf hash>>> of a text without nulls."""
+    """The sections of a text: array<struct<hash, paragraphs: array<struct<hash, leaves: array<leaf hash>>>>>."""
     leaves = lambda paragraph: F.transform(F.regexp_extract_all(paragraph, F.lit(PIECE), F.lit(0)), lambda piece: F.xxhash64(piece))
-    return F.transform(F.split(text, "\n\n"), lambda section: F.transform(F.split(section, "\n"), leaves))
+    paragraph = lambda x: let(leaves(x), lambda own: F.struct(F.xxhash64(own, F.size(own)).alias("hash"), own.alias("leaves")))
+    section = lambda x: let(F.transform(F.split(x, "\n"), paragraph), lambda own: F.struct(F.xxhash64(own["hash"], F.size(own)).alias("hash"), own.alias("paragraphs")))
+    return F.transform(F.split(text, "\n\n"), section)
 
 
 def fingerprint(tree: Column) -> Column:
     short = lambda h: F.lpad(F.lower(F.hex(h.bitwiseAND(F.lit(0xFFFFFFFF)))), 8, "0")
-    root = F.xxhash64(F.transform(tree, lambda section: F.xxhash64(F.transform(section, lambda paragraph: F.xxhash64(paragraph, F.size(paragraph))), F.size(section))), F.size(tree))
-    body = F.array_join(F.transform(tree, lambda section: F.array_join(F.transform(section, lambda paragraph: F.array_join(F.transform(paragraph, short), "")), ",")), ";")
+    root = F.xxhash64(tree["hash"], F.size(tree))
+    body = F.array_join(F.transform(tree, lambda section: F.array_join(F.transform(section["paragraphs"], lambda paragraph: F.array_join(F.transform(paragraph["leaves"], short), "")), ",")), ";")
     return F.concat(F.lpad(F.lower(F.hex(root)), 16, "0"), F.lit(":"), body)
 
 
+def differences(a: Column, b: Column) -> Column:
+    """Where two trees differ: array<struct<section, paragraph, pieces>>, all numbers counted from 0.
+
+    Only sections with different hashes are entered, and in them only such paragraphs; ``pieces`` are
+    the places of the differing leaves. A branch that one tree lacks differs from any.
+    """
+    places = lambda x, y: F.sequence(F.lit(0), F.greatest(F.size(x), F.size(y), F.lit(1)) - 1)
+    unequal = lambda x, y: F.filter(places(x, y), lambda i: ~F.get(x["hash"], i).eqNullSafe(F.get(y["hash"], i)))
+    pieces = lambda x, y: F.filter(places(x, y), lambda i: ~F.get(x, i).eqNullSafe(F.get(y, i)))
+
+    def inside(section: Column) -> Column:
+        x, y = F.get(a, section)["paragraphs"], F.get(b, section)["paragraphs"]
+        place = lambda i: F.struct(section.alias("section"), i.alias("paragraph"), pieces(F.get(x, i)["leaves"], F.get(y, i)["leaves"]).alias("pieces"))
+        return F.transform(unequal(x, y), place)
+
+    return F.flatten(F.transform(unequal(a, b), inside))
+
+
 def leaves_of(tree: Column) -> Column:
-    return F.array_distinct(F.flatten(F.flatten(tree)))
+    return F.array_distinct(F.flatten(F.flatten(F.transform(tree, lambda section: section["paragraphs"]["leaves"]))))
 
 
 def likeness(a: Column, b: Column) -> Column:

@@ -221,6 +221,14 @@ def test_fingerprints(documents, empty):
     assert fingerprints.compare_with_edit(empty).count() == 0
 
 
+def test_differing_branches_are_located(spark):
+    old = "One. Two.\nThree.\n\nFour.\nFive. Six. Seven.\n\nEight."
+    edits = [(old, []), (old.replace("Six", "6"), [(1, 1, [1])]), (old.replace("One", "1") + "\nNine.", [(0, 0, [0]), (2, 1, [0])]), (old + "\n\nTen.", [(3, 0, [0])])]
+    rows = spark.createDataFrame([(i, old, new) for i, (new, _) in enumerate(edits)], "i int, old string, new string")
+    found = rows.select("i", fingerprints.differences(fingerprints.tree_of(rows.old), fingerprints.tree_of(rows.new)).alias("d")).collect()
+    assert {r.i: [tuple(x) for x in r.d] for r in found} == {i: places for i, (_, places) in enumerate(edits)}
+
+
 def test_packing(spark):
     import itertools
 
