@@ -28,6 +28,26 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+class Scratch:
+    """The current state of an iterative job as a written table: each new state replaces the one before.
+
+    A state is removed only after its successor is complete, and only this object's own tables are.
+    """
+
+    def __init__(self, spark: SparkSession, name: str) -> None:
+        self.spark, self.name = spark, name
+        self.path: str | None = None
+
+    def write(self, df: DataFrame) -> DataFrame:
+        path = work_dir(self.spark, "llm", self.name, unique=True)
+        df.write.parquet(path)
+        if self.path:
+            old = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+            old.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(old, True)
+        self.path = path
+        return self.spark.read.schema(df.schema).parquet(path)
+
+
 def write_frames(df: DataFrame, name: str) -> str:
     """Write the binary column ``value`` as files, one per partition, rows in partition order.
 
