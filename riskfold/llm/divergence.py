@@ -14,8 +14,8 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,7 +24,7 @@ from riskfold.llm.tables import table, written
 LEAF = 8
 LEAST_DOCUMENTS = 10
 TOP_TERMS = 10
-TILE_CELLS = 1_000_000
+TILE_CELLS = 200_000
 TILE_SOURCES = 512
 HELD_TERMS = 500_000
 LEAVES_AT_ONCE = 2_000
@@ -144,28 +144,39 @@ def compare_rows(a: CountTree, b: CountTree, columns: int) -> np.ndarray:
     return sums[: a.rows, : b.rows]
 
 
-def _compare_tile(cells: pd.DataFrame) -> pd.DataFrame:
+def _compare_tile(tile: pa.Table) -> pa.Table:
     """Differences of all pairs of sources of a tile's two bands, over the terms that either band has.
 
     With each comes what a term costs that neither source has, and how many terms were compared.
     """
-    marks = cells[cells["term"].isna()].sort_values("source")
-    cells = cells[cells["term"].notna()]
+    marked = tile["term"].is_null()
+    marks, cells = tile.filter(marked).sort_by("row"), tile.filter(pc.invert(marked))
+    term = cells["term"].combine_chunks().dictionary_encode().indices.to_numpy(zero_copy_only=False)
     # Terms that many sources use come first, so that the empty cells lie together.
-    uses = cells["term"].value_counts()
-    number = pd.Series(np.arange(len(uses)), uses.index)
+    uses = np.bincount(term)
+    number = np.empty(len(uses), np.int64)
+    number[np.argsort(-uses, kind="stable")] = np.arange(len(uses))
     height = max(0, int(np.ceil(np.log2(max(1, len(uses), len(marks)) / LEAF))))
+    band, row, price = (cells[c].to_numpy() for c in ("band", "row", "price"))
     bands = []
-    for band in sorted(marks["band"].unique()):
-        own, inside = marks[marks["band"] == band], cells[cells["band"] == band]
-        rows = np.searchsorted(own["source"].to_numpy(object), inside["source"].to_numpy(object))
-        tree = CountTree(rows.astype(np.int64), number.reindex(inside["term"]).to_numpy(np.int64), inside["price"].to_numpy(np.int64), own["price"].to_numpy(np.int64), height)
-        bands.append((own["source"].to_numpy(object), tree))
+    for own in np.unique(marks["band"].to_numpy()):
+        inside = band == own
+        names = marks.filter(pc.equal(marks["band"], own))
+        rows = row[inside].astype(np.int64) - names["row"][0].as_py()
+        bands.append((names["source"].combine_chunks(), CountTree(rows, number[term[inside]], price[inside], names["price"].to_numpy(), height)))
     (names, a), (others, b) = bands[0], bands[-1]
     sums = compare_rows(a, b, len(uses))
     i, j = np.triu_indices(len(names), 1) if a is b else (x.ravel() for x in np.indices(sums.shape))
-    blank = difference(a.blank[i], b.blank[j])
-    return pd.DataFrame({"lang": marks["lang"].iloc[0], "source": names[i], "item": others[j], "value": sums[i, j], "blank": blank, "compared": len(uses)})
+    return pa.table(
+        {
+            "lang": pa.repeat(marks["lang"][0], len(i)),
+            "source": names.take(pa.array(i)),
+            "item": others.take(pa.array(j)),
+            "value": sums[i, j],
+            "blank": difference(a.blank[i], b.blank[j]),
+            "compared": pa.repeat(pa.scalar(len(uses), pa.int64()), len(i)),
+        }
+    )
 
 
 def source_divergence(documents: DataFrame, least_documents: int = LEAST_DOCUMENTS, top_terms: int = TOP_TERMS) -> DataFrame:
@@ -190,6 +201,7 @@ def source_divergence(documents: DataFrame, least_documents: int = LEAST_DOCUMEN
     whole = Window.partitionBy("lang")
     sources = sources.select(
         "*",
+        (F.row_number().over(place) - 1).alias("row"),
         F.floor((F.row_number().over(place) - 1) / TILE_SOURCES).cast("int").alias("band"),
         F.ceil(F.count("*").over(whole) / TILE_SOURCES).cast("int").alias("bands"),
         F.greatest(F.lit(1), F.ceil(F.sum("cells").over(whole) / TILE_CELLS)).cast("int").alias("blocks"),
@@ -199,12 +211,12 @@ def source_divergence(documents: DataFrame, least_documents: int = LEAST_DOCUMEN
 
     # Every tile holds one block of terms for two bands of sources, with a mark for each source.
     block = F.pmod(F.xxhash64("term"), F.col("blocks")).cast("int")
-    inside = priced.select("lang", "source", "band", "bands", "term", "price", block.alias("block"))
+    inside = priced.select("lang", F.lit(None).cast("string").alias("source"), "row", "band", "bands", "term", "price", block.alias("block"))
     blank = price(F.lit(0), F.col("total"), F.col("terms"))
-    marks = sources.select("lang", "source", "band", "bands", F.lit(None).cast("string").alias("term"), blank.alias("price"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+    marks = sources.select("lang", "source", "row", "band", "bands", F.lit(None).cast("string").alias("term"), blank.alias("price"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
     tiles = inside.unionByName(marks).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("bands") - 1)))
     tiles = tiles.groupBy("lang", "block", F.least("band", "other").alias("low"), F.greatest("band", "other").alias("high"))
-    sums = tiles.applyInPandas(_compare_tile, "lang string, source string, item string, value long, blank long, compared long")
+    sums = tiles.applyInArrow(_compare_tile, "lang string, source string, item string, value long, blank long, compared long")
     # Terms of other bands only were in none of the pair's tiles.
     sums = sums.groupBy("lang", "source", "item").agg(F.sum("value").alias("value"), F.max("blank").alias("blank"), F.sum("compared").alias("compared"))
     sums = sums.join(langs, "lang", "left").withColumn("value", F.col("value") + F.col("blank") * (F.coalesce("terms", F.lit(0)) - F.col("compared")))

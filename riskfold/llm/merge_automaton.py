@@ -33,8 +33,8 @@ from riskfold.llm.tables import PerWorker, table
 STOP = "\n"
 LAST = float("inf")
 KEPT_ARCS = 4_000_000
-KEPT_STRETCHES = 300_000
-SLICE_BYTES = 32 << 20
+KEPT_STRETCHES = 200_000
+SLICE_BYTES = 12 << 20
 # Characters whose lower case and letter class no Unicode version or composition changes.
 LATIN = re.compile("[\x21-\x7e\xc0-\xff]+")
 
