@@ -61,16 +61,17 @@ def _allow_repeated_keys(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def parse_requests(df: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> DataFrame:
+def parse_requests(df: DataFrame, features: Sequence[str] = MODEL_FEATURES, keep: Sequence[str] = ()) -> DataFrame:
     """One row per request: shape, applicant id (by-id shape), the features, valid, error.
 
     Shapes: 'flat' ``{feature: value}``; 'data' ``{"data": {feature: value}}``; 'data_by_id'
     ``{"data": {feature: {id: value}}}``; 'data_string' ``{"data": "<flat JSON>"}``. A feature
     is the JSON number under its exact name; strings, NULLs and other types count as missing.
+    ``keep`` names further columns to carry along.
     """
     _allow_repeated_keys(df.sparkSession)
     names = F.array(*[F.lit(f) for f in features])
-    staged = df.select("request_id", "received_at", _json(F.col("body")).alias("_v"))
+    staged = df.select("request_id", "received_at", *keep, _json(F.col("body")).alias("_v"))
     staged = staged.select(
         "*",
         _get(F.col("_v"), "$.data").alias("_data"),
@@ -103,8 +104,8 @@ def parse_requests(df: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> D
         ),
     )
     applicant = F.when(by_id, F.col("_key").try_cast("bigint"))
-    staged = staged.select("request_id", "received_at", "_v", "shape", applicant.alias("applicant_id"), values.alias("_vals"))
-    staged = staged.select("request_id", "received_at", "_v", "shape", "applicant_id", *[F.col("_vals")[i].alias(f) for i, f in enumerate(features)])
+    staged = staged.select("request_id", "received_at", *keep, "_v", "shape", applicant.alias("applicant_id"), values.alias("_vals"))
+    staged = staged.select("request_id", "received_at", *keep, "_v", "shape", "applicant_id", *[F.col("_vals")[i].alias(f) for i, f in enumerate(features)])
     missing = F.concat_ws(", ", *[F.when(F.col(f).isNull(), F.lit(f)) for f in features])
     valid = F.col("shape").isNotNull()
     for f in features:
@@ -114,7 +115,7 @@ def parse_requests(df: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> D
         .when(F.col("shape").isNull(), F.lit("body matches no request shape"))
         .when(~valid, F.concat(F.lit("missing or non-numeric features: "), missing))
     )
-    out = staged.select("request_id", "received_at", "shape", "applicant_id", *features, valid.alias("valid"), error.alias("error"))
+    out = staged.select("request_id", "received_at", "shape", "applicant_id", *features, valid.alias("valid"), error.alias("error"), *keep)
     return out
 
 
@@ -161,6 +162,21 @@ def score_requests_batch_job(spark: SparkSession, root: str, out_dir: str | None
     return spark.read.parquet(path)
 
 
+def request_files(spark: SparkSession, root: str) -> tuple[str, str]:
+    """Folder and file pattern of the request table, which is one file in ``root`` or a folder of part files."""
+    path = table_path(root, "score_requests")
+    in_folder = any(f.rstrip("/").split("/")[-2] == path.split("/")[-1] for f in spark.read.parquet(path).inputFiles())
+    return (path, "*.parquet") if in_folder else (root, "score_requests.parquet")
+
+
+def stream_requests(spark: SparkSession, source_dir: str, file_pattern: str = "*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
+    """Request files as a stream of rows; ``max_files_per_trigger`` bounds the size of each micro-batch."""
+    reader = spark.readStream.schema(REQUEST_SCHEMA).option("pathGlobFilter", file_pattern)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(source_dir)
+
+
 def start_request_stream(
     spark: SparkSession,
     source_dir: str,
@@ -175,10 +191,7 @@ def start_request_stream(
     ``out_dir`` as Parquet. Progress is kept in ``checkpoint_dir``: a restart resumes after
     the last committed batch, so every request is answered exactly once in the output.
     ``max_files_per_trigger`` bounds the size of each micro-batch."""
-    reader = spark.readStream.schema(REQUEST_SCHEMA).option("pathGlobFilter", file_pattern)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = reader.parquet(source_dir)
+    stream = stream_requests(spark, source_dir, file_pattern, max_files_per_trigger)
     answers = answer_requests(request_model(model), parse_requests(stream))
     writer = (
         answers.writeStream.format("parquet")
@@ -197,10 +210,7 @@ def score_requests_stream_job(spark: SparkSession, root: str, model_path: str |
 
     model, _ = served_model(spark, root, model_path)
     base = work_dir(spark, "streams", "requests", unique=True)
-    # The table is one file in ``root`` or a folder of part files.
-    path = table_path(root, "score_requests")
-    in_folder = any(f.rstrip("/").split("/")[-2] == path.split("/")[-1] for f in spark.read.parquet(path).inputFiles())
-    source, pattern = (path, "*.parquet") if in_folder else (root, "score_requests.parquet")
+    source, pattern = request_files(spark, root)
     q = start_request_stream(spark, source, model, f"{base}/answers", f"{base}/checkpoint", file_pattern=pattern)
     q.awaitTermination()
     return spark.read.parquet(f"{base}/answers").select(*ANSWER_COLUMNS)
@@ -273,7 +283,8 @@ FROM o
 """
 
 
-def _requests_sql(features: Sequence[str] = MODEL_FEATURES) -> str:
+def requests_sql(features: Sequence[str] = MODEL_FEATURES, keep: str = "") -> str:
+    """``keep``: further columns of the table, each followed by a comma."""
     numeric = "('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT')"
     any_object = " OR ".join(f"json_type(j, '$.data.{f}') = 'OBJECT'" for f in features)
     first_key = "coalesce(" + ", ".join(f"json_keys(json_extract(j, '$.data.{f}'))[1]" for f in features) + ")"
@@ -287,7 +298,7 @@ def _requests_sql(features: Sequence[str] = MODEL_FEATURES) -> str:
     missing = "concat_ws(', ', " + ", ".join(f"CASE WHEN {f} IS NULL THEN '{f}' END" for f in features) + ")"
     all_present = " AND ".join(f"{f} IS NOT NULL" for f in features)
     return f"""
-WITH r AS (SELECT request_id, received_at, CASE WHEN json_valid(body) THEN body END AS j FROM score_requests),
+WITH r AS (SELECT request_id, received_at, {keep} CASE WHEN json_valid(body) THEN body END AS j FROM score_requests),
 t AS (SELECT *, json_type(j) AS top, json_type(j, '$.data') AS dt FROM r),
 s AS (
   SELECT *,
@@ -306,8 +317,8 @@ u AS (
     CASE WHEN shape = 'data_by_id' THEN {first_key} END AS k
   FROM s
 ),
-f AS (SELECT request_id, received_at, j, shape, TRY_CAST(k AS BIGINT) AS applicant_id, {', '.join(vals)} FROM u)
-SELECT request_id, received_at, shape, applicant_id, {', '.join(features)},
+f AS (SELECT request_id, received_at, {keep} j, shape, TRY_CAST(k AS BIGINT) AS applicant_id, {', '.join(vals)} FROM u)
+SELECT request_id, received_at, {keep} shape, applicant_id, {', '.join(features)},
   coalesce(shape IS NOT NULL AND {all_present}, false) AS valid,
   CASE WHEN j IS NULL THEN 'body is not valid JSON'
        WHEN shape IS NULL THEN 'body matches no request shape'
@@ -317,4 +328,4 @@ FROM f
 
 
 # Requests in SQL: the four shapes, the by-id key and the JSON number checks.
-PARSE_SCORE_REQUESTS_SQL = _requests_sql()
+PARSE_SCORE_REQUESTS_SQL = requests_sql()
