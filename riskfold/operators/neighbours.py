@@ -1,13 +1,13 @@
 """k-nearest-neighbour search over rows of numeric features (Euclidean distance).
 
-Exact search is a blocked nested loop that Spark schedules: rows are hashed into blocks of
-about ``block_rows``; every unordered pair of blocks becomes one group of an ``applyInPandas``
-call that computes the pair's distances once with NumPy and emits, in both directions, only
-each row's ``k`` best candidates; a window per row merges the candidates of all its block
-pairs. Each row is shuffled once per block, no task holds more than two blocks and no pair
-of rows is ever materialised as a row.
-The work is still quadratic, so :func:`approximate_knn` restricts the search to rows that
-fall together on random projections.
+Both searches start from a pivot index: a few rows serve as pivots, and every row belongs to the cell
+of its nearest pivot. Cells are searched as groups that Spark schedules, in blocks of bounded size.
+
+* :func:`knn` is exact. The rows near a row in its own block bound how far its neighbours can be. By the
+  triangle inequality, most other cells have nothing within that distance, and the row is only
+  copied to the cells that may.
+* :func:`approximate_knn` builds a graph of near rows from the cells, then improves it in rounds: rows
+  with a common neighbour are compared. Its work per row does not grow with the table.
 
 Ties are broken by the smaller neighbour id; a row is never its own neighbour, but rows with
 equal values are neighbours at distance 0. Distances are computed as the square root of
@@ -21,21 +21,47 @@ import sys
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskfold.functions.expressions import hash32
 
-KNN_SCHEMA = "qid long, nid long, distance double"
+# Most rows of a block, fewest rows a cell should have, and most pivots (all are sent to every task).
+BLOCK_ROWS = 2048
+CELL_ROWS = 256
+PIVOTS = 4096
+# Cells that a row joins when the graph begins, neighbours that it keeps, and most rounds.
+JOINED_CELLS = 3
+KEPT = 12
+ROUNDS = 6
+# A round that changes a smaller share of the nearest ``k`` is the last one.
+STILL = 0.01
+# Bounds are widened by this much, as sums of squares are rounded.
+SLACK = 1e-9
+ROUNDING = 1e-14
+
+FOUND = "qid long, nid long, distance double"
 
-# The per-group search functions travel with the job, so executors need not have this
-# package installed.
+# The search functions travel with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Euclidean distances, squared differences added in column order."""
+    acc = np.zeros((len(a), len(b)))
+    for j in range(a.shape[1]):
+        diff = a[:, j : j + 1] - b[:, j][None, :]
+        acc += diff * diff
+    return np.sqrt(acc)
+
+
+def _matrix(column: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
+
+
 def _top_k_rows(dist: np.ndarray, qid: np.ndarray, rid: np.ndarray, k: int):
     """Each query row's ``k`` best columns by (distance, id); ``rid`` is sorted ascending.
 
@@ -56,155 +82,206 @@ def _top_k_rows(dist: np.ndarray, qid: np.ndarray, rid: np.ndarray, k: int):
     return qid[r[keep]], rid[c[keep]], dv[keep]
 
 
-def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Euclidean distances, squared differences added in column order."""
-    acc = np.zeros((len(a), len(b)))
-    for j in range(a.shape[1]):
-        diff = a[:, j : j + 1] - b[:, j][None, :]
-        acc += diff * diff
-    return np.sqrt(acc)
+def _search(k: int, width: int):
+    """Of a group (id, x, bound, asks), the ``k`` nearest rows with asks <> 1 of every row with asks <> 0.
 
+    Nothing beyond a row's bound is returned.
+    """
 
-def _pair_top_k(k: int, dim: int):
-    """Top-k candidates inside one unordered block pair, in both directions."""
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_id", kind="stable")
-        lo = pdf[pdf["_blk"] == pdf["_b1"]]
-        hi = pdf[pdf["_blk"] == pdf["_b2"]]
-        same = bool((pdf["_b1"] == pdf["_b2"]).iloc[0]) if len(pdf) else True
-        out_q, out_n, out_d = [], [], []
-
-        cols = [f"_f{j}" for j in range(dim)]
-
-        def vec(part):
-            return part[cols].to_numpy(dtype=np.float64)
-
-        if len(lo) == 0 or (not same and len(hi) == 0):
-            return pd.DataFrame({"qid": [], "nid": [], "distance": []})
-        lv, lid = vec(lo), lo["_id"].to_numpy(dtype=np.int64)
-        if same:
-            hv, hid = lv, lid
-        else:
-            hv, hid = vec(hi), hi["_id"].to_numpy(dtype=np.int64)
-        step = max(1, 4_000_000 // max(1, len(hid)))
-        for s in range(0, len(lid), step):
-            d = _distances(lv[s : s + step], hv)
-            d[lid[s : s + step, None] == hid[None, :]] = np.inf
-            for part, acc in zip(_top_k_rows(d, lid[s : s + step], hid, k), (out_q, out_n, out_d)):
-                acc.append(part)
-        if not same:
-            step = max(1, 4_000_000 // max(1, len(lid)))
-            for s in range(0, len(hid), step):
-                d = _distances(hv[s : s + step], lv)
-                d[hid[s : s + step, None] == lid[None, :]] = np.inf
-                for part, acc in zip(_top_k_rows(d, hid[s : s + step], lid, k), (out_q, out_n, out_d)):
-                    acc.append(part)
-        return pd.DataFrame({"qid": np.concatenate(out_q), "nid": np.concatenate(out_n), "distance": np.concatenate(out_d)})
+    def run(group: pa.Table) -> pa.Table:
+        group = group.sort_by("id")
+        ids, x, asks = group["id"].to_numpy(), _matrix(group["x"], width), group["asks"].to_numpy()
+        bound, ask, hold = group["bound"].to_numpy(), asks != 0, asks != 1
+        qid, qx, qbound, rid, rx = ids[ask], x[ask], bound[ask], ids[hold], x[hold]
+        found = []
+        step = max(1, 4_000_000 // max(1, len(rid)))
+        for at in range(0, len(qid), step):
+            part = slice(at, at + step)
+            d = _distances(qx[part], rx)
+            d[(qid[part, None] == rid) | (d > qbound[part, None])] = np.inf
+            found.append(_top_k_rows(d, qid[part], rid, k))
+        columns = [np.concatenate(c) for c in zip(*found)] or [np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)]
+        return pa.table(dict(zip(("qid", "nid", "distance"), columns)))
 
     return run
 
 
-def knn(
-    df: DataFrame,
-    id_col: str,
-    features: Sequence[str],
-    k: int,
-    partition_col: str | None = None,
-    block_rows: int = 2048,
-    seed: int = 7,
-    repeated_rows: bool = False,
-) -> DataFrame:
-    """For each row, its ``k`` nearest other rows (within the same ``partition_col`` value if
-    given): ``(id, rank, neighbour_id, distance)``, rank 1..k by ``(distance, neighbour_id)``.
-
-    With ``repeated_rows`` a row may sit in several partitions; a neighbour found in more than
-    one of them is then counted once."""
-    dim = len(features)
-    part = F.col(partition_col) if partition_col else F.lit(0)
-    feats = [F.col(c).cast("double").alias(f"_f{j}") for j, c in enumerate(features)]
-    fcols = [f"_f{j}" for j in range(dim)]
-    base = df.select(part.alias("_p"), F.col(id_col).cast("bigint").alias("_id"), *feats)
-    sizes = base.groupBy("_p").agg(F.count(F.lit(1)).alias("_n"))
-    # Blocks per partition: enough to keep a block under ``block_rows`` rows, and, for a single
-    # search, enough block pairs (s(s+1)/2) to give every core of the cluster a few groups,
-    # without going below 64 rows a block. One row per partition value: a single row without
-    # partitions; with many (one per slab) it grows with the data, so Spark picks the join by
-    # its measured size.
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    wide = math.ceil(math.sqrt(6 * cores)) if partition_col is None else 1
-    by_size = F.ceil(F.col("_n") / F.lit(block_rows))
-    by_cores = F.least(F.lit(wide), F.ceil(F.col("_n") / F.lit(64)))
-    blocks = sizes.select("_p", F.greatest(F.lit(1), by_size, by_cores).cast("int").alias("_s"))
-    keyed = base.join(blocks, "_p").withColumn(
-        "_blk", F.pmod(hash32(F.concat_ws(":", F.lit(str(seed)), F.col("_id").cast("string"))), F.col("_s")).cast("int")
-    )
-    # Each row joins the s unordered pairs (min(b, j), max(b, j)) of its block b; every pair
-    # of blocks meets in exactly one group and every distance is computed once.
-    other = F.explode(F.sequence(F.lit(0), F.col("_s") - 1)).alias("_j")
-    paired = keyed.select("_p", "_blk", "_id", *fcols, other)
-    paired = paired.select(
-        "_p", "_blk", "_id", *fcols,
-        F.least("_blk", "_j").alias("_b1"), F.greatest("_blk", "_j").alias("_b2"),
-    )
-    cands = paired.groupBy("_p", "_b1", "_b2").applyInPandas(_pair_top_k(k, dim), KNN_SCHEMA)
-    if repeated_rows:
-        cands = cands.groupBy("qid", "nid").agg(F.min("distance").alias("distance"))
-    w = Window.partitionBy("qid").orderBy("distance", "nid")
-    ranked = cands.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
-    return ranked.select(F.col("qid").alias(id_col), F.col("rank").cast("int"), F.col("nid").alias("neighbour_id"), "distance")
-
-
-def approximate_knn(
-    df: DataFrame,
-    id_col: str,
-    features: Sequence[str],
-    k: int,
-    tables: int = 6,
-    block_rows: int = 1024,
-    seed: int = 11,
-) -> DataFrame:
-    """Approximate ``k`` nearest neighbours from ``tables`` random projections.
-
-    For each projection, rows are cut into slabs of about ``block_rows`` rows along the
-    projected value (cut points from a quantile sketch) and searched exactly within their
-    slab; slabs are also shifted by half a slab so that boundary rows meet their other side.
-    Candidates of all projections are merged with exact distances. Work is
-    ``O(n * block_rows * tables)`` instead of ``O(n^2)``.
+def _nearest(found: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("qid").orderBy("distance", "nid"))
+    return found.withColumn("rank", rank).where(F.col("rank") <= k)
+
+
+def _draw(seed: int) -> Column:
+    return hash32(F.concat_ws(":", F.lit(str(seed)), F.col("id").cast("string")))
+
+
+def _pivots(rows: DataFrame, n: int, seed: int) -> np.ndarray:
+    """About the square root of ``n`` different rows, at most PIVOTS; fewer if cells would get small."""
+    count = max(1, min(PIVOTS, math.isqrt(n - 1) + 1, -(-n // CELL_ROWS)))
+    return np.unique(np.array([r["x"] for r in rows.orderBy(_draw(seed), "id").limit(count).select("x").collect()], float), axis=0)
+
+
+def _in_cells(rows: DataFrame, pivots: np.ndarray, joined: int = 1) -> DataFrame:
+    """``rows`` with near, the cells of the nearest ``joined`` pivots, and radius, the distance to the nearest."""
+    joined = min(joined, len(pivots))
+
+    def run(batches):
+        for batch in batches:
+            for at in range(0, batch.num_rows, BLOCK_ROWS):
+                part = batch.slice(at, BLOCK_ROWS)
+                d = _distances(_matrix(part["x"], pivots.shape[1]), pivots)
+                near = np.argsort(d, axis=1, kind="stable")[:, :joined]
+                cells = pa.ListArray.from_arrays(pa.array(np.arange(0, near.size + 1, joined), pa.int32()), pa.array(near.ravel(), pa.int32()))
+                yield pa.RecordBatch.from_arrays([part["id"], part["x"], cells, pa.array(d.min(axis=1))], ["id", "x", "near", "radius"])
+
+    return rows.mapInArrow(run, "id long, x array<double>, near array<int>, radius double")
+
+
+def _pieces(cells: DataFrame, count: int, size: int) -> np.ndarray:
+    """How many parts of ``size`` rows each of ``count`` cells needs; one row per cell reaches the driver."""
+    pieces = np.ones(count, np.int64)
+    for r in cells.groupBy("cell").count().collect():
+        pieces[r["cell"]] = -(-r["count"] // size)
+    return pieces
+
+
+def _of_cell(values: np.ndarray) -> Column:
+    return F.array(*[F.lit(int(v)) for v in values])[F.col("cell")]
+
+
+def _dealt(pieces: np.ndarray, seed: int) -> Column:
+    """The part of its cell that a row belongs to."""
+    return F.pmod(_draw(seed), F.greatest(_of_cell(pieces), F.lit(1))).cast("int")
+
+
+def _each(pieces: np.ndarray) -> Column:
+    return F.explode(F.sequence(F.lit(0), _of_cell(pieces) - 1))
+
+
+def _rows(df: DataFrame, id_col: str, features: Sequence[str]) -> DataFrame:
+    return df.select(F.col(id_col).cast("long").alias("id"), F.array(*[F.col(c).cast("double") for c in features]).alias("x"))
+
+
+def _visits(rows: DataFrame, pivots: np.ndarray, sizes: np.ndarray, inner: np.ndarray, outer: np.ndarray, k: int) -> DataFrame:
+    """``rows`` (id, x, cell, block, bound) with visited, the cells that may hold one of the ``k`` nearest rows.
+
+    ``sizes``, ``inner`` and ``outer``: rows of each cell, and their smallest and greatest distance to its pivot.
+    """
+    apart = _distances(pivots, pivots)
+    np.fill_diagonal(apart, np.inf)
+    full = sizes > k
+
+    def run(batches):
+        for batch in batches:
+            for at in range(0, batch.num_rows, BLOCK_ROWS):
+                part = batch.slice(at, BLOCK_ROWS)
+                cell = part["cell"].to_numpy()
+                d = _distances(_matrix(part["x"], pivots.shape[1]), pivots)
+                own = d[np.arange(len(d)), cell][:, None]
+                # A cell with more than k rows has that many neighbours no farther than its far side.
+                far = (d + outer)[:, full].min(axis=1) if full.any() else np.full(len(d), np.inf)
+                bound = np.minimum(part["bound"].to_numpy(), far) * (1 + SLACK) + SLACK
+                # Rows of another cell lie beyond the plane between the two pivots.
+                plane = (d * d - own * own - ROUNDING * (d * d + own * own)) / (2 * apart[cell])
+                least = np.maximum(np.maximum(d - outer, inner - d), plane)
+                row, visited = np.nonzero((least <= bound[:, None]) & (sizes > 0))
+                offsets = pa.array(np.searchsorted(row, np.arange(len(d) + 1)), pa.int32())
+                cells = pa.ListArray.from_arrays(offsets, pa.array(visited, pa.int32()))
+                yield pa.RecordBatch.from_arrays([part["id"], part["x"], part["cell"], part["block"], pa.array(bound), cells], ["id", "x", "cell", "block", "bound", "visited"])
+
+    return rows.mapInArrow(run, "id long, x array<double>, cell int, block int, bound double, visited array<int>")
+
+
+def knn(df: DataFrame, id_col: str, features: Sequence[str], k: int, seed: int = 7) -> DataFrame:
+    """For each row, its ``k`` nearest other rows: ``(id, rank, neighbour_id, distance)``, rank
+    1..k by ``(distance, neighbour_id)``. Features must be finite numbers."""
+    width = len(features)
+    rows = _rows(df, id_col, features).checkpoint(eager=True)
+    n = rows.count()
+    search = _search(k, width)
+    free = F.lit(math.inf).alias("bound")
+    named = lambda found: _nearest(found, k).select(F.col("qid").alias(id_col), F.col("rank").cast("int"), F.col("nid").alias("neighbour_id"), "distance")
+    if n <= BLOCK_ROWS:
+        return named(rows.select("id", "x", free, F.lit(2).alias("asks")).groupBy().applyInArrow(search, FOUND))
+    pivots = _pivots(rows, n, seed)
+    cells = _in_cells(rows, pivots).select("id", "x", F.col("near")[0].alias("cell"), "radius").checkpoint(eager=True)
+    stats = {r["cell"]: r for r in cells.groupBy("cell").agg(F.count("*").alias("n"), F.min("radius").alias("inner"), F.max("radius").alias("outer")).collect()}
+    sizes, inner, outer = (np.array([stats[c][name] if c in stats else 0 for c in range(len(pivots))]) for name in ("n", "inner", "outer"))
+    blocks = -(-sizes // BLOCK_ROWS)
+    placed = cells.withColumn("block", _dealt(blocks, seed + 1))
+
+    # Neighbours within the own block, and the distance of the k-th as a bound for all others.
+    own = placed.select("id", "x", "cell", "block", free, F.lit(2).alias("asks")).groupBy("cell", "block").applyInArrow(search, FOUND).checkpoint(eager=True)
+    bounds = own.groupBy("qid").agg(F.max("distance").alias("bound"), F.count("*").alias("held")).where(F.col("held") == k).select(F.col("qid").alias("id"), "bound")
+    bounded = placed.join(bounds, "id", "left").select("id", "x", "cell", "block", F.coalesce("bound", F.lit(math.inf)).alias("bound"))
+    visits = _visits(bounded, pivots, sizes, inner, outer, k).checkpoint(eager=True)
+
+    # Each visited block is a group. Where many rows visit a cell, they are dealt to copies of its blocks.
+    each = visits.select("id", "x", "bound", F.col("cell").alias("home"), F.col("block").alias("home_block"), F.explode("visited").alias("cell"))
+    copies = _pieces(each, len(pivots), 4 * BLOCK_ROWS)
+    asking = each.withColumns({"copy": _dealt(copies, seed + 2), "block": _each(blocks)}).where("cell <> home OR block <> home_block")
+    asking = asking.select("id", "x", "bound", "cell", "block", "copy", F.lit(1).alias("asks"))
+    held = placed.select("id", "x", free, "cell", "block", _each(copies).alias("copy"), F.lit(0).alias("asks"))
+    others = held.unionByName(asking).groupBy("cell", "block", "copy").applyInArrow(search, FOUND)
+    return named(own.unionByName(others))
+
+
+def _compare_lists(width: int):
+    """Rows that stand in one list (of id, x, bound) are compared; pairs closer than a row's bound are returned."""
+
+    def run(batches):
+        for batch in batches:
+            for at in range(0, batch.num_rows, 1000):
+                lists = batch.column(0).slice(at, 1000)
+                rows, sizes = lists.flatten(), np.diff(lists.offsets.to_numpy())
+                x, ids, bound = _matrix(rows.field("x"), width), rows.field("id").to_numpy(), rows.field("bound").to_numpy()
+                # All ordered pairs of places within each list: every row meets as many as its list has.
+                meets = np.repeat(sizes, sizes)
+                start = np.repeat(np.cumsum(sizes) - sizes, sizes)
+                first = np.repeat(np.arange(len(ids)), meets)
+                second = np.arange(len(first)) + np.repeat(start - (np.cumsum(meets) - meets), meets)
+                total = np.zeros(len(first))
+                for j in range(width):
+                    diff = x[first, j] - x[second, j]
+                    total += diff * diff
+                distance = np.sqrt(total)
+                near = (distance < bound[first]) & (ids[first] != ids[second])
+                yield pa.RecordBatch.from_arrays([pa.array(ids[first[near]]), pa.array(ids[second[near]]), pa.array(distance[near])], ["qid", "nid", "distance"])
+
+    return run
+
+
+def approximate_knn(df: DataFrame, id_col: str, features: Sequence[str], k: int, rounds: int = ROUNDS, seed: int = 11) -> DataFrame:
+    """Most of each row's ``k`` nearest other rows, as :func:`knn` returns them, with exact distances.
+
+    Every row begins with the nearest rows of a few cells. In each round, a row's neighbours, and the
+    nearest of the rows that it is a neighbour of, are compared with one another. The rounds end when few
+    neighbours change. Lists have a fixed length, so a row that is near many others stays cheap.
     """
-    rng = np.random.default_rng(seed)
-    dim = len(features)
-    n = df.count()
-    slabs = max(1, math.ceil(n / block_rows))
-    shifts = (0.0, 0.5) if slabs > 1 else (0.0,)
-    probs = {sh: [(i + sh) / slabs for i in range(1, slabs)] for sh in shifts}
-    all_probs = sorted({p for ps in probs.values() for p in ps})
-    directions = []
-    for _ in range(tables):
-        d = rng.normal(size=dim)
-        directions.append(d / np.linalg.norm(d))
-    projections = [sum(F.col(c).cast("double") * F.lit(float(w)) for c, w in zip(features, d)) for d in directions]
-    base = df.select(id_col, *features, *[p.alias(f"_proj{t}") for t, p in enumerate(projections)])
-    # One pass of mergeable quantile sketches gives the cut points of every projection and shift.
-    cut_row = base.agg(*[F.percentile_approx(f"_proj{t}", all_probs, 10000).alias(f"c{t}") for t in range(tables)]).collect()[0] if all_probs else None
-    # Every (projection, shift) gets its own slab column from one multi-column Bucketizer
-    # (binary search of the cut points in the JVM); one explode then gives each row its copy
-    # in every slab it falls in. The input is read once, not once per projection and shift.
-    in_cols, out_cols, splits, keys = [], [], [], []
-    for t in range(tables):
-        found = dict(zip(all_probs, cut_row[f"c{t}"])) if cut_row is not None else {}
-        for si, sh in enumerate(shifts):
-            cuts = sorted({float(found[p]) for p in probs[sh]})
-            out = f"_slab{t}_{si}"
-            if cuts:
-                base = base.withColumn(f"_proj{t}_{si}", F.col(f"_proj{t}"))
-                in_cols.append(f"_proj{t}_{si}")
-                out_cols.append(out)
-                splits.append([-math.inf, *cuts, math.inf])
-            else:
-                base = base.withColumn(out, F.lit(0.0))
-            keys.append(((t * len(shifts) + si) * (slabs + 1), out))
-    slabbed = Bucketizer(splitsArray=splits, inputCols=in_cols, outputCols=out_cols).transform(base) if in_cols else base
-    part_ids = F.array(*[F.lit(key) + F.col(c).cast("long") for key, c in keys])
-    stacked = slabbed.select(id_col, *features, F.explode(part_ids).alias("_part"))
-    return knn(stacked, id_col, features, k, partition_col="_part", block_rows=block_rows, seed=seed, repeated_rows=True)
+    width, kept = len(features), max(KEPT, k + 2)
+    rows = _rows(df, id_col, features).checkpoint(eager=True)
+    n = rows.count()
+    if n <= BLOCK_ROWS:
+        return knn(df, id_col, features, k, seed)
+    pivots = _pivots(rows, n, seed)
+    cells = _in_cells(rows, pivots, JOINED_CELLS).select("id", "x", F.explode("near").alias("cell")).checkpoint(eager=True)
+    block = _dealt(_pieces(cells, len(pivots), BLOCK_ROWS), seed + 1).alias("block")
+    groups = cells.select("id", "x", "cell", block, F.lit(math.inf).alias("bound"), F.lit(2).alias("asks"))
+    near = groups.groupBy("cell", "block").applyInArrow(_search(kept, width), FOUND).distinct()
+    near = _nearest(near, kept).checkpoint(eager=True)
+    for _ in range(rounds):
+        bounds = near.groupBy("qid").agg(F.max("distance").alias("far"), F.count("*").alias("held"))
+        bounds = bounds.select(F.col("qid").alias("id"), F.when(F.col("held") == kept, F.col("far")).otherwise(math.inf).alias("bound"))
+        nodes = rows.join(bounds, "id", "left").select("id", F.struct("id", "x", F.coalesce("bound", F.lit(math.inf)).alias("bound")).alias("node"))
+        # Who is in whose list: a row's neighbours, and as many rows that have it as theirs.
+        back = F.row_number().over(Window.partitionBy("nid").orderBy("distance", "qid"))
+        reverse = near.withColumn("place", back).where(F.col("place") <= kept).select(F.col("nid").alias("list"), F.col("qid").alias("id"))
+        members = near.select(F.col("qid").alias("list"), F.col("nid").alias("id")).unionByName(reverse).distinct()
+        lists = members.join(nodes, "id").groupBy("list").agg(F.collect_list("node").alias("nodes")).select("nodes")
+        closer = lists.mapInArrow(_compare_lists(width), FOUND).distinct()
+        known = near.select("qid", "nid", "distance", F.lit(0).alias("new"))
+        both = known.unionByName(closer.withColumn("new", F.lit(1))).groupBy("qid", "nid").agg(F.min("distance").alias("distance"), F.min("new").alias("new"))
+        near = _nearest(both, kept).checkpoint(eager=True)
+        if near.where((F.col("rank") <= k) & (F.col("new") == 1)).count() < STILL * n * k:
+            break
+    return near.where(F.col("rank") <= k).select(F.col("qid").alias(id_col), F.col("rank").cast("int"), F.col("nid").alias("neighbour_id"), "distance")

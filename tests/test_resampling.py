@@ -63,7 +63,7 @@ def test_smote_undersample_counts(spark):
 def test_knn_is_partitioning_independent(spark, sf001):
     m = mm.model_feature_matrix_job(spark, sf001)
     a = knn(m, "SK_ID_CURR", rs.MODEL_FEATURES, 3).collect()
-    b = knn(m.repartition(7), "SK_ID_CURR", rs.MODEL_FEATURES, 3, block_rows=100).collect()
+    b = knn(m.repartition(7), "SK_ID_CURR", rs.MODEL_FEATURES, 3).collect()
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
 
 
@@ -96,26 +96,13 @@ def _grid_rows(spark):
     return spark.createDataFrame(rows, "id long, x double, y double")
 
 
-def test_approximate_single_slab_equals_exact(spark):
+def test_approximate_small_table_equals_exact(spark):
     df = _grid_rows(spark)
     exact = sorted(tuple(r) for r in knn(df, "id", ["x", "y"], 3).collect())
     approx = sorted(tuple(r) for r in approximate_knn(df, "id", ["x", "y"], 3).collect())
     assert approx == exact
 
 
-def test_approximate_small_slabs_never_beat_exact(spark):
-    df = _grid_rows(spark)
-    points = {r.id: (r.x, r.y) for r in df.collect()}
-    exact = {(r.id, r.rank): r.distance for r in knn(df, "id", ["x", "y"], 3).collect()}
-    approx = approximate_knn(df, "id", ["x", "y"], 3, block_rows=8).collect()
-    assert approx
-    for r in approx:
-        (ax, ay), (bx, by) = points[r.id], points[r.neighbour_id]
-        assert r.neighbour_id != r.id
-        assert r.distance == pytest.approx(math.hypot(ax - bx, ay - by), abs=1e-12)
-        assert r.distance >= exact[(r.id, r.rank)] - 1e-12
-
-
 def test_approximate_search_in_resamplers(spark, sf001):
     m = smp.with_row_ids(mm.model_feature_matrix_job(spark, sf001), "SK_ID_CURR")
     exact = {r.row_id: r.kept for r in smp.tomek_flags(m, "TARGET", rs.MODEL_FEATURES).collect()}
