@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from riskfold.functions.expressions import hash32
 
@@ -51,15 +52,15 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Euclidean distances, squared differences added in column order."""
     acc = np.zeros((len(a), len(b)))
-    for j in range(a.shape[1]):
+    for j in range(min(a.shape[1], b.shape[1])):
         diff = a[:, j : j + 1] - b[:, j][None, :]
         acc += diff * diff
     return np.sqrt(acc)
 
 
-def _matrix(column: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
-    return column.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1) if len(column) else np.empty((0, 0))
 
 
 def _top_k_rows(dist: np.ndarray, qid: np.ndarray, rid: np.ndarray, k: int):
@@ -82,7 +83,7 @@ def _top_k_rows(dist: np.ndarray, qid: np.ndarray, rid: np.ndarray, k: int):
     return qid[r[keep]], rid[c[keep]], dv[keep]
 
 
-def _search(k: int, width: int):
+def _search(k: int):
     """Of a group (id, x, bound, asks), the ``k`` nearest rows with asks <> 1 of every row with asks <> 0.
 
     Nothing beyond a row's bound is returned.
@@ -90,7 +91,7 @@ def _search(k: int, width: int):
 
     def run(group: pa.Table) -> pa.Table:
         group = group.sort_by("id")
-        ids, x, asks = group["id"].to_numpy(), _matrix(group["x"], width), group["asks"].to_numpy()
+        ids, x, asks = group["id"].to_numpy(), _matrix(group["x"]), group["asks"].to_numpy()
         bound, ask, hold = group["bound"].to_numpy(), asks != 0, asks != 1
         qid, qx, qbound, rid, rx = ids[ask], x[ask], bound[ask], ids[hold], x[hold]
         found = []
@@ -129,7 +130,7 @@ def _in_cells(rows: DataFrame, pivots: np.ndarray, joined: int = 1) -> DataFrame
         for batch in batches:
             for at in range(0, batch.num_rows, BLOCK_ROWS):
                 part = batch.slice(at, BLOCK_ROWS)
-                d = _distances(_matrix(part["x"], pivots.shape[1]), pivots)
+                d = _distances(_matrix(part["x"]), pivots)
                 near = np.argsort(d, axis=1, kind="stable")[:, :joined]
                 cells = pa.ListArray.from_arrays(pa.array(np.arange(0, near.size + 1, joined), pa.int32()), pa.array(near.ravel(), pa.int32()))
                 yield pa.RecordBatch.from_arrays([part["id"], part["x"], cells, pa.array(d.min(axis=1))], ["id", "x", "near", "radius"])
@@ -158,8 +159,14 @@ def _each(pieces: np.ndarray) -> Column:
     return F.explode(F.sequence(F.lit(0), _of_cell(pieces) - 1))
 
 
+def is_vector(df: DataFrame, features: Sequence[str]) -> bool:
+    """Whether the features are one array column, which suits tables of hundreds of them."""
+    return len(features) == 1 and isinstance(df.schema[features[0]].dataType, ArrayType)
+
+
 def _rows(df: DataFrame, id_col: str, features: Sequence[str]) -> DataFrame:
-    return df.select(F.col(id_col).cast("long").alias("id"), F.array(*[F.col(c).cast("double") for c in features]).alias("x"))
+    x = F.col(features[0]) if is_vector(df, features) else F.array(*[F.col(c).cast("double") for c in features])
+    return df.select(F.col(id_col).cast("long").alias("id"), x.alias("x"))
 
 
 def _visits(rows: DataFrame, pivots: np.ndarray, sizes: np.ndarray, inner: np.ndarray, outer: np.ndarray, k: int) -> DataFrame:
@@ -176,7 +183,7 @@ def _visits(rows: DataFrame, pivots: np.ndarray, sizes: np.ndarray, inner: np.nd
             for at in range(0, batch.num_rows, BLOCK_ROWS):
                 part = batch.slice(at, BLOCK_ROWS)
                 cell = part["cell"].to_numpy()
-                d = _distances(_matrix(part["x"], pivots.shape[1]), pivots)
+                d = _distances(_matrix(part["x"]), pivots)
                 own = d[np.arange(len(d)), cell][:, None]
                 # A cell with more than k rows has that many neighbours no farther than its far side.
                 far = (d + outer)[:, full].min(axis=1) if full.any() else np.full(len(d), np.inf)
@@ -194,11 +201,10 @@ def _visits(rows: DataFrame, pivots: np.ndarray, sizes: np.ndarray, inner: np.nd
 
 def knn(df: DataFrame, id_col: str, features: Sequence[str], k: int, seed: int = 7) -> DataFrame:
     """For each row, its ``k`` nearest other rows: ``(id, rank, neighbour_id, distance)``, rank
-    1..k by ``(distance, neighbour_id)``. Features must be finite numbers."""
-    width = len(features)
+    1..k by ``(distance, neighbour_id)``. Features are columns of finite numbers, or one array column of them."""
     rows = _rows(df, id_col, features).checkpoint(eager=True)
     n = rows.count()
-    search = _search(k, width)
+    search = _search(k)
     free = F.lit(math.inf).alias("bound")
     named = lambda found: _nearest(found, k).select(F.col("qid").alias(id_col), F.col("rank").cast("int"), F.col("nid").alias("neighbour_id"), "distance")
     if n <= BLOCK_ROWS:
@@ -226,7 +232,7 @@ def knn(df: DataFrame, id_col: str, features: Sequence[str], k: int, seed: int =
     return named(own.unionByName(others))
 
 
-def _compare_lists(width: int):
+def _compare_lists():
     """Rows that stand in one list (of id, x, bound) are compared; pairs closer than a row's bound are returned."""
 
     def run(batches):
@@ -234,14 +240,14 @@ def _compare_lists(width: int):
             for at in range(0, batch.num_rows, 1000):
                 lists = batch.column(0).slice(at, 1000)
                 rows, sizes = lists.flatten(), np.diff(lists.offsets.to_numpy())
-                x, ids, bound = _matrix(rows.field("x"), width), rows.field("id").to_numpy(), rows.field("bound").to_numpy()
+                x, ids, bound = _matrix(rows.field("x")), rows.field("id").to_numpy(), rows.field("bound").to_numpy()
                 # All ordered pairs of places within each list: every row meets as many as its list has.
                 meets = np.repeat(sizes, sizes)
                 start = np.repeat(np.cumsum(sizes) - sizes, sizes)
                 first = np.repeat(np.arange(len(ids)), meets)
                 second = np.arange(len(first)) + np.repeat(start - (np.cumsum(meets) - meets), meets)
                 total = np.zeros(len(first))
-                for j in range(width):
+                for j in range(x.shape[1]):
                     diff = x[first, j] - x[second, j]
                     total += diff * diff
                 distance = np.sqrt(total)
@@ -258,7 +264,7 @@ def approximate_knn(df: DataFrame, id_col: str, features: Sequence[str], k: int,
     nearest of the rows that it is a neighbour of, are compared with one another. The rounds end when few
     neighbours change. Lists have a fixed length, so a row that is near many others stays cheap.
     """
-    width, kept = len(features), max(KEPT, k + 2)
+    kept = max(KEPT, k + 2)
     rows = _rows(df, id_col, features).checkpoint(eager=True)
     n = rows.count()
     if n <= BLOCK_ROWS:
@@ -267,7 +273,7 @@ def approximate_knn(df: DataFrame, id_col: str, features: Sequence[str], k: int,
     cells = _in_cells(rows, pivots, JOINED_CELLS).select("id", "x", F.explode("near").alias("cell")).checkpoint(eager=True)
     block = _dealt(_pieces(cells, len(pivots), BLOCK_ROWS), seed + 1).alias("block")
     groups = cells.select("id", "x", "cell", block, F.lit(math.inf).alias("bound"), F.lit(2).alias("asks"))
-    near = groups.groupBy("cell", "block").applyInArrow(_search(kept, width), FOUND).distinct()
+    near = groups.groupBy("cell", "block").applyInArrow(_search(kept), FOUND).distinct()
     near = _nearest(near, kept).checkpoint(eager=True)
     for _ in range(rounds):
         bounds = near.groupBy("qid").agg(F.max("distance").alias("far"), F.count("*").alias("held"))
@@ -278,7 +284,7 @@ def approximate_knn(df: DataFrame, id_col: str, features: Sequence[str], k: int,
         reverse = near.withColumn("place", back).where(F.col("place") <= kept).select(F.col("nid").alias("list"), F.col("qid").alias("id"))
         members = near.select(F.col("qid").alias("list"), F.col("nid").alias("id")).unionByName(reverse).distinct()
         lists = members.join(nodes, "id").groupBy("list").agg(F.collect_list("node").alias("nodes")).select("nodes")
-        closer = lists.mapInArrow(_compare_lists(width), FOUND).distinct()
+        closer = lists.mapInArrow(_compare_lists(), FOUND).distinct()
         known = near.select("qid", "nid", "distance", F.lit(0).alias("new"))
         both = known.unionByName(closer.withColumn("new", F.lit(1))).groupBy("qid", "nid").agg(F.min("distance").alias("distance"), F.min("new").alias("new"))
         near = _nearest(both, kept).checkpoint(eager=True)

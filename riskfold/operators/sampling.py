@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskfold.functions.expressions import unit_hash
-from riskfold.operators.neighbours import approximate_knn, knn
+from riskfold.operators.neighbours import approximate_knn, is_vector, knn
 from riskfold.operators.ranking import hash_rank
 
 ROW_ID = "row_id"
@@ -118,7 +118,8 @@ def smote(
     search: str = "exact",
 ) -> DataFrame:
     """``df`` plus ``floor(ratio * majority - minority)`` synthetic minority rows (none when
-    that is not positive or the minority has fewer than two rows)."""
+    that is not positive or the minority has fewer than two rows). ``features`` are number columns,
+    or one array column."""
     c = classes or class_sizes(df, label)
     if c.minority is None or c.n_minor < 2:
         return df
@@ -159,7 +160,9 @@ def smote(
             out_cols.append(synth_cols[name].alias(name))
         elif name in features:
             xv = F.col(f"_x_{name}")
-            out_cols.append((xv + F.col("_u") * (F.col(f"_y_{name}") - xv)).alias(name))
+            between = lambda a, b: a + F.col("_u") * (b - a)
+            yv = F.col(f"_y_{name}")
+            out_cols.append((F.zip_with(xv, yv, between) if is_vector(df, features) else between(xv, yv)).alias(name))
         else:
             out_cols.append(F.lit(None).cast(df.schema[name].dataType).alias(name))
     return df.unionByName(joined.select(*out_cols))

@@ -186,6 +186,7 @@ class Workspace:
     train: DataFrame
     valid: DataFrame
     folds: DataFrame
+    features: Sequence[str] = tuple(MODEL_FEATURES)
     resamples: dict = field(default_factory=dict)
     lock: threading.Lock = field(default_factory=threading.Lock)
     key_locks: dict = field(default_factory=dict)
@@ -200,8 +201,8 @@ class Workspace:
         with key_lock:
             if key not in self.resamples:
                 base = self.train if fold is None else self.folds.filter(F.col("fold") != fold).drop("fold")
-                rows = smp.resample(smp.with_row_ids(base.select(KEY, LABEL, *MODEL_FEATURES), KEY), sampler, LABEL, MODEL_FEATURES, seed=SEED)
-                kept = rows.select(smp.ROW_ID, LABEL, *MODEL_FEATURES).checkpoint(eager=True)
+                rows = smp.resample(smp.with_row_ids(base.select(KEY, LABEL, *self.features), KEY), sampler, LABEL, self.features, seed=SEED)
+                kept = rows.select(smp.ROW_ID, LABEL, *self.features).checkpoint(eager=True)
                 self.sizes[key] = kept.count()
                 self.resamples[key] = in_fixed_order(kept, smp.ROW_ID, self.sizes[key]).drop(smp.ROW_ID).checkpoint(eager=True)
             return self.resamples[key]
@@ -244,15 +245,19 @@ def workspace(spark: SparkSession, root: str) -> Workspace:
     key = (spark.sparkContext.applicationId, root, input_state(spark, root))
     with _GUARD:
         if key not in _WORKSPACES:
-            m, prep = model_matrix(spark, root)
-            split = sized(smp.train_valid_split(m, KEY, 0.3, SEED).checkpoint(eager=True))
-            train = split.filter(F.col("split") == "train").drop("split")
-            valid = split.filter(F.col("split") == "valid").drop("split")
-            folds = sized(smp.stratified_folds(train, KEY, LABEL, FOLDS, SEED).checkpoint(eager=True))
-            _WORKSPACES[key] = Workspace(spark, root, prep, train, valid, folds)
+            _WORKSPACES[key] = workspace_of(spark, root, *model_matrix(spark, root))
         return _WORKSPACES[key]
 
 
+def workspace_of(spark: SparkSession, root: str, matrix: DataFrame, prep: PrepareFeatures, features: Sequence[str] = MODEL_FEATURES) -> Workspace:
+    """Split and folds of a prepared matrix (key, label, features)."""
+    split = sized(smp.train_valid_split(matrix, KEY, 0.3, SEED).checkpoint(eager=True))
+    train = split.filter(F.col("split") == "train").drop("split")
+    valid = split.filter(F.col("split") == "valid").drop("split")
+    folds = sized(smp.stratified_folds(train, KEY, LABEL, FOLDS, SEED).checkpoint(eager=True))
+    return Workspace(spark, root, prep, train, valid, folds, features)
+
+
 # ---------------------------------------------------------------------------------------
 # Runs
 # ---------------------------------------------------------------------------------------
@@ -288,7 +293,7 @@ def execute_run(ws: Workspace, run: Run, threads: int = 8) -> RunResult:
 
         def one(task):
             c, f = task
-            assembler, model = fit(c, ws.resampled(run.sampler, f), n_rows=ws.sizes[(run.sampler, f)])
+            assembler, model = fit(c, ws.resampled(run.sampler, f), ws.features, n_rows=ws.sizes[(run.sampler, f)])
             held_out = ws.folds.filter(F.col("fold") == f)
             return c.name, f, f2_of(predict(assembler, model, held_out))
 
@@ -303,7 +308,7 @@ def execute_run(ws: Workspace, run: Run, threads: int = 8) -> RunResult:
         chosen = run.candidates[0]
         fold_scores = {}
     rows = ws.resampled(run.sampler, None)
-    assembler, model = fit(chosen, rows, n_rows=ws.sizes[(run.sampler, None)])
+    assembler, model = fit(chosen, rows, ws.features, n_rows=ws.sizes[(run.sampler, None)])
     train_score = f2_of(predict(assembler, model, ws.train))
     test_score = f2_of(predict(assembler, model, ws.valid))
     pipeline = PipelineModel(stages=[ws.prep, assembler, model])
@@ -377,7 +382,10 @@ def run_results(spark: SparkSession, root: str, runs: Sequence[Run], threads: in
 
 
 def model_leaderboard(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    results = run_results(spark, root, leaderboard_runs())
+    return write_leaderboard(spark, run_results(spark, root, leaderboard_runs()), out_dir)
+
+
+def write_leaderboard(spark: SparkSession, results: Sequence[RunResult], out_dir: str | None = None) -> DataFrame:
     board = spark.createDataFrame([(r.run.model, "F-Beta", r.train_score, r.test_score) for r in results], LEADERBOARD_SCHEMA)
     path = out_dir or work_dir(spark, "tables", "leaderboard", unique=True)
     board.coalesce(1).write.mode("errorifexists").parquet(path)
@@ -412,7 +420,7 @@ def forest_importances(df: DataFrame, features: Sequence[str], seed: int, trees:
     return df.sparkSession.createDataFrame([(f, float(v)) for f, v in zip(features, imp)], "feature string, importance double")
 
 
-def _ranked(imp: DataFrame) -> DataFrame:
+def ranked(imp: DataFrame) -> DataFrame:
     from pyspark.sql import Window
 
     # One row per feature: the window is over a table the width of the feature list.
@@ -420,6 +428,14 @@ def _ranked(imp: DataFrame) -> DataFrame:
     return imp.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
+def write_ranking(importances: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Write the ranked features, the ten best marked as selected."""
+    out = importances.withColumn("selected", F.col("rank") <= 10).select("feature", "importance", "rank", "selected")
+    path = out_dir or work_dir(out.sparkSession, "tables", "feature_ranking", unique=True)
+    out.coalesce(1).write.mode("errorifexists").parquet(path)
+    return out.sparkSession.read.parquet(path)
+
+
 def select_features_by_importance(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Rank the scaled table's features by forest importance after split and SMOTE-Tomek."""
     table = scaled_training_table_job(spark, root)
@@ -428,11 +444,8 @@ def select_features_by_importance(spark: SparkSession, root: str, out_dir: str |
     train = split.filter(F.col("split") == "train").drop("split")
     balanced = smp.smote_tomek(smp.with_row_ids(train, KEY), LABEL, features, seed=SEED).filter("kept")
     balanced = balanced.select(smp.ROW_ID, LABEL, *features).checkpoint(eager=True)
-    ranked = _ranked(forest_importances(balanced, features, seed=0, id_col=smp.ROW_ID))
-    out = ranked.withColumn("selected", F.col("rank") <= 10).select("feature", "importance", "rank", "selected")
-    path = out_dir or work_dir(spark, "tables", "feature_ranking", unique=True)
-    out.coalesce(1).write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    importances = ranked(forest_importances(balanced, features, seed=0, id_col=smp.ROW_ID))
+    return write_ranking(importances, out_dir)
 
 
 def forest_importance_top20_job(spark: SparkSession, root: str) -> DataFrame:
@@ -440,8 +453,8 @@ def forest_importance_top20_job(spark: SparkSession, root: str) -> DataFrame:
 
     table = imputed_table_job(spark, root)
     features = [c for c in table.columns if c not in (KEY, LABEL)]
-    ranked = _ranked(forest_importances(table, features, seed=SEED)).filter(F.col("rank") <= 20)
-    return ranked.select("feature", "importance", F.bround("importance", 2).alias("importance_2dp"), "rank")
+    importances = ranked(forest_importances(table, features, seed=SEED)).filter(F.col("rank") <= 20)
+    return importances.select("feature", "importance", F.bround("importance", 2).alias("importance_2dp"), "rank")
 
 
 def fold_importance_top40_job(spark: SparkSession, root: str) -> DataFrame:
@@ -454,14 +467,6 @@ def fold_importance_top40_job(spark: SparkSession, root: str) -> DataFrame:
     per_fold = parts[0]
     for p in parts[1:]:
         per_fold = per_fold.unionByName(p)
-    mean = _ranked(per_fold.groupBy("feature").agg(F.avg("importance").alias("importance"))).filter(F.col("rank") <= 40)
+    mean = ranked(per_fold.groupBy("feature").agg(F.avg("importance").alias("importance"))).filter(F.col("rank") <= 40)
     top = mean.select("feature", F.col("importance").alias("mean_importance"), "rank")
     return per_fold.join(F.broadcast(top), "feature").select("feature", "fold", "importance", "mean_importance", "rank")
-
-
-def select_and_compare_models_job(spark: SparkSession, root: str) -> DataFrame:
-    """Write the scaled training table and the feature ranking, train and save the seven runs,
-    and write the leaderboard."""
-    select_features_by_importance(spark, root)
-    return model_leaderboard(spark, root)
-
