@@ -4,14 +4,17 @@ The markup is stripped into lines, one per block. Each line weighs as many chara
 outside links; menus, footers, forms, notices, adverts, comments and the like weigh nothing.
 Sums of the weights over a sliding window of lines surge where the article begins and dive
 where it ends; the text between the two points is kept. Short lines do not end an article inside its
-own container, and pieces of one container belong together, whatever stands between them. Where a page marks its article, lines
-outside the mark weigh nothing, so the points fall on the mark.
+own container, and pieces of one container belong together, whatever stands between them.
+
+Two kinds of markup only give hints. Where a page marks its article, lines outside the mark weigh nothing. A part that is named like an aside but holds most
+of the page's text is no aside; comments always are.
 """
 
 from __future__ import annotations
 
 import re
 from html import unescape
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -23,12 +26,13 @@ WINDOW = 3
 SURGE = 80
 
 # Elements whose content is never shown as text, or never belongs to an article.
-OPAQUE = "script style noscript template svg math iframe object canvas video audio textarea select title head".split()
+OPAQUE = "script style noscript template svg math iframe object canvas video audio textarea select title".split()
 ASIDE = "nav aside footer form button dialog menu".split()
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr img".split())
 PARTS = set("div section ul ol dl table form header footer nav aside main article".split())
 
+COMMENTS = re.compile(r"(?<![a-z])(?:comments?|commentlist|disqus|respond)(?![a-z])")
 # Words in class, id or role that name a part of the page outside the article.
 NAMES = re.compile(
     r"(?<![a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|newsletter|subscri\w*|signup|sidebar\w*|menu|nav|navbar|navigation|"
@@ -43,39 +47,50 @@ MARKUP = re.compile(
 )
 
 
-def _outside(tag: str, rest: str, in_article: bool) -> bool:
+class Line(NamedTuple):
+    text: str
+    weight: int
+    #: Number of the innermost part around the line, or of the outermost marked article.
+    part: int
+    marked: bool
+    #: Number of the innermost aside around the line; 0 outside all asides.
+    aside: int
+
+
+def _aside(tag: str, rest: str, in_article: bool) -> tuple[bool, bool]:
+    """Whether an element is an aside, and whether it is one however much text it holds."""
     if tag in ASIDE or (tag == "header" and not in_article):
-        return True
+        return True, tag != "form"
     if not rest:
-        return False
+        return False, False
     names = " ".join(ATTRIBUTE.findall(rest)).lower()
-    return bool(names and tag not in ("body", "html", "article", "main") and NAMES.search(names)) or HIDDEN.search(rest) is not None
+    if tag not in ("body", "html") and COMMENTS.search(names) or HIDDEN.search(rest):
+        return True, True
+    return tag not in ("body", "html", "article", "main") and NAMES.search(names) is not None, False
 
 
-def page_lines(html: str) -> tuple[list[tuple[str, int, bool, tuple[int, ...]]], bool]:
-    """(text, weight, inside a marked article, numbers of the parts around it) per line, blank where a part begins or ends."""
-    lines: list[tuple[str, int, bool, tuple[int, ...]]] = []
-    around: tuple[int, ...] = ()
+def page_lines(html: str) -> tuple[list[Line], list[int], list[tuple[int, bool]]]:
+    """The lines of a page; the last part inside each part; and of each aside the one around it and
+    whether it always is one. Parts and asides are numbered as they open, so what is kept grows with the page."""
+    lines: list[Line] = []
+    last, asides = [-1], [(0, False)]
+    part = aside = mark = linked = 0
     pieces: list[str] = []
-    linked = 0
-    opened: list[tuple[str, bool]] = []
+    #: Open elements, each with the part, aside and mark around it.
+    opened: list[tuple[str, int, int, int]] = []
     depth: dict[str, int] = {}
-    outside = 0
-
-    def inside() -> bool:
-        return bool(depth.get("article") or depth.get("main"))
 
     def end_line() -> None:
         nonlocal linked
         text = " ".join("".join(pieces).split())
         if text:
-            lines.append((text, max(0, len(text) - linked), inside(), around))
+            lines.append(Line(text, len(text) if mark else max(0, len(text) - linked), mark or part, mark > 0, aside))
         pieces.clear()
         linked = 0
 
     def add(raw: str) -> None:
         nonlocal linked
-        if raw and not outside:
+        if raw:
             text = unescape(raw)
             pieces.append(text)
             if depth.get("a"):
@@ -91,79 +106,88 @@ def page_lines(html: str) -> tuple[list[tuple[str, int, bool, tuple[int, ...]]],
         if tag == "br":
             pieces.append(" ")
             continue
-        if tag not in INLINE:
+        found = (False, False)
+        opens = not m["end"] and tag not in VOID and not m["rest"].endswith("/")
+        if opens:
+            found = _aside(tag, m["rest"], mark > 0)
+        if tag not in INLINE or found[0] or (m["end"] and opened and opened[-1][0] == tag and opened[-1][2] != aside):
             end_line()
-        if tag in PARTS:
-            lines.append(("", 0, inside(), around))
-        if m["end"]:
-            if depth.get(tag):
-                name = ""
-                while name != tag:
-                    name, was_outside = opened.pop()
-                    depth[name] -= 1
-                    outside -= was_outside
-                    if name in PARTS:
-                        around = around[:-1]
-        elif tag not in VOID and not m["rest"].endswith("/"):
-            apart = _outside(tag, m["rest"], inside())
-            opened.append((tag, apart))
+        if opens:
+            opened.append((tag, part, aside, mark))
             depth[tag] = depth.get(tag, 0) + 1
-            outside += apart
             if tag in PARTS:
-                around = (*around, m.start())
+                last.append(-1)
+                part = len(last) - 1
+                if tag in ("article", "main") and not mark:
+                    mark = part
+            if found[0]:
+                asides.append((aside, found[1]))
+                aside = len(asides) - 1
+        elif m["end"] and depth.get(tag):
+            name = ""
+            while name != tag:
+                name, before, aside, mark = opened.pop()
+                depth[name] -= 1
+                if before != part:
+                    last[part] = len(last) - 1
+                part = before
     add(html[at:])
     end_line()
-    return lines, any(text and marked for text, _, marked, _ in lines)
-
-
-def _marked_text(lines: list[tuple[str, int, bool, tuple[int, ...]]]) -> str:
-    # Blank lines inside the mark only separate parts of the one article.
-    inside = [(text, len(text) if here else 0) for text, _, here, _ in lines if text or not here]
-    weights = [weight for _, weight in inside]
-    best, i = (0, 0, 0), 0
-    while i < len(weights):
-        start = i
-        while i < len(weights) and any(weights[i : i + WINDOW]):
-            i += 1
-        best = max(best, (sum(weights[start:i]), -start, i))
-        i += 1
-    return " ".join(text for text, weight in inside[-best[1] : best[2]] if weight)
+    return lines, [len(last) - 1 if x < 0 else x for x in last], asides
+
+
+def _article_lines(html: str) -> tuple[list[Line], list[int]]:
+    """The lines outside asides, weighed, and the last part inside each part."""
+    lines, last, asides = page_lines(html)
+    held = [0] * len(asides)
+    for line in lines:
+        held[line.aside] += line.weight
+    for number in range(len(asides) - 1, 0, -1):
+        held[asides[number][0]] += held[number]
+    apart = [False]
+    for number, (around, always) in enumerate(asides[1:], 1):
+        apart.append(apart[around] or always or 2 * held[number] <= held[0])
+    lines = [line for line in lines if not apart[line.aside]]
+    if any(line.marked for line in lines):
+        lines = [line if line.marked else line._replace(weight=0) for line in lines]
+    return lines, last
 
 
 def main_text(html: str | None) -> str:
     """The article's blocks joined by one space; empty for a page without text or a null."""
-    lines, marked = page_lines(html or "")
-    if marked:
-        return _marked_text(lines)
-    lines = [line for line in lines if line[0]]
-    weights, around = [line[1] for line in lines], [line[3] for line in lines]
+    lines, last = _article_lines(html or "")
+    weights = [line.weight for line in lines]
     sums = [sum(weights[i : i + WINDOW]) for i in range(len(weights))]
     if not sums or not max(sums):
         return ""
     surge = min(SURGE, max(sums))
     dive = (surge + 1) // 2
-    within = lambda i, parts: any(around[i][: len(part)] == part for part in parts)
+    within = lambda i, parts: any(part <= lines[i].part <= last[part] for part in parts)
     # Each piece: its lines, and the parts of the page that hold its heavy lines.
-    pieces: list[tuple[list[int], set[tuple[int, ...]]]] = []
+    pieces: list[tuple[list[int], set[int]]] = []
     i = 0
     while i < len(sums):
         if sums[i] < surge:
             i += 1
             continue
-        start, parts = i, {around[max(range(i, min(i + WINDOW, len(sums))), key=weights.__getitem__)]}
+        start, parts = i, {lines[max(range(i, min(i + WINDOW, len(sums))), key=weights.__getitem__)].part}
         while i < len(sums) and (sums[i] >= dive or (weights[i] and within(i, parts))):
-            if weights[i] >= dive:
-                parts.add(around[i])
+            if weights[i] >= dive and not within(i, parts):
+                parts.add(lines[i].part)
             i += 1
         while not weights[start] or not within(start, parts):
             start += 1
+        after = pieces[-1][0][-1] if pieces else -1
+        # A title or another short line that begins the article's own part stays with it.
+        while start - 1 > after and weights[start - 1] and lines[start].part and lines[start - 1].part == lines[start].part:
+            start -= 1
         if pieces and pieces[-1][1] & parts:
-            between = [k for k in range(pieces[-1][0][-1] + 1, start) if weights[k] and within(k, parts)]
+            between = [k for k in range(after + 1, start) if weights[k] and within(k, parts)]
             pieces[-1] = (pieces[-1][0] + between + list(range(start, i)), pieces[-1][1] | parts)
         else:
             pieces.append((list(range(start, i)), parts))
     best = max(pieces, key=lambda piece: sum(weights[k] for k in piece[0]))[0]
-    return " ".join(lines[k][0] for k in best)
+    return " ".join(lines[k].text for k in best if weights[k] or not lines[best[0]].marked)
 
 
 def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:

@@ -166,6 +166,39 @@ def test_main_text(spark):
     assert [tuple(r) for r in extract_main_text(rows).collect()] == [(1, "é ü", 3), (2, "", 0), (3, "", 0), (None, "", 0)]
 
 
+STORY = "<h1>A title</h1><p>" + "Words of the story go on. " * 9 + "</p><p>Short end.</p>"
+PLAIN = "A title " + " ".join(["Words of the story go on."] * 9) + " Short end."
+LEGAL = "<footer>Legal text of the site that is long enough to look like an article if it were one.</footer>"
+
+
+@pytest.mark.parametrize("mark", ["article", "div", "main"])
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<body><div class='site has-sidebar'>{}</div>" + LEGAL,
+        "<form action=/ method=post><div>{}</div></form>" + LEGAL,
+        "<head><title>Site</title><meta name=a>{}",
+        "{}<article class='comment'><p>" + "I disagree with this. " * 40 + "</p></article>",
+        "<div id=comments><p>" + "I disagree with this. " * 40 + "</p></div>{}",
+        "<div class=related><p>Another story that may be of interest to the reader</p></div>{}" + LEGAL,
+    ],
+)
+def test_main_text_of_common_layouts(page, mark):
+    assert main_text(page.format(f"<{mark}>{STORY}</{mark}>")) == PLAIN
+
+
+def test_given_pages_need_no_marks(spark, sf001):
+    pages = [r.html or "" for r in spark.read.parquet(f"{sf001}/pages.parquet").select("html").collect()]
+    same = [main_text(h) == main_text(re.sub(r"<(/?)(article|main)\b", r"<\1div", h)) for h in pages]
+    assert sum(same) >= 0.99 * len(same)
+
+
+def test_main_text_of_deep_and_empty_tables(spark):
+    assert main_text("<div>" * 20_000 + STORY) == PLAIN
+    assert main_text("<div>Words of this part. " * 5_000).count("part.") == 5_000
+    assert extract_main_text(spark.createDataFrame([], "page_id long, html string")).count() == 0
+
+
 def test_merge_replay_equals_the_library(spark, documents):
     import tiktoken
 
