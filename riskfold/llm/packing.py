@@ -11,6 +11,7 @@ import os
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,7 +22,7 @@ BUCKETS = 12
 TOKEN_BUDGET = 65_536
 FINE_LENGTHS = 256
 GROUP_DOCUMENTS = 20_000
-ID_BYTES = 4
+SLICE_ROWS = 4000
 
 
 def length_bin(n: Column) -> Column:
@@ -86,13 +87,11 @@ def pack_batches(documents: DataFrame, length: str = "n_tokens", buckets: int =
 def with_token_counts(documents: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     """doc_id and n_tokens, the tokenizer's ids of the whole text without an end mark; a null text has none."""
     with open(tokenizer_path or f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json") as lines:
-        tokenizer = PerWorker(documents.sparkSession, lines.read(), CachedTokenizer)
+        tokenizer = PerWorker(documents.sparkSession, lines.read(), lambda definition: CachedTokenizer(definition, counts=True))
 
     def count(texts: pd.Series) -> pd.Series:
-        sizes = []
-        for at in range(0, len(texts), 500):
-            sizes += [len(ids) // ID_BYTES for ids in tokenizer.get().encode(texts.iloc[at : at + 500].tolist())]
-        return pd.Series(sizes, dtype="int64")
+        parts = [tokenizer.get().lengths(pa.array(texts.iloc[at : at + SLICE_ROWS], pa.large_string())) for at in range(0, len(texts), SLICE_ROWS)]
+        return pd.Series(np.concatenate(parts) if parts else [], dtype="int64")
 
     return written(documents.select("doc_id", F.pandas_udf(count, "long")(F.coalesce("text", F.lit(""))).alias("n_tokens")), "lengths")
 

@@ -24,6 +24,8 @@ from array import array
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -169,9 +171,13 @@ class CachedTokenizer:
     whatever its case and punctuation, and need not normalise it. Other stretches go to the
     library as they are, and so do whole texts with a control character on which the two notions
     of white space differ.
+
+    With ``counts``, only the number of ids is kept, for :meth:`lengths` in place of :meth:`encode`.
     """
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: str, counts: bool = False) -> None:
+        self.kept = len if counts else lambda encoded: array("I", encoded.ids).tobytes()
+        self.joined = sum if counts else b"".join
         # Spark runs a worker on each core; threads of the library would only compete with them.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.whole = Tokenizer.from_str(definition)
@@ -187,21 +193,21 @@ class CachedTokenizer:
         self._forget()
 
     def _forget(self) -> None:
-        self.stretches: dict[str, bytes] = {}
-        self.pieces: dict[str, bytes] = {}
+        self.stretches: dict[str, bytes | int] = {}
+        self.pieces: dict[str, bytes | int] = {}
         self.characters = 0
 
-    def _encode_into(self, known: dict[str, bytes], library: Tokenizer, new: set[str]) -> None:
+    def _encode_into(self, known: dict[str, bytes | int], library: Tokenizer, new: set[str]) -> None:
         texts = list(new)
         encoded = library.encode_batch_fast(texts, add_special_tokens=False)
-        known.update((t, array("I", e.ids).tobytes()) for t, e in zip(texts, encoded))
+        known.update(zip(texts, map(self.kept, encoded)))
         self.characters += sum(map(len, texts))
 
     def _learn(self, new: set[str]) -> None:
         latin = {s: self.pattern.findall(s.lower()) for s in new if LATIN.fullmatch(s)} if self.pattern else {}
         if latin:
             self._encode_into(self.pieces, self.plain, set().union(*latin.values()).difference(self.pieces))
-        self.stretches.update((s, b"".join(map(self.pieces.__getitem__, p))) for s, p in latin.items())
+        self.stretches.update((s, self.joined(map(self.pieces.__getitem__, p))) for s, p in latin.items())
         self.characters += sum(map(len, latin))
         self._encode_into(self.stretches, self.whole, new.difference(latin))
 
@@ -212,6 +218,18 @@ class CachedTokenizer:
         self._learn(set().union(*cut).difference(self.stretches))
         return [b"".join(map(self.stretches.__getitem__, s)) for s in cut]
 
+    def lengths(self, texts: pa.Array) -> np.ndarray:
+        """Number of ids of each text. Only distinct stretches are looked up, once per call."""
+        if self.characters > CACHED_CHARACTERS:
+            self._forget()
+        cut = pc.ascii_split_whitespace(texts.cast(pa.large_string()))
+        coded = cut.flatten().dictionary_encode()
+        stretches = coded.dictionary.to_pylist()
+        self._learn(set(stretches).difference(self.stretches))
+        sizes = np.fromiter(map(self.stretches.__getitem__, stretches), np.int64, len(stretches))
+        upto = np.r_[0, np.cumsum(sizes[coded.indices.to_numpy(zero_copy_only=False)])]
+        return np.diff(upto[cut.offsets.to_numpy() - cut.offsets[0].as_py()])
+
 
 def write_token_shards(documents: DataFrame, tokenizer_path: str, end: int = END, shard_bytes: int = SHARD_BYTES) -> str:
     """Encode the texts of ``documents`` (doc_id, text), each followed by the id ``end``; returns the folder.
