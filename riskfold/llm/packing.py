@@ -22,7 +22,7 @@ BUCKETS = 12
 TOKEN_BUDGET = 65_536
 FINE_LENGTHS = 256
 GROUP_DOCUMENTS = 20_000
-SLICE_ROWS = 4000
+SLICE_ROWS = 2000
 
 
 def length_bin(n: Column) -> Column:
