@@ -16,13 +16,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskfold.llm.tables import PerWorker, table, written
-from riskfold.llm.token_index import CachedTokenizer
+from riskfold.llm.token_index import SLICE_ROWS, CachedTokenizer
 
 BUCKETS = 12
 TOKEN_BUDGET = 65_536
 FINE_LENGTHS = 256
 GROUP_DOCUMENTS = 20_000
-SLICE_ROWS = 2000
 
 
 def length_bin(n: Column) -> Column:

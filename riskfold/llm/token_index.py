@@ -2,7 +2,8 @@
 
 A shard file holds the documents of one range of ids, in ascending order, as Zstandard frames:
 
-* a JSON header with the number of tokens, bit planes and documents,
+* a JSON header with the shard's place among all shards and its number of tokens, bit planes and
+  documents,
 * the document ids and the offset of each document's first token (64-bit little-endian; a null
   id is stored as the smallest integer),
 * one bit plane per binary digit of the largest token id, highest digit first. Plane k holds that
@@ -28,6 +29,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -39,8 +41,7 @@ END = 2
 SHARD_BYTES = 24 << 20
 CACHED_CHARACTERS = 8_000_000
 NO_ID = np.iinfo(np.int64).min
-# What white-space splitting of Python also takes for white space, unlike the tokenizer.
-SEPARATORS = re.compile("[\x1c-\x1f]")
+SLICE_ROWS = 2000
 # Characters whose lower case and letter class no Unicode version or composition changes.
 LATIN = re.compile("[\x21-\x7e\xc0-\xff]+")
 
@@ -57,10 +58,11 @@ class WaveletMatrix:
         digits = max(1, int(ids.max()).bit_length()) if len(ids) else 1
         for digit in reversed(range(digits)):
             ones = (ids >> ids.dtype.type(digit)) & ids.dtype.type(1) == 1
-            padded = np.zeros(-(-len(ids) // BLOCK) * BLOCK, np.uint8)
-            padded[: len(ids)] = ones
-            planes.append(np.packbits(padded, bitorder="little"))
-            counts.append(np.r_[0, np.cumsum(padded.reshape(-1, BLOCK).sum(axis=1, dtype=np.int64))].astype(np.uint32))
+            plane = np.zeros(-(-len(ids) // BLOCK) * BLOCK // 8, np.uint8)
+            plane[: -(-len(ids) // 8)] = np.packbits(ones, bitorder="little")
+            planes.append(plane)
+            in_words = np.bitwise_count(plane.view(np.uint64)).reshape(-1, BLOCK // 64)
+            counts.append(np.r_[0, np.cumsum(in_words.sum(axis=1, dtype=np.int64))].astype(np.uint32))
             ids = np.concatenate([ids[~ones], ids[ones]])
         return cls(int(len(ids)), planes, counts)
 
@@ -131,18 +133,18 @@ class WaveletMatrix:
         return ids
 
 
-def shard_frames(doc_ids: np.ndarray, starts: np.ndarray, ids: np.ndarray) -> list[bytes]:
+def shard_frames(number: int, doc_ids: np.ndarray, starts: np.ndarray, ids: np.ndarray) -> list[bytes]:
     matrix = WaveletMatrix.of(ids)
     pack = zstandard.ZstdCompressor(level=1).compress
-    head = {"tokens": matrix.size, "planes": len(matrix.planes), "documents": len(doc_ids)}
+    head = {"shard": number, "tokens": matrix.size, "planes": len(matrix.planes), "documents": len(doc_ids)}
     parts = [json.dumps(head).encode(), doc_ids.astype("<i8").tobytes(), starts.astype("<i8").tobytes()]
     for plane, counts in zip(matrix.planes, matrix.counts):
         parts += [plane.tobytes(), counts.astype("<u4").tobytes()]
     return [pack(part) for part in parts]
 
 
-def open_shard(content: bytes) -> tuple[np.ndarray, np.ndarray, WaveletMatrix]:
-    """Document ids, offsets of their first tokens and the matrix of a shard file."""
+def open_shard(content: bytes) -> tuple[int, np.ndarray, np.ndarray, WaveletMatrix]:
+    """Number, document ids, offsets of their first tokens and the matrix of a shard file."""
     stream = zstandard.ZstdDecompressor().stream_reader(io.BytesIO(content), read_across_frames=True)
     plain = io.BufferedReader(stream).read()
     head, at = json.JSONDecoder().raw_decode(plain[:200].decode("latin-1"))
@@ -159,18 +161,17 @@ def open_shard(content: bytes) -> tuple[np.ndarray, np.ndarray, WaveletMatrix]:
     for _ in range(head["planes"]):
         planes.append(take("u1", blocks * BLOCK // 8))
         counts.append(take("<u4", blocks + 1))
-    return doc_ids, starts, WaveletMatrix(head["tokens"], planes, counts)
+    return head["shard"], doc_ids, starts, WaveletMatrix(head["tokens"], planes, counts)
 
 
 class CachedTokenizer:
-    """Ids of whole texts from a tokenizer that never joins characters across white space.
+    """Ids of whole texts, each distinct stretch between blanks being encoded only once.
 
-    Each distinct stretch between blanks is encoded once and kept as bytes (32-bit ids); texts are
-    put together from these. If the tokenizer lower-cases and then splits by a pattern, both are
-    done here for new stretches of Latin characters, so that the library encodes each word once,
-    whatever its case and punctuation, and need not normalise it. Other stretches go to the
-    library as they are, and so do whole texts with a control character on which the two notions
-    of white space differ.
+    That is done for tokenizers that lower-case and then split by a pattern without white space, so
+    that no token spans a blank. New stretches of Latin characters are lower-cased and split here:
+    the library then encodes each word once, whatever its case and punctuation, and need not
+    normalise it. Other stretches go to the library as they are. For any other tokenizer, the
+    stretches are whole texts.
 
     With ``counts``, only the number of ids is kept, for :meth:`lengths` in place of :meth:`encode`.
     """
@@ -187,9 +188,11 @@ class CachedTokenizer:
         split = ((parts.get("pre_tokenizer") or {}).get("pretokenizers") or [{}])[0]
         self.pattern = None
         if normalizers == ["NFC", "Replace", "Lowercase"] and (split.get("type"), split.get("behavior"), split.get("invert")) == ("Split", "Removed", True):
-            self.pattern = regex.compile(split["pattern"]["Regex"])
-            self.plain = Tokenizer.from_str(json.dumps(parts | {"normalizer": None}))
-            self.plain.encode_special_tokens = True
+            pattern = regex.compile(split["pattern"]["Regex"])
+            if not pattern.search(" \t\n\v\f\r"):
+                self.pattern = pattern
+                self.plain = Tokenizer.from_str(json.dumps(parts | {"normalizer": None}))
+                self.plain.encode_special_tokens = True
         self._forget()
 
     def _forget(self) -> None:
@@ -211,54 +214,64 @@ class CachedTokenizer:
         self.characters += sum(map(len, latin))
         self._encode_into(self.stretches, self.whole, new.difference(latin))
 
-    def encode(self, texts: list[str]) -> list[bytes]:
+    def _look_up(self, texts: pa.Array) -> tuple[list[bytes | int], np.ndarray, np.ndarray]:
+        """What is kept of each distinct stretch, the stretches in order as places in that list, and where each text begins."""
         if self.characters > CACHED_CHARACTERS:
             self._forget()
-        cut = [[t] if SEPARATORS.search(t) else t.split() for t in texts]
-        self._learn(set().union(*cut).difference(self.stretches))
-        return [b"".join(map(self.stretches.__getitem__, s)) for s in cut]
+        stretches, begins = texts.cast(pa.large_string()), np.arange(len(texts) + 1)
+        if self.pattern:
+            cut = pc.ascii_split_whitespace(stretches)
+            stretches, begins = cut.flatten(), cut.offsets.to_numpy() - cut.offsets[0].as_py()
+        coded = stretches.dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
+        self._learn(set(distinct).difference(self.stretches))
+        return list(map(self.stretches.__getitem__, distinct)), coded.indices.to_numpy(zero_copy_only=False), begins
+
+    def encode(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, each text followed by the id ``end``, and their number per text."""
+        kept, places, begins = self._look_up(texts)
+        places = np.insert(places, begins[1:], len(kept))
+        kept.append(np.uint32(end).tobytes())
+        ids = np.frombuffer(b"".join(map(kept.__getitem__, places.tolist())), np.uint32)
+        sizes = np.fromiter(map(len, kept), np.int64, len(kept)) // ids.itemsize
+        upto = np.r_[0, np.cumsum(sizes[places])]
+        return ids, np.diff(upto[begins + np.arange(len(begins))])
 
     def lengths(self, texts: pa.Array) -> np.ndarray:
-        """Number of ids of each text. Only distinct stretches are looked up, once per call."""
-        if self.characters > CACHED_CHARACTERS:
-            self._forget()
-        cut = pc.ascii_split_whitespace(texts.cast(pa.large_string()))
-        coded = cut.flatten().dictionary_encode()
-        stretches = coded.dictionary.to_pylist()
-        self._learn(set(stretches).difference(self.stretches))
-        sizes = np.fromiter(map(self.stretches.__getitem__, stretches), np.int64, len(stretches))
-        upto = np.r_[0, np.cumsum(sizes[coded.indices.to_numpy(zero_copy_only=False)])]
-        return np.diff(upto[cut.offsets.to_numpy() - cut.offsets[0].as_py()])
+        """Number of ids of each text."""
+        kept, places, begins = self._look_up(texts)
+        upto = np.r_[0, np.cumsum(np.array(kept, np.int64)[places])]
+        return np.diff(upto[begins])
 
 
 def write_token_shards(documents: DataFrame, tokenizer_path: str, end: int = END, shard_bytes: int = SHARD_BYTES) -> str:
     """Encode the texts of ``documents`` (doc_id, text), each followed by the id ``end``; returns the folder.
 
-    Documents are dealt to shards by ranges of doc_id; a null id comes first, and rows that
-    repeat an id are ordered by their text. A null or empty text is its end id alone.
+    Documents are dealt to shards by ranges of doc_id; a null id comes first. Rows that repeat an id
+    are ordered by a hash of their text and may be spread over several shards. A null or empty text is
+    its end id alone. Each shard stores the number of its range.
     """
     with open(tokenizer_path) as lines:
         tokenizer = PerWorker(documents.sparkSession, lines.read(), CachedTokenizer)
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    rows = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    ranges = rows.repartitionByRange(max(1, -(-size // shard_bytes)), "doc_id").sortWithinPartitions("doc_id", "text")
+    rows = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).withColumn("place", F.xxhash64("text"))
+    ranges = rows.repartitionByRange(max(1, -(-size // shard_bytes)), "doc_id", "place").sortWithinPartitions("doc_id", "place", "text")
 
     def run(batches):
-        last = np.uint32(end)
         doc_ids, sizes, ids = [], [], []
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.iloc[at : at + 500]
-                encoded = tokenizer.get().encode(part["text"].tolist())
-                doc_ids.append(part["doc_id"].fillna(NO_ID).to_numpy(np.int64) if part["doc_id"].isna().any() else part["doc_id"].to_numpy(np.int64))
-                sizes.extend(len(e) // last.itemsize + 1 for e in encoded)
-                flat = np.frombuffer(last.tobytes().join([*encoded, b""]), np.uint32)
-                ids.append(flat.astype(np.uint16) if flat.max() < 1 << 16 else flat)
+            for at in range(0, len(batch), SLICE_ROWS):
+                part = batch.slice(at, SLICE_ROWS)
+                encoded, counts = tokenizer.get().encode(part["text"], end)
+                doc_ids.append(part["doc_id"].fill_null(NO_ID).to_numpy())
+                sizes.append(counts)
+                ids.append(encoded.astype(np.uint16) if encoded.max(initial=0) < 1 << 16 else encoded)
         if doc_ids:
-            starts = np.r_[0, np.cumsum(sizes)[:-1]]
-            yield pd.DataFrame({"value": shard_frames(np.concatenate(doc_ids), starts, np.concatenate(ids))})
+            starts = np.r_[0, np.cumsum(np.concatenate(sizes))[:-1]]
+            frames = shard_frames(TaskContext.get().partitionId(), np.concatenate(doc_ids), starts, np.concatenate(ids))
+            yield pa.RecordBatch.from_pydict({"value": pa.array(frames, pa.binary())})
 
-    return write_frames(ranges.mapInPandas(run, "value binary"), "token-shards")
+    return write_frames(ranges.mapInArrow(run, "value binary"), "token-shards")
 
 
 def read_token_shards(spark: SparkSession, path: str) -> DataFrame:
@@ -266,23 +279,22 @@ def read_token_shards(spark: SparkSession, path: str) -> DataFrame:
 
     def run(batches):
         for batch in batches:
-            for name, content in zip(batch["path"], batch["content"]):
+            for content in batch["content"]:
                 if not len(content):
                     continue
-                doc_ids, starts, matrix = open_shard(content)
+                number, doc_ids, starts, matrix = open_shard(content)
                 ids = matrix.tokens().astype("<u4")
                 stops = np.r_[starts[1:], matrix.size]
                 crc = [zlib.crc32(ids[a:b]) for a, b in zip(starts, stops)]
-                yield pd.DataFrame({"shard": name, "doc_id": pd.array(np.where(doc_ids == NO_ID, 0, doc_ids), "Int64").copy(), "known": doc_ids != NO_ID, "own_start": starts, "n_tokens": stops - starts, "ids_crc32": crc})
+                yield pd.DataFrame({"shard": number, "doc_id": pd.array(np.where(doc_ids == NO_ID, 0, doc_ids), "Int64").copy(), "known": doc_ids != NO_ID, "own_start": starts, "n_tokens": stops - starts, "ids_crc32": crc})
 
-    documents = read_files(spark, path).mapInPandas(run, "shard string, doc_id long, known boolean, own_start long, n_tokens long, ids_crc32 long")
+    documents = read_files(spark, path).mapInPandas(run, "shard long, doc_id long, known boolean, own_start long, n_tokens long, ids_crc32 long")
     return documents.withColumn("doc_id", F.when(F.col("known"), F.col("doc_id"))).drop("known")
 
 
 def with_global_starts(documents: DataFrame) -> DataFrame:
     """Add the tokens of all earlier shards to each document's start. One row per shard is ordered."""
     shards = documents.groupBy("shard").agg(F.sum("n_tokens").alias("tokens"))
-    # Spark numbers the files of a range-partitioned write in ascending order.
     before = shards.select("shard", F.coalesce(F.sum("tokens").over(Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"))
     return documents.join(before, "shard").select("doc_id", (F.col("own_start") + F.col("before")).alias("start"), "n_tokens", "ids_crc32")
 

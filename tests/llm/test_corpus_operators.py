@@ -238,6 +238,40 @@ def test_wavelet_matrix_and_token_shards(spark, documents, empty):
     assert token_index.read_token_shards(spark, token_index.write_token_shards(empty, path)).count() == 0
 
 
+def test_shards_of_null_and_repeated_ids(spark):
+    texts = {(None, "first"), (None, "second"), (7, "Third one"), (7, None), (8, "Cafe\u0301 H\u0331 \x1c x")}
+    docs = spark.createDataFrame(sorted(texts, key=repr) * 2, "doc_id long, text string")
+    path = f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
+    rows = token_index.with_global_starts(token_index.read_token_shards(spark, token_index.write_token_shards(docs, path, shard_bytes=10))).collect()
+    rows.sort(key=lambda r: r.start)
+    assert [r.doc_id for r in rows] == [None] * 4 + [7] * 4 + [8] * 2
+    assert [r.start for r in rows] == [0, *np.cumsum([r.n_tokens for r in rows])[:-1]]
+
+
+def test_shards_are_ordered_by_their_number(spark):
+    rows = [(n, n, 0, 1 + n % 3, 0) for n in (99_998, 99_999, 100_000, 100_001)]
+    found = token_index.with_global_starts(spark.createDataFrame(rows, "shard long, doc_id long, own_start long, n_tokens long, ids_crc32 long"))
+    sizes = [r[3] for r in rows]
+    assert [r.start for r in found.orderBy("doc_id").collect()] == [0, *np.cumsum(sizes)[:-1]]
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_cached_ids_equal_the_library(name):
+    import pyarrow as pa
+    from tokenizers import Tokenizer
+
+    path = f"{os.environ['TOKENIZER_DIR']}/{name}"
+    library = Tokenizer.from_file(path)
+    library.encode_special_tokens = True
+    texts = [t or "" for t in _texts()] + ["", "  two  blanks\n", "Cafe\u0301 H\u0331 a\x1cb", "\u00a0x\u2003y"]
+    with open(path) as lines:
+        definition = lines.read()
+    ids, sizes = token_index.CachedTokenizer(definition).encode(pa.array(texts), 2)
+    want = [[*library.encode(t, add_special_tokens=False).ids, 2] for t in texts]
+    assert ids.tolist() == [i for w in want for i in w] and sizes.tolist() == list(map(len, want))
+    assert token_index.CachedTokenizer(definition, counts=True).lengths(pa.array(texts)).tolist() == [len(w) - 1 for w in want]
+
+
 def test_fingerprints(documents, empty):
     texts = [t or "" for t in _texts()]
     rows = fingerprints.compare_with_edit(documents.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"])).orderBy("doc_id").collect()
