@@ -16,11 +16,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskfold.functions.expressions import not_equal_keep_null, outcome_code, outcome_label
+from riskfold.functions.expressions import not_equal_keep_null, null_nan, outcome_code, outcome_label
+from riskfold.operators.cutoffs import score_cutoffs
 from riskfold.operators.metrics import f2_table, roc_auc
 from riskfold.operators.profile import value_shares
 from riskfold.operators.ranking import top_k_per_group
-from riskfold.plans.model_matrix import model_inputs, write_table
+from riskfold.plans.model_matrix import labelled_model_inputs, model_inputs, write_table
+from riskfold.plans.profiling import MODEL_FEATURES
 from riskfold.sources.tables import KEY, LABEL, read_table
 
 # The stand-in rule: predict a default when EXT_SOURCE_2 is below this value.
@@ -98,6 +100,12 @@ def roc_auc_job(spark: SparkSession, root: str) -> DataFrame:
     return roc_auc(df.withColumn("score", F.lit(1.0) - F.col("EXT_SOURCE_2")), LABEL, "score")
 
 
+def score_cutoffs_job(spark: SparkSession, root: str) -> DataFrame:
+    """Decisions at every cut-off of the stand-in score 1 - EXT_SOURCE_2."""
+    df = stand_in_predictions(spark, root).where(null_nan("EXT_SOURCE_2").isNotNull())
+    return score_cutoffs(df.withColumn("score", F.lit(1.0) - F.col("EXT_SOURCE_2")), LABEL, "score")
+
+
 # ---------------------------------------------------------------------------------------
 # The served model
 # ---------------------------------------------------------------------------------------
@@ -132,6 +140,32 @@ def class_probabilities_job(spark: SparkSession, root: str, model_path: str | No
     return score(model, unlabelled_rows(spark, root)).select(KEY, "probability_0", "probability_1")
 
 
+def score_reasons(model: PipelineModel, rows: DataFrame, means: dict[str, float]) -> DataFrame:
+    """Per applicant and feature, how far the feature moves the score away from an average applicant's.
+
+    ``model`` is a preparation followed by a logistic regression. A contribution is the feature's weight
+    times (prepared value - its mean), in log-odds: the contributions of an applicant and one constant
+    add up to ln(p / (1 - p)). Rank 1 pushes most towards default.
+    """
+    weights = dict(zip(MODEL_FEATURES, model.stages[-1].coefficients.toArray().tolist(), strict=True))
+    # Sorted by the negated contribution: greatest first, ties by name. 0.0 - x is never -0.0 for a zero.
+    reasons = F.array_sort(F.array(*[
+        F.struct((F.lit(0.0) - F.lit(weights[f]) * (F.col(f) - F.lit(means[f]))).alias("against"), F.lit(f).alias("feature"), F.col(f).alias("value")) for f in MODEL_FEATURES
+    ]))
+    listed = score(model, rows).select(KEY, "probability_1", F.posexplode(reasons).alias("place", "reason"))
+    return listed.select(KEY, "reason.feature", "reason.value", (F.lit(0.0) - F.col("reason.against")).alias("contribution"), (F.col("place") + 1).alias("rank"), "probability_1")
+
+
+def score_reasons_job(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+    """Why each unlabelled applicant got their score, against the average labelled applicant."""
+    from riskfold.plans.modelling import served_model
+
+    model, _ = served_model(spark, root, model_path)
+    prepared = model.stages[0].transform(labelled_model_inputs(spark, root))
+    means = prepared.agg(*[F.avg(f).alias(f) for f in MODEL_FEATURES]).first().asDict()
+    return score_reasons(model, unlabelled_rows(spark, root), means)
+
+
 def score_selected_applicants(
     spark: SparkSession, root: str, ids: Iterable[int] | DataFrame | None = None, lo: int | None = None, hi: int | None = None, model_path: str | None = None
 ) -> DataFrame:
@@ -218,3 +252,11 @@ pairs AS (SELECT sum(CASE WHEN a.score > b.score THEN 1.0 WHEN a.score = b.score
           FROM s a JOIN s b ON a.TARGET = 1 AND b.TARGET = 0)
 SELECT pos::BIGINT AS positives, neg::BIGINT AS negatives, CASE WHEN pos > 0 AND neg > 0 THEN w / (pos * neg) END AS auc FROM p, pairs
 """
+SCORE_CUTOFFS_SQL = f"""
+WITH s AS (SELECT TARGET, 1 - EXT_SOURCE_2 AS score FROM ({_STAND_IN}) WHERE TARGET IS NOT NULL AND EXT_SOURCE_2 IS NOT NULL AND NOT isnan(EXT_SOURCE_2)),
+n AS (SELECT c.score AS cutoff, count(*) FILTER (WHERE TARGET = 1 AND s.score >= c.score) AS tp, count(*) FILTER (WHERE TARGET = 0 AND s.score >= c.score) AS fp,
+             count(*) FILTER (WHERE TARGET = 1 AND s.score < c.score) AS fn, count(*) FILTER (WHERE TARGET = 0 AND s.score < c.score) AS tn
+      FROM (SELECT DISTINCT score FROM s) c, s GROUP BY c.score),
+f AS (SELECT *, CASE WHEN 5 * tp + 4 * fn + fp > 0 THEN 5.0::DOUBLE * tp / (5 * tp + 4 * fn + fp) ELSE 0.0 END AS f2 FROM n)
+SELECT cutoff, tp, fp, fn, tn, f2, row_number() OVER (ORDER BY f2 DESC, cutoff DESC) = 1 AS best FROM f
+"""
