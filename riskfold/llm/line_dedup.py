@@ -139,13 +139,16 @@ def remove_repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> D
     """``documents`` with repeated lines cut from ``text``, and n_removed, the number cut.
 
     Lines with fewer than ``min_words`` words are only cut when an equal line came before, not one that
-    differs in a word. Blank lines stay. Earlier means a smaller doc_id; rows that repeat a doc_id count as one document. Null texts and rows without a doc_id
-    pass unchanged. All other columns are kept, except an earlier n_removed.
+    differs in a word. Blank lines stay. Earlier means a smaller doc_id; rows that repeat a doc_id count as
+    one document. Null texts and rows without a doc_id pass unchanged. All other columns are kept, except an earlier n_removed.
     """
-    gone = repeated_lines(documents, min_words).select(F.col("doc_id").alias("_id"), F.col("lines").alias("_lines"))
-    joined = documents.drop("n_removed").join(gone, F.col("doc_id") == F.col("_id"), "left")
-    text = F.when(F.col("_lines").isNull(), F.col("text")).otherwise(without_lines(F.col("text"), F.col("_lines")))
-    return joined.withColumns({"text": text, "n_removed": F.when(F.col("_lines").isNull(), 0).otherwise(F.size("_lines"))}).drop("_id", "_lines")
+    gone = repeated_lines(documents, min_words)
+    columns = [c for c in documents.columns if c != "n_removed"]
+    rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("own"))
+    joined = rows.join(gone, F.col("own.doc_id") == F.col("doc_id"), "left")
+    text = F.when(F.col("lines").isNull(), F.col("own.text")).otherwise(without_lines(F.col("own.text"), F.col("lines")))
+    removed = F.when(F.col("lines").isNull(), 0).otherwise(F.size("lines"))
+    return joined.select(*[text.alias(c) if c == "text" else F.col(f"own.`{c}`") for c in columns], removed.alias("n_removed"))
 
 
 def remove_repeated_lines_job(spark: SparkSession, root: str) -> DataFrame:

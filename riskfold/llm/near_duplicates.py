@@ -189,7 +189,7 @@ def without_near_duplicates(documents: DataFrame, width: int = 5, percent: int =
     doc_id stay, and of rows that repeat one only those go whose own text is a near duplicate.
     """
     kept = _grouped(documents, width, percent).where("kept").select(F.col("doc_id").alias("_id"), F.col("content").alias("_content")).distinct()
-    return documents.join(kept, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_content")), "left_semi")
+    return documents.join(kept, documents["doc_id"].eqNullSafe(kept["_id"]) & (F.xxhash64(documents["text"]) == kept["_content"]), "left_semi")
 
 
 def near_duplicate_groups_job(spark: SparkSession, root: str) -> DataFrame:

@@ -76,15 +76,17 @@ def pack_batches(documents: DataFrame, length: str = "n_tokens", buckets: int =
         bucket = F.when(fits, bounds[i]).otherwise(bucket)
         groups = F.when(fits, int(-(-held.get(i, 1) // GROUP_DOCUMENTS))).otherwise(groups)
         room = F.when(fits, max(1, token_budget // max(1, bounds[i]))).otherwise(room)
-    dealt = rows.withColumns({"bucket": bucket.cast("long"), "_group": F.pmod(F.xxhash64(*rows.columns), groups.cast("long")), "_room": room})
-    place = F.row_number().over(Window.partitionBy("bucket", "_group").orderBy(*[c for c, kind in rows.dtypes if not kind.startswith("map")])) - 1
-    placed = dealt.withColumn("_place", place)
-    batch = F.concat_ws("-", "bucket", "_group", F.floor(F.col("_place") / F.col("_room")).cast("long"))
-    return placed.withColumns({"batch": batch, "slot": (F.col("_place") % F.col("_room")).cast("int")}).drop("_group", "_room", "_place")
+    columns = [F.col(f"`{c}`") for c in rows.columns]
+    group = F.pmod(F.xxhash64(*columns), groups.cast("long"))
+    dealt = rows.select(F.struct(*columns).alias("own"), bucket.cast("long").alias("bucket"), group.alias("group"), room.alias("room"))
+    order = [F.col(f"own.`{c}`") for c, kind in rows.dtypes if not kind.startswith("map")]
+    placed = dealt.withColumn("place", F.row_number().over(Window.partitionBy("bucket", "group").orderBy(*order)) - 1)
+    batch = F.concat_ws("-", "bucket", "group", F.floor(F.col("place") / F.col("room")).cast("long"))
+    return placed.select("own.*", "bucket", batch.alias("batch"), (F.col("place") % F.col("room")).cast("int").alias("slot"))
 
 
 def with_token_counts(documents: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
-    """doc_id and n_tokens, the tokenizer's ids of the whole text without an end mark; a null text has none."""
+    """Add n_tokens to every row: the tokenizer's ids of its whole text, without an end mark; a null text has none."""
     with open(tokenizer_path or f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json") as lines:
         tokenizer = PerWorker(documents.sparkSession, lines.read(), lambda definition: CachedTokenizer(definition, counts=True))
 
@@ -92,8 +94,9 @@ def with_token_counts(documents: DataFrame, tokenizer_path: str | None = None) -
         parts = [tokenizer.get().lengths(pa.array(texts.iloc[at : at + SLICE_ROWS], pa.large_string())) for at in range(0, len(texts), SLICE_ROWS)]
         return pd.Series(np.concatenate(parts) if parts else [], dtype="int64")
 
-    return written(documents.select("doc_id", F.pandas_udf(count, "long")(F.coalesce("text", F.lit(""))).alias("n_tokens")), "lengths")
+    return documents.withColumn("n_tokens", F.pandas_udf(count, "long")(F.coalesce("text", F.lit(""))))
 
 
 def pack_batches_job(spark: SparkSession, root: str, tokenizer_path: str | None = None) -> DataFrame:
-    return pack_batches(with_token_counts(table(spark, root, "documents"), tokenizer_path))
+    lengths = with_token_counts(table(spark, root, "documents").select("doc_id", "text"), tokenizer_path).drop("text")
+    return pack_batches(written(lengths, "lengths"))

@@ -113,7 +113,7 @@ def good_documents(documents: DataFrame, host: str = "source", min_documents: in
     """The rows that :func:`quality_verdicts` keeps, with all their columns, and ``text`` without its frequent lines."""
     kept = _judged(documents, documents.columns, host, min_documents, max_share, min_left).where("kept")
     text = F.when(F.size("frequent_lines") == 0, F.col("own.text")).otherwise(without_lines(F.col("own.text"), F.col("frequent_lines")))
-    return kept.select("own.*", text.alias("_text")).withColumn("text", F.col("_text")).drop("_text")
+    return kept.select(*[text.alias(c) if c == "text" else F.col(f"own.`{c}`") for c in documents.columns])
 
 
 def quality_verdicts_job(spark: SparkSession, root: str) -> DataFrame:

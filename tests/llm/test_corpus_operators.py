@@ -84,6 +84,26 @@ def test_pipeline_stages_judge_rows_with_null_and_repeated_ids(spark):
     assert sorted((r.doc_id or 0, r.text) for r in one.collect()) == [(0, own("c")), (0, own("d")), (1, own("a")), (2, own("b"))]
 
 
+def test_whole_pipeline(spark, tmp_path):
+    import corpus_pipeline
+
+    own = lambda name: " ".join(f"{name}{k}" for k in range(120))
+    near = own("a").replace("a60 ", "x ")
+    rows = [(1, own("a")), (2, near), (3, own("a")), (4, own("b")), (4, own("c")), (None, own("d")), (5, "bad"), (6, None)]
+    # Columns of the caller, named like ones the operators use inside.
+    extra = ["_id", "_content", "_lines", "_text", "_group", "_place", "_room", "own", "content", "kept", "n_words"]
+    schema = ", ".join(["doc_id long, text string, lang string, source string, n_chars long", *[f"{c} int" for c in extra]])
+    docs = spark.createDataFrame([(i, t, "en", "h", len(t or ""), *[7] * len(extra)) for i, t in rows], schema)
+    docs.write.parquet(f"{tmp_path}/full/documents.parquet")
+    packed = corpus_pipeline.run(spark, f"{tmp_path}/full")
+    assert packed.columns == [*docs.columns, "n_tokens", "bucket", "batch", "slot"]
+    found = packed.collect()
+    assert sorted((r.doc_id or 0, r.text) for r in found) == [(0, own("d")), (1, own("a")), (4, own("b")), (4, own("c"))]
+    assert all(r[c] == 7 for r in found for c in extra) and len({(r.batch, r.slot) for r in found}) == 4
+    docs.limit(0).write.parquet(f"{tmp_path}/none/documents.parquet")
+    assert corpus_pipeline.run(spark, f"{tmp_path}/none").count() == 0
+
+
 def test_repeated_lines_equal_brute_force(documents, empty):
     seen, want = [], {}
     near = lambda a, b: a == b or (abs(len(a) - len(b)) < 2 and any(a[:i] + a[i + (len(a) >= len(b)) :] == b[:i] + b[i + (len(b) >= len(a)) :] for i in range(max(len(a), len(b)))))
