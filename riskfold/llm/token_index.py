@@ -22,6 +22,7 @@ import os
 import re
 import zlib
 from array import array
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -39,7 +40,7 @@ from riskfold.llm.tables import PerWorker, read_files, table, write_frames, writ
 BLOCK = 512
 END = 2
 SHARD_BYTES = 24 << 20
-CACHED_CHARACTERS = 8_000_000
+CACHED_CHARACTERS = 16_000_000
 NO_ID = np.iinfo(np.int64).min
 SLICE_ROWS = 2000
 # Characters whose lower case and letter class no Unicode version or composition changes.
@@ -200,19 +201,19 @@ class CachedTokenizer:
         self.pieces: dict[str, bytes | int] = {}
         self.characters = 0
 
-    def _encode_into(self, known: dict[str, bytes | int], library: Tokenizer, new: set[str]) -> None:
-        texts = list(new)
-        encoded = library.encode_batch_fast(texts, add_special_tokens=False)
-        known.update(zip(texts, map(self.kept, encoded)))
-        self.characters += sum(map(len, texts))
+    def _encode_into(self, known: dict[str, bytes | int], library: Tokenizer, new: list[str]) -> None:
+        encoded = library.encode_batch_fast(new, add_special_tokens=False)
+        known.update(zip(new, map(self.kept, encoded)))
+        self.characters += sum(map(len, new))
 
-    def _learn(self, new: set[str]) -> None:
+    def _learn(self, new: list[str]) -> None:
         latin = {s: self.pattern.findall(s.lower()) for s in new if LATIN.fullmatch(s)} if self.pattern else {}
         if latin:
-            self._encode_into(self.pieces, self.plain, set().union(*latin.values()).difference(self.pieces))
-        self.stretches.update((s, self.joined(map(self.pieces.__getitem__, p))) for s, p in latin.items())
+            self._encode_into(self.pieces, self.plain, list(set(chain.from_iterable(latin.values())).difference(self.pieces)))
+        pieces = self.pieces
+        self.stretches.update((s, pieces[p[0]] if len(p) == 1 else self.joined([pieces[x] for x in p])) for s, p in latin.items())
         self.characters += sum(map(len, latin))
-        self._encode_into(self.stretches, self.whole, new.difference(latin))
+        self._encode_into(self.stretches, self.whole, [s for s in new if s not in latin])
 
     def _look_up(self, texts: pa.Array) -> tuple[list[bytes | int], np.ndarray, np.ndarray]:
         """What is kept of each distinct stretch, the stretches in order as places in that list, and where each text begins."""
@@ -224,8 +225,12 @@ class CachedTokenizer:
             stretches, begins = cut.flatten(), cut.offsets.to_numpy() - cut.offsets[0].as_py()
         coded = stretches.dictionary_encode()
         distinct = coded.dictionary.to_pylist()
-        self._learn(set(distinct).difference(self.stretches))
-        return list(map(self.stretches.__getitem__, distinct)), coded.indices.to_numpy(zero_copy_only=False), begins
+        kept = list(map(self.stretches.get, distinct))
+        new = [i for i, known in enumerate(kept) if known is None]
+        self._learn([distinct[i] for i in new])
+        for i in new:
+            kept[i] = self.stretches[distinct[i]]
+        return kept, coded.indices.to_numpy(zero_copy_only=False), begins
 
     def encode(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, each text followed by the id ``end``, and their number per text."""
