@@ -22,6 +22,8 @@ BUCKETS = 12
 TOKEN_BUDGET = 65_536
 FINE_LENGTHS = 256
 GROUP_DOCUMENTS = 20_000
+# Less than token shards keep: a worker holds a whole batch of texts beside the cache.
+CACHED_CHARACTERS = 8_000_000
 
 
 def length_bin(n: Column) -> Column:
@@ -88,7 +90,7 @@ def pack_batches(documents: DataFrame, length: str = "n_tokens", buckets: int =
 def with_token_counts(documents: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     """Add n_tokens to every row: the tokenizer's ids of its whole text, without an end mark; a null text has none."""
     with open(tokenizer_path or f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json") as lines:
-        tokenizer = PerWorker(documents.sparkSession, lines.read(), lambda definition: CachedTokenizer(definition, counts=True))
+        tokenizer = PerWorker(documents.sparkSession, lines.read(), lambda definition: CachedTokenizer(definition, counts=True, cached_characters=CACHED_CHARACTERS))
 
     def count(texts: pd.Series) -> pd.Series:
         parts = [tokenizer.get().lengths(pa.array(texts.iloc[at : at + SLICE_ROWS], pa.large_string())) for at in range(0, len(texts), SLICE_ROWS)]

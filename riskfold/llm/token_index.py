@@ -177,7 +177,8 @@ class CachedTokenizer:
     With ``counts``, only the number of ids is kept, for :meth:`lengths` in place of :meth:`encode`.
     """
 
-    def __init__(self, definition: str, counts: bool = False) -> None:
+    def __init__(self, definition: str, counts: bool = False, cached_characters: int = CACHED_CHARACTERS) -> None:
+        self.cached_characters = cached_characters
         self.kept = len if counts else lambda encoded: array("I", encoded.ids).tobytes()
         self.joined = sum if counts else b"".join
         # Spark runs a worker on each core; threads of the library would only compete with them.
@@ -217,7 +218,7 @@ class CachedTokenizer:
 
     def _look_up(self, texts: pa.Array) -> tuple[list[bytes | int], np.ndarray, np.ndarray]:
         """What is kept of each distinct stretch, the stretches in order as places in that list, and where each text begins."""
-        if self.characters > CACHED_CHARACTERS:
+        if self.characters > self.cached_characters:
             self._forget()
         stretches, begins = texts.cast(pa.large_string()), np.arange(len(texts) + 1)
         if self.pattern:
