@@ -1,6 +1,9 @@
 """Neighbour search over many cells and blocks against brute force. All rows are made up for the tests."""
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -49,7 +52,7 @@ def test_rows_visit_few_cells(spark):
         x = np.random.default_rng(1).uniform(size=(n, 3))
         rows = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(x)], "id long, x array<double>")
         pivots = nb._pivots(rows, n, 7)
-        cells = nb._in_cells(rows, pivots).select("id", "x", F.col("near")[0].alias("cell"), "radius")
+        cells = nb._in_cells(rows, pivots)
         stats = {r["cell"]: r for r in cells.groupBy("cell").agg(F.count("*").alias("n"), F.min("radius").alias("inner"), F.max("radius").alias("outer")).collect()}
         sizes, inner, outer = (np.array([stats[c][name] for c in range(len(pivots))]) for name in ("n", "inner", "outer"))
         bounded = cells.select("id", "x", "cell", F.lit(0).alias("block"), F.lit(1.2 * (5 / n) ** (1 / 3)).alias("bound"))
@@ -69,3 +72,13 @@ def test_graph_finds_most_neighbours(spark, monkeypatch):
     hits = [distance[i, rank] <= d + 1e-12 for i, rank, _, d in _brute_force(x, sample, 5)]
     assert all(distance[i, rank] >= d - 1e-12 for i, rank, _, d in _brute_force(x, sample, 5))
     assert np.mean(hits) >= 0.9
+
+
+def test_approximate_search_copies_a_row_to_few_cells(spark):
+    """With many features nearly every cell may hold a neighbour; the approximate search takes the nearest ones."""
+    x = np.random.default_rng(2).uniform(size=(500, 12))
+    pivots, sizes = x[:40], np.full(40, 12)
+    rows = spark.createDataFrame([(i, row.tolist(), i % 40, 0, 5.0) for i, row in enumerate(x)], "id long, x array<double>, cell int, block int, bound double")
+    every, few = (nb._visits(rows, pivots, sizes, np.zeros(40), np.full(40, 2.0), 5, most).collect() for most in (None, 3))
+    assert min(len(r.visited) for r in every) > 20
+    assert {len(r.visited) for r in few} == {4} and all(r.cell in r.visited for r in few)
