@@ -82,3 +82,15 @@ def test_approximate_search_copies_a_row_to_few_cells(spark):
     every, few = (nb._visits(rows, pivots, sizes, np.zeros(40), np.full(40, 2.0), 5, most).collect() for most in (None, 3))
     assert min(len(r.visited) for r in every) > 20
     assert {len(r.visited) for r in few} == {4} and all(r.cell in r.visited for r in few)
+
+
+def test_a_search_of_large_groups_needs_little_memory():
+    rng = np.random.default_rng(3)
+    n, held = 10_000, 2_048
+    x = pa.array(list(rng.uniform(size=(n, 10))), pa.list_(pa.float64()))
+    group = pa.table({"id": np.arange(n), "x": x, "bound": np.full(n, np.inf), "asks": np.where(np.arange(n) < held, 0, 1)})
+    tracemalloc.start()
+    found = nb._search(1)(group)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.num_rows == n - held and peak < 60_000_000
