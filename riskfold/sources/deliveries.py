@@ -94,7 +94,7 @@ def accept_files(
         raise ValueError(f"the files have no columns {sorted(unknown)}")
 
     places = headers.select("file", F.col("place").alias("header_place"), F.array(*[F.array_position("fields", F.lit(c)) for c in wanted]).alias("at"))
-    records = staged.join(places, "file").where("place != header_place")
+    records = staged.join(F.broadcast(places), "file").where("place != header_place")
     rows = records.where("broken IS NULL").select(F.transform("at", lambda i: F.element_at("fields", i.cast("int"))).alias("values"))
     types = settle_types(rows, wanted)
     rows.select(*[_as_type(F.col("values")[i], kind).alias(name) for i, (name, kind, _) in enumerate(types)]).write.parquet(table)

@@ -50,3 +50,17 @@ def test_header_without_rows(spark, tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "a.csv").write_text("id,name\n")
     assert deliveries.accept_files(spark, f"{tmp_path}/in", f"{tmp_path}/t", f"{tmp_path}/b") == ([("id", "double", 0), ("name", "double", 0)], 0)
+
+
+def test_rows_stay_where_they_are_read(spark, files, monkeypatch):
+    """A file has one header, which is sent to its rows; the rows themselves are not shuffled, however large the tables."""
+    plans = []
+    settle = deliveries.settle_types
+    monkeypatch.setattr(deliveries, "settle_types", lambda values, names: plans.append(values._jdf.queryExecution().executedPlan().toString()) or settle(values, names))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        deliveries.accept_files(spark, f"{files}/in/loans", f"{files}/t", f"{files}/b")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plans[0] and "SortMergeJoin" not in plans[0]
