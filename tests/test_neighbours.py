@@ -94,3 +94,16 @@ def test_a_search_of_large_groups_needs_little_memory():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert found.num_rows == n - held and peak < 60_000_000
+
+
+def test_a_group_is_prepared_once_for_all_its_parts(monkeypatch):
+    rng = np.random.default_rng(4)
+    x = rng.uniform(size=(300, 70))
+    made = []
+    terms = nb._terms
+    monkeypatch.setattr(nb, "_terms", lambda b: made.append(len(b)) or terms(b))
+    monkeypatch.setattr(nb, "PAIRS", 3_000)
+    group = pa.table({"id": np.arange(300), "x": pa.array(list(x), pa.list_(pa.float64())), "bound": np.full(300, np.inf), "asks": np.full(300, 2)})
+    found = nb._search(1)(group)
+    apart = nb._distances(x, x) + np.diag(np.full(300, np.inf))
+    assert made == [300] and found["nid"].to_pylist() == apart.argmin(axis=1).tolist()

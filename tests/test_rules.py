@@ -8,7 +8,7 @@ from riskfold.functions.expressions import ieee_div, positive_part
 from riskfold.operators.aggregate import aggregate_by_spec
 from riskfold.operators.encode import apply_codes, fit_first_appearance_codes
 from riskfold.operators.metrics import f_beta_of_counts
-from riskfold.operators.prepare import exact_medians, fit_preparation, narrow_types
+from riskfold.operators.prepare import exact_medians, finite_ranges, fit_preparation, narrow_types, non_empty_columns
 from riskfold.plans.credit_features import BUREAU_SEGMENTS, _segments, bureau_balance_rollup
 from riskfold.plans.scoring import with_outcomes
 
@@ -56,6 +56,14 @@ def test_median_and_scaling(spark):
     assert math.isclose(rows[4].x, 1.5 / 9) and all(r.c == 0.0 for r in rows)
 
 
+def test_medians_and_ranges_of_finite_values_only(spark):
+    rows = [(math.inf, None, 3), (1.0, math.nan, None), (4.0, -math.inf, 8), (None, None, 4), (2.0, None, 4)]
+    df = spark.createDataFrame(rows, "x double, void double, n int").repartition(3)
+    assert exact_medians(df, ["n", "void", "x"]) == {"n": 4.0, "void": None, "x": 2.0}
+    assert finite_ranges(df, ["n", "void", "x"]) == {"n": (3.0, 8.0), "x": (1.0, 4.0)}
+    assert non_empty_columns(df, ["x", "void", "n"]) == ["x", "n"]
+
+
 def test_exact_median_large_even_count(spark):
     df = spark.range(0, 20001).select((F.col("id") * 7 % 20001).cast("double").alias("x"))
     assert exact_medians(df, ["x"], accuracy=100)["x"] == 10000.0
