@@ -107,3 +107,16 @@ def test_a_group_is_prepared_once_for_all_its_parts(monkeypatch):
     found = nb._search(1)(group)
     apart = nb._distances(x, x) + np.diag(np.full(300, np.inf))
     assert made == [300] and found["nid"].to_pylist() == apart.argmin(axis=1).tolist()
+
+
+@pytest.mark.parametrize(("size", "kind"), [(1.0, np.float32), (1e-24, np.float32), (1e18, np.float64)])
+def test_distances_are_estimated_in_single_precision_where_squares_fit(size, kind):
+    """Estimates only rule pairs out, so neighbours and distances stay exact, near ones far from the origin included."""
+    x = np.random.default_rng(5).uniform(size=(400, 6)) * size
+    x[:40] = x[0] + np.arange(40)[:, None] * size * 1e-9
+    group = pa.table({"id": np.arange(400), "x": pa.array(list(x), pa.list_(pa.float64())), "bound": np.full(400, np.inf), "asks": np.full(400, 2)})
+    found = nb._search(3)(group)
+    apart = nb._distances(x, x) + np.diag(np.full(400, np.inf))
+    assert nb._terms(x).dtype == kind
+    assert found["nid"].to_pylist() == np.argsort(apart, axis=1, kind="stable")[:, :3].ravel().tolist()
+    assert found["distance"].to_pylist() == np.sort(apart, axis=1)[:, :3].ravel().tolist()
