@@ -33,8 +33,11 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Assign every document to a batch of its length bucket; the documents keep all their columns."""
-    return pack_batches(written(with_token_counts(docs), "lengths"))
+    """Assign every document to a batch of its length bucket; the documents keep all their columns.
+
+    The table between the two steps holds all texts, so it is written with strong compression.
+    """
+    return pack_batches(written(with_token_counts(docs), "lengths", compression="zstd"))
 
 
 STAGES = [

@@ -80,6 +80,7 @@ def _judged(documents: DataFrame, carried: list[str], host: str, min_documents:
     rows = written(
         documents.select(F.struct(*carried).alias("own"), F.xxhash64(F.col(host)).alias("host"), F.xxhash64(text).alias("content"), measures(text).alias("m"), hashed.alias("lines")).withColumn("row", F.monotonically_increasing_id()),
         "measures",
+        compression="zstd",  # the carried columns may hold whole texts
     )
     placed = rows.select("row", "host", "content", F.explode("lines").alias("x")).select("row", "host", "content", "x.*")
     texts = rows.groupBy("host").agg(F.count_distinct("content").alias("texts"))

@@ -17,14 +17,15 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
+def written(df: DataFrame, name: str, **options: str) -> DataFrame:
     """The same rows, written once to the shared work folder and read back.
 
     Later steps start from the files, so a lost executor costs no recomputation of what led here.
+    ``options`` are those of Spark's Parquet writer.
     """
     spark = df.sparkSession
     path = work_dir(spark, "llm", name, unique=True)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

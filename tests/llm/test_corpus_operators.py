@@ -84,6 +84,14 @@ def test_pipeline_stages_judge_rows_with_null_and_repeated_ids(spark):
     assert sorted((r.doc_id or 0, r.text) for r in one.collect()) == [(0, own("c")), (0, own("d")), (1, own("a")), (2, own("b"))]
 
 
+def test_intermediate_tables_with_whole_texts_are_compressed_well(spark, documents):
+    import corpus_pipeline
+
+    for stage in (corpus_pipeline.keep_good_documents, corpus_pipeline.pack):
+        files = stage(spark, documents, "").inputFiles()
+        assert files and all(f.endswith(".zstd.parquet") for f in files)
+
+
 def test_whole_pipeline(spark, tmp_path):
     import corpus_pipeline
 
