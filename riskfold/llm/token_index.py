@@ -22,7 +22,6 @@ import os
 import re
 import zlib
 from array import array
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -170,30 +169,31 @@ class CachedTokenizer:
 
     That is done for tokenizers that lower-case and then split by a pattern without white space, so
     that no token spans a blank. New stretches of Latin characters are lower-cased and split here:
-    the library then encodes each word once, whatever its case and punctuation, and need not
-    normalise it. Other stretches go to the library as they are. For any other tokenizer, the
-    stretches are whole texts.
+    the library then encodes each word once, whatever its case and punctuation, and need neither
+    normalise nor split it. Other stretches go to the library as they are. For any other tokenizer,
+    the stretches are whole texts.
 
     With ``counts``, only the number of ids is kept, for :meth:`lengths` in place of :meth:`encode`.
     """
 
     def __init__(self, definition: str, counts: bool = False, cached_characters: int = CACHED_CHARACTERS) -> None:
         self.cached_characters = cached_characters
+        self.counts = counts
         self.kept = len if counts else lambda encoded: array("I", encoded.ids).tobytes()
-        self.joined = sum if counts else b"".join
         # Spark runs a worker on each core; threads of the library would only compete with them.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.whole = Tokenizer.from_str(definition)
         self.whole.encode_special_tokens = True
         parts = json.loads(definition)
         normalizers = [n["type"] for n in (parts.get("normalizer") or {}).get("normalizers", [])]
-        split = ((parts.get("pre_tokenizer") or {}).get("pretokenizers") or [{}])[0]
+        split, *steps = (parts.get("pre_tokenizer") or {}).get("pretokenizers") or [{}]
         self.pattern = None
         if normalizers == ["NFC", "Replace", "Lowercase"] and (split.get("type"), split.get("behavior"), split.get("invert")) == ("Split", "Removed", True):
             pattern = regex.compile(split["pattern"]["Regex"])
             if not pattern.search(" \t\n\v\f\r"):
-                self.pattern = pattern
-                self.plain = Tokenizer.from_str(json.dumps(parts | {"normalizer": None}))
+                # Finds a line break, which no word has, besides the words.
+                self.pattern = regex.compile(f"{pattern.pattern}|\n")
+                self.plain = Tokenizer.from_str(json.dumps(parts | {"normalizer": None, "pre_tokenizer": {"type": "Sequence", "pretokenizers": steps}}))
                 self.plain.encode_special_tokens = True
         self._forget()
 
@@ -208,13 +208,21 @@ class CachedTokenizer:
         self.characters += sum(map(len, new))
 
     def _learn(self, new: list[str]) -> None:
-        latin = {s: self.pattern.findall(s.lower()) for s in new if LATIN.fullmatch(s)} if self.pattern else {}
+        latin = [s for s in new if LATIN.fullmatch(s)] if self.pattern else []
         if latin:
-            self._encode_into(self.pieces, self.plain, list(set(chain.from_iterable(latin.values())).difference(self.pieces)))
-        pieces = self.pieces
-        self.stretches.update((s, pieces[p[0]] if len(p) == 1 else self.joined([pieces[x] for x in p])) for s, p in latin.items())
-        self.characters += sum(map(len, latin))
-        self._encode_into(self.stretches, self.whole, [s for s in new if s not in latin])
+            # One list of all words, with a line break after each stretch.
+            words = self.pattern.findall("\n".join([*latin, ""]).lower())
+            self._encode_into(self.pieces, self.plain, list(set(words).difference(self.pieces, "\n")))
+            ends = np.flatnonzero(np.fromiter(map("\n".__eq__, words), bool, len(words)))
+            self.pieces["\n"] = 0 if self.counts else b""
+            found = list(map(self.pieces.__getitem__, words))
+            upto = np.r_[0, np.cumsum(np.fromiter(found if self.counts else map(len, found), np.int64, len(found)))][np.r_[0, ends]]
+            if self.counts:
+                self.stretches.update(zip(latin, np.diff(upto).tolist()))
+            else:
+                self.stretches.update(zip(latin, map(b"".join(found).__getitem__, map(slice, upto[:-1].tolist(), upto[1:].tolist()))))
+            self.characters += sum(map(len, latin))
+        self._encode_into(self.stretches, self.whole, [s for s in new if s not in self.stretches])
 
     def _look_up(self, texts: pa.Array) -> tuple[list[bytes | int], np.ndarray, np.ndarray]:
         """What is kept of each distinct stretch, the stretches in order as places in that list, and where each text begins."""
@@ -225,7 +233,7 @@ class CachedTokenizer:
             cut = pc.ascii_split_whitespace(stretches)
             stretches, begins = cut.flatten(), cut.offsets.to_numpy() - cut.offsets[0].as_py()
         coded = stretches.dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         kept = list(map(self.stretches.get, distinct))
         new = [i for i, known in enumerate(kept) if known is None]
         self._learn([distinct[i] for i in new])
@@ -238,10 +246,14 @@ class CachedTokenizer:
         kept, places, begins = self._look_up(texts)
         places = np.insert(places, begins[1:], len(kept))
         kept.append(np.uint32(end).tobytes())
-        ids = np.frombuffer(b"".join(map(kept.__getitem__, places.tolist())), np.uint32)
-        sizes = np.fromiter(map(len, kept), np.int64, len(kept)) // ids.itemsize
-        upto = np.r_[0, np.cumsum(sizes[places])]
-        return ids, np.diff(upto[begins + np.arange(len(begins))])
+        known = np.frombuffer(b"".join(kept), np.uint32)
+        sizes = np.fromiter(map(len, kept), np.int64, len(kept)) // known.itemsize
+        counts = sizes[places]
+        upto = np.r_[0, np.cumsum(counts)]
+        # Where each id stands in ``known``: the first place of its stretch, and the steps since the stretch began.
+        at = np.repeat((np.cumsum(sizes) - sizes)[places] - upto[:-1], counts)
+        at += np.arange(len(at))
+        return known[at], np.diff(upto[begins + np.arange(len(begins))])
 
     def lengths(self, texts: pa.Array) -> np.ndarray:
         """Number of ids of each text."""

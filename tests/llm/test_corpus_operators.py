@@ -276,6 +276,23 @@ def test_shards_of_null_and_repeated_ids(spark):
     assert [r.start for r in rows] == [0, *np.cumsum([r.n_tokens for r in rows])[:-1]]
 
 
+def test_words_reach_the_library_once_and_split():
+    import pyarrow as pa
+    from tokenizers import Tokenizer
+
+    path = f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
+    with open(path) as lines:
+        cached = token_index.CachedTokenizer(lines.read())
+    # The pre-tokenizer's slow pattern has done its work before the library gets a word.
+    assert "Regex" not in cached.plain.to_str()
+    text = "It's O'Neil's 'sorry' we'LL-x'll 12ab34 (\u00c9t\u00e9's)... ''s 's' a\nb\n\n#5%"
+    library = Tokenizer.from_file(path)
+    for _ in range(2):
+        ids, sizes = cached.encode(pa.array([text, "", text.upper()]), 2)
+        want = [[*library.encode(t, add_special_tokens=False).ids, 2] for t in (text, "", text.upper())]
+        assert ids.tolist() == sum(want, []) and sizes.tolist() == list(map(len, want))
+
+
 def test_shards_are_ordered_by_their_number(spark):
     rows = [(n, n, 0, 1 + n % 3, 0) for n in (99_998, 99_999, 100_000, 100_001)]
     found = token_index.with_global_starts(spark.createDataFrame(rows, "shard long, doc_id long, own_start long, n_tokens long, ids_crc32 long"))
