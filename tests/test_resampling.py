@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from riskfold.operators import sampling as smp
 from riskfold.operators.neighbours import approximate_knn, knn
 from riskfold.plans import model_matrix as mm
+from riskfold.plans import modelling as md
 from riskfold.plans import resampling as rs
 from tests.conftest import compare_with_sql
 
@@ -121,3 +122,17 @@ def test_smote_tiny_minority(spark):
     assert all(0.0 <= r.x <= 20.0 and r.TARGET == 1 for r in synth)
     one = df.filter("TARGET = 0 OR row_id = 5001")
     assert smp.smote(one, "TARGET", ["x"], ratio=0.5).count() == one.count()
+
+
+def test_both_cleanings_share_one_search(spark, monkeypatch):
+    rows = [(i, int(i % 5 == 0), float(i * i % 97), float(i * 7 % 31)) for i in range(120)]
+    matrix = spark.createDataFrame(rows, "SK_ID_CURR long, TARGET int, x double, y double")
+    space = md.workspace_of(spark, "", matrix, None, ["x", "y"])
+    want = {how: smp.resample(smp.with_row_ids(space.train, "SK_ID_CURR"), how, "TARGET", ["x", "y"], seed=md.SEED) for how in ("smote_tomek", "smote_enn")}
+    want = {how: sorted(map(tuple, df.select("TARGET", "x", "y").collect())) for how, df in want.items()}
+    searches = []
+    monkeypatch.setattr(smp, "knn", lambda *args: searches.append(args[3]) or knn(*args))
+    for how, rows in want.items():
+        assert sorted(map(tuple, space.resampled(how, None).select("TARGET", "x", "y").collect())) == rows
+    # One search among the minority for new rows, and one among all rows for both cleanings.
+    assert searches == [5, 3]
